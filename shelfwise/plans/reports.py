@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import inventory as I
 from shelfwise.operators import sales as S
 from shelfwise.params import Params
 from shelfwise.sources.tables import ErpTables
@@ -69,3 +70,52 @@ def product_order_sales(spark: SparkSession, source_dir: str, params: Params | N
 def launch_window_sales(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
     t, p = _setup(spark, source_dir, params)
     return S.launch_window_sales(t.products, t.sales_orders, p)
+
+
+# Inventory
+
+
+def demand_velocity(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return I.demand_velocity(t.sales_orders, p)
+
+
+def current_inventory(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return I.current_inventory(t.inventory_current, t.inventory_moves, p)
+
+
+def net_stock_movement(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return I.net_stock_movement(t.inventory_moves, p)
+
+
+def bin_transfers(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return I.bin_transfers(t.inventory_moves, p)
+
+
+def listing_cutbacks(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return I.listing_cutbacks(t.products, t.inventory_current, p)
+
+
+def warehouse_aging(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return I.warehouse_aging(t.supplier_shipments, t.manufacturing_orders, t.internal_shipments,
+                             t.inventory_current, t.products, p)
+
+
+def aging_bands(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    """Aging bands per product and warehouse, over the warehouse FIFO layers."""
+    return I.aging_bands(warehouse_aging(spark, source_dir, params), by_warehouse=True)
+
+
+def inventory_aging(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return I.inventory_aging(t.supplier_shipments, t.manufacturing_orders, t.inventory_current, t.products, p)
+
+
+def inventory_overview(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return I.inventory_overview(t.inventory_current, t.inventory_moves, t.sales_orders, p)
