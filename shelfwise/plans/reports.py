@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import inventory as I
+from shelfwise.operators import purchasing as P
 from shelfwise.operators import sales as S
 from shelfwise.params import Params
 from shelfwise.sources.tables import ErpTables
@@ -119,3 +120,51 @@ def inventory_aging(spark: SparkSession, source_dir: str, params: Params | None
 def inventory_overview(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
     t, p = _setup(spark, source_dir, params)
     return I.inventory_overview(t.inventory_current, t.inventory_moves, t.sales_orders, p)
+
+
+# Purchasing
+
+
+def purchase_order_lines(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return P.purchase_order_lines(t.purchase_orders, p)
+
+
+def supplier_shipment_lines(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return P.supplier_shipment_lines(t.supplier_shipments, p)
+
+
+def receipts_to_po(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return P.receipts_to_po(t.supplier_shipments, t.purchase_orders, p)
+
+
+def supplier_lead_time(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return P.supplier_lead_time(t.purchase_orders, t.supplier_shipments, t.products, p)
+
+
+def over_under_received(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return P.over_under_received(t.purchase_orders, t.supplier_shipments, p)
+
+
+def over_under_received_by_line(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return P.over_under_received_by_line(t.purchase_orders, t.supplier_shipments, p)
+
+
+def supplier_ranking(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return P.supplier_ranking(t.product_suppliers)
+
+
+def product_cost_master(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return P.product_cost_master(t.products, t.account_invoices, t.purchase_orders, t.supplier_shipments, p)
+
+
+def initial_markup(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return P.initial_markup(t.products, t.purchase_orders, t.account_invoices, p)
