@@ -155,7 +155,7 @@ def supplier_ranking(sup: DataFrame) -> DataFrame:
     quantity and the primary supplier. Each supplier counts once, at its best offer."""
     seq, moq, name = F.col("sequence"), F.col("moq"), F.col("supplier_name")
     prio = F.struct(
-        (seq != 10).alias("a"), seq.isNull().alias("b"), seq.alias("c"),
+        F.coalesce(seq != 10, F.lit(True)).alias("a"), seq.isNull().alias("b"), seq.alias("c"),
         moq.isNull().alias("d"), moq.alias("e"),
     )
     best = sup.groupBy("product_code", "supplier_name").agg(F.min(F.struct(prio.alias("p"), moq.alias("moq"))).alias("o"))
