@@ -107,3 +107,28 @@ def sum_if(cond: Column, value: Column, dtype: str = "decimal(28,4)") -> Column:
 def ratio(num: Column, den: Column) -> Column:
     """num / den as a double, NULL when den is 0 or NULL."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
+def utc_day_instants(day: dt.date) -> dt.datetime:
+    """Midnight UTC at the start of ``day``."""
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
+def utc_date_between(ts: Column, start: dt.date, end: dt.date) -> Column:
+    """The UTC day of instant ``ts`` lies in [start, end].
+
+    Stated as a range of instants rather than on ``utc_date(ts)`` so the
+    comparison reaches the Parquet scan as a pushed filter.
+    """
+    return (ts >= F.lit(utc_day_instants(start))) & (ts < F.lit(utc_day_instants(end + dt.timedelta(days=1))))
+
+
+PRIORITY_LABELS = {"0": "Low", "1": "Normal", "2": "High"}
+
+
+def priority_label(priority: Column) -> Column:
+    """Shipment priority code as its label: 0 Low, 1 Normal, 2 High; other codes as stored."""
+    out = priority
+    for code, label in PRIORITY_LABELS.items():
+        out = F.when(priority == code, F.lit(label)).otherwise(out)
+    return out

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import fulfilment as FU
 from shelfwise.operators import inventory as I
 from shelfwise.operators import purchasing as P
 from shelfwise.operators import sales as S
@@ -168,3 +169,32 @@ def product_cost_master(spark: SparkSession, source_dir: str, params: Params | N
 def initial_markup(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
     t, p = _setup(spark, source_dir, params)
     return P.initial_markup(t.products, t.purchase_orders, t.account_invoices, p)
+
+
+# Fulfilment and warehouse labour
+
+
+def customer_shipment_lines(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return FU.customer_shipment_lines(t.shipments, p)
+
+
+def order_channels(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return FU.order_channels(t.shipments)
+
+
+def worker_hourly_activity(spark: SparkSession, source_dir: str, params: Params | None = None,
+                           role: str = "picker") -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return FU.worker_hourly_activity(t.shipments, t.sales_orders, p, role)
+
+
+def items_waiting(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return FU.items_waiting(t.shipments, t.sales_orders, t.products, t.inventory_current, p)
+
+
+def items_assigned(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return FU.items_assigned(t.shipments, t.products, p)
