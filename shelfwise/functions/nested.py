@@ -71,3 +71,24 @@ def sorted_array(array: Column, key: str, descending: bool = False) -> Column:
         )
 
     return F.array_sort(array, cmp)
+
+
+def array_mean(values: Column, sum_type: str = "decimal(28,4)", result_type: str = "decimal(22,8)") -> Column:
+    """Mean of the non-NULL elements of a decimal array, NULL when there are none.
+
+    Computed per row with ``aggregate`` (no explode, no shuffle) and rounded
+    the way Spark's ``avg`` rounds a DECIMAL(18,4) column: the sum as
+    ``sum_type`` divided by the count, cast to ``result_type``.
+    """
+    zero = F.struct(F.lit(0).cast("decimal(38,4)").alias("s"), F.lit(0).cast("long").alias("n"))
+    return F.aggregate(
+        values, zero,
+        lambda acc, x: F.when(x.isNull(), acc).otherwise(
+            F.struct((acc["s"] + x).cast("decimal(38,4)").alias("s"), (acc["n"] + 1).alias("n"))),
+        lambda acc: F.when(acc["n"] > 0, acc["s"].cast(sum_type) / acc["n"].cast("decimal(20,0)")),
+    ).cast(result_type)
+
+
+def fan_out(array: Column) -> Column:
+    """How many rows an outer explode of ``array`` yields: its size, or 1 when empty or NULL."""
+    return F.greatest(F.coalesce(F.size(array), F.lit(0)), F.lit(1)).cast("long")

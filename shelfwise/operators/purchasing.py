@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import terms as T
-from shelfwise.functions.nested import unnest
+from shelfwise.functions.nested import array_mean, unnest
 from shelfwise.params import Params
 
 PO_LIVE_STATES = ("confirmed", "processing", "done")
@@ -173,16 +173,8 @@ def supplier_ranking(sup: DataFrame) -> DataFrame:
 
 def mean_prices(prod: DataFrame) -> DataFrame:
     """Per product id: mean cost and mean list price over its price arrays."""
-    return prod.select(
-        "id", "code",
-        F.aggregate(F.col("costs.cost"), F.struct(F.lit(0).cast("decimal(38,4)").alias("s"), F.lit(0).alias("n")),
-                    lambda acc, x: F.when(x.isNull(), acc).otherwise(F.struct((acc["s"] + x).alias("s"), (acc["n"] + 1).alias("n"))),
-                    lambda acc: F.when(acc["n"] > 0, acc["s"] / acc["n"])).cast("decimal(22,8)").alias("cost"),
-        F.aggregate(F.col("list_prices.list_price"),
-                    F.struct(F.lit(0).cast("decimal(38,4)").alias("s"), F.lit(0).alias("n")),
-                    lambda acc, x: F.when(x.isNull(), acc).otherwise(F.struct((acc["s"] + x).alias("s"), (acc["n"] + 1).alias("n"))),
-                    lambda acc: F.when(acc["n"] > 0, acc["s"] / acc["n"])).cast("decimal(22,8)").alias("list_price"),
-    )
+    return prod.select("id", "code", array_mean(F.col("costs.cost")).alias("cost"),
+                       array_mean(F.col("list_prices.list_price")).alias("list_price"))
 
 
 def last_vendor_invoice_price(inv: DataFrame) -> DataFrame:

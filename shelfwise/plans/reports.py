@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import catalog as C
 from shelfwise.operators import fulfilment as FU
 from shelfwise.operators import inventory as I
 from shelfwise.operators import purchasing as P
@@ -198,3 +199,59 @@ def items_waiting(spark: SparkSession, source_dir: str, params: Params | None =
 def items_assigned(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
     t, p = _setup(spark, source_dir, params)
     return FU.items_assigned(t.shipments, t.products, p)
+
+
+# Product catalogue
+
+
+def product_dim(spark: SparkSession, source_dir: str, params: Params | None = None,
+                merch_only: bool = False, with_prices: bool = False) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return C.product_dim(t.products, p, merch_only, with_prices)
+
+
+def product_dim_dedup_ids(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return C.product_dim_dedup_ids(t.products)
+
+
+def product_avg_prices(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return C.product_avg_prices(t.products)
+
+
+def product_stock_dim(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return C.product_stock_dim(t.products, t.inventory_current, p)
+
+
+def product_master(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return C.product_master(t.products)
+
+
+def attributes_long(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return C.attributes_long(t.products)
+
+
+def attribute_slots(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return C.attribute_slots(t.products)
+
+
+def attribute_slot_pivot(spark: SparkSession, source_dir: str, params: Params | None = None,
+                         merch_only: bool = False) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return C.attribute_slot_pivot(t.products, p, merch_only)
+
+
+def attribute_name_pivot(spark: SparkSession, source_dir: str, params: Params | None = None,
+                         dedup: bool = False, merch_only: bool = False) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return C.attribute_name_pivot(t.products, p, dedup, merch_only)
+
+
+def attributes_dense(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return C.attributes_dense(t.products)
