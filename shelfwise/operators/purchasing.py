@@ -60,6 +60,12 @@ def po_line_index(po: DataFrame, live_only: bool = True) -> DataFrame:
                         F.col("state").alias("po_state")], outer=False)
 
 
+def po_line_supplier(po: DataFrame) -> DataFrame:
+    """Supplier of the purchase order owning each purchase line id, over all orders."""
+    return unnest(po, "lines", {"id": "purchase_line_id"}, keep=["supplier_name"], outer=False) \
+        .where(F.col("purchase_line_id").isNotNull())
+
+
 def receipts_to_po(ss: DataFrame, po: DataFrame, p: Params) -> DataFrame:
     """Received units per inbound shipment, purchase line, product and move state since the
     first of this month two years ago, with the non-cancelled purchase order's date."""

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import catalog as C
 from shelfwise.operators import fulfilment as FU
 from shelfwise.operators import inventory as I
+from shelfwise.operators import invoicing as IV
 from shelfwise.operators import purchasing as P
+from shelfwise.operators import quality as Q
 from shelfwise.operators import sales as S
 from shelfwise.params import Params
 from shelfwise.sources.tables import ErpTables
@@ -255,3 +257,64 @@ def attribute_name_pivot(spark: SparkSession, source_dir: str, params: Params |
 def attributes_dense(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
     t, p = _setup(spark, source_dir, params)
     return C.attributes_dense(t.products)
+
+
+# Invoices
+
+
+def invoice_line_refs(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return IV.invoice_line_refs(t.account_invoices, p)
+
+
+def vendor_invoice_lines(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return IV.vendor_invoice_lines(t.account_invoices, t.purchase_orders, p)
+
+
+def paid_invoice_tax(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return IV.paid_invoice_tax(t.account_invoices, p)
+
+
+def invoice_tax(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return IV.invoice_tax(t.account_invoices, p)
+
+
+# Data-quality extracts
+
+
+def dq_customer_shipments(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return Q.dq_customer_shipments(t.shipments, p)
+
+
+def dq_sales_orders(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return Q.dq_sales_orders(t.sales_orders, t.shipments, p)
+
+
+def dq_purchase_orders(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return Q.dq_purchase_orders(t.purchase_orders, t.supplier_shipments, t.manufacturing_orders, p)
+
+
+def dq_supplier_invoices(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return Q.dq_supplier_invoices(t.account_invoices, t.purchase_orders, p)
+
+
+def dq_supplier_shipments(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return Q.dq_supplier_shipments(t.supplier_shipments, p)
+
+
+def dq_products(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return Q.dq_products(t.products)
+
+
+def dq_inventory(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return Q.dq_inventory(t.inventory_current, t.inventory_moves, t.sales_orders, p)
