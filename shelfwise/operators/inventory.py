@@ -89,9 +89,8 @@ def net_stock_movement(mov: DataFrame, p: Params, days: int = 30) -> DataFrame:
     at the latest such movement on or before as_of. A net movement, not a balance."""
     done = unique_moves(mov.where((F.col("state") == "done") & (F.col("effective_date") <= F.lit(p.as_of))))
     legs = move_legs(done)
-    latest = legs.agg(F.max("effective_date").alias("__latest"))
-    window = legs.crossJoin(F.broadcast(latest)).where(
-        F.col("effective_date").between(F.date_sub(F.col("__latest"), days), F.col("__latest")))
+    latest = legs.select(F.max("effective_date")).scalar()
+    window = legs.where(F.col("effective_date").between(F.date_sub(latest, days), latest))
     return window.groupBy("product_id").agg(F.sum("units").cast("decimal(28,4)").alias("quantity_on_hand"))
 
 

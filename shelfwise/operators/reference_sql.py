@@ -1,6 +1,6 @@
 """Independent SQL statements of what some reports return.
 
-Each ``<report>.sql`` file beside the operator modules states the report's
+Each ``<report>.sql`` file beside the modules that compute them states the report's
 result in plain DuckDB SQL over the extract tables (registered as views under
 their own names). Tests run them against the same files and compare results
 with the Spark reports. ``$as_of``, ``$period_start`` and the other
@@ -15,6 +15,7 @@ from string import Template
 from shelfwise.params import Params
 
 HERE = Path(__file__).parent
+FOLDERS = (HERE, HERE.parent / "streaming", HERE.parent / "sources")
 
 
 def placeholders(p: Params) -> dict[str, str]:
@@ -32,9 +33,10 @@ def placeholders(p: Params) -> dict[str, str]:
 
 
 def available() -> list[str]:
-    return sorted(f.stem for f in HERE.glob("*.sql"))
+    return sorted(f.stem for folder in FOLDERS for f in folder.glob("*.sql"))
 
 
 def reference_sql(name: str, p: Params | None = None) -> str:
-    text = (HERE / f"{name}.sql").read_text()
+    path = next(folder / f"{name}.sql" for folder in FOLDERS if (folder / f"{name}.sql").exists())
+    text = path.read_text()
     return Template(text).substitute(placeholders(p or Params()))

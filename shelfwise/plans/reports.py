@@ -7,6 +7,8 @@ collects it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import catalog as C
@@ -17,7 +19,10 @@ from shelfwise.operators import purchasing as P
 from shelfwise.operators import quality as Q
 from shelfwise.operators import sales as S
 from shelfwise.params import Params
+from shelfwise.sources import audit as AU
+from shelfwise.sources.sinks import default_output_dir, shared_dir, write_report
 from shelfwise.sources.tables import ErpTables
+from shelfwise.streaming import jobs as ST
 
 
 def _setup(spark: SparkSession, source_dir: str, params: Params | None):
@@ -318,3 +323,53 @@ def dq_products(spark: SparkSession, source_dir: str, params: Params | None = No
 def dq_inventory(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
     t, p = _setup(spark, source_dir, params)
     return Q.dq_inventory(t.inventory_current, t.inventory_moves, t.sales_orders, p)
+
+
+# Streams: each runs its streaming job over what has arrived, then returns the job's table
+
+
+def stream_target(spark: SparkSession, source_dir: str, name: str, output_dir: str | None = None) -> ST.StreamTarget:
+    """The table and checkpoint of stream ``name`` fed from ``source_dir``, under ``output_dir``
+    (default: ``streams`` in the session's shared checkpoint folder)."""
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    base = output_dir or f"{shared_dir(spark)}/streams/{digest}"
+    return ST.StreamTarget.under(base, name)
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def inventory_moves_stream_dedup(spark: SparkSession, source_dir: str, params: Params | None = None,
+                                 output_dir: str | None = None) -> DataFrame:
+    target = stream_target(spark, source_dir, "inventory_moves_dedup", output_dir)
+    _run(ST.dedup_moves(spark, source_dir, target))
+    return spark.read.schema(ST.move_table_schema()).parquet(target.table)
+
+
+def stock_position_stream(spark: SparkSession, source_dir: str, params: Params | None = None,
+                          output_dir: str | None = None) -> DataFrame:
+    target = stream_target(spark, source_dir, "stock_positions", output_dir)
+    _run(ST.stock_positions(spark, source_dir, target))
+    return spark.read.parquet(target.table)
+
+
+def daily_channel_sales_stream(spark: SparkSession, source_dir: str, params: Params | None = None,
+                               output_dir: str | None = None) -> DataFrame:
+    target = stream_target(spark, source_dir, "daily_channel_sales", output_dir)
+    _run(ST.daily_channel_sales(spark, source_dir, target, params))
+    return spark.read.parquet(target.table)
+
+
+# Extract load check
+
+
+def extract_load_audit(spark: SparkSession, source_dir: str, params: Params | None = None,
+                       output_dir: str | None = None) -> DataFrame:
+    """Audit every extract, write the audit table for ``as_of`` and return it as written."""
+    p = params or Params()
+    out = output_dir or default_output_dir(spark)
+    path = write_report(AU.extract_load_audit(spark, source_dir), out, "extract_load_audit", p.as_of)
+    return spark.read.parquet(path)
