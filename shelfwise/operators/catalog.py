@@ -269,3 +269,27 @@ def attributes_dense(prod: DataFrame, max_names: int = MAX_PIVOT_COLUMNS) -> Dat
                                            lambda a: a["v"])), F.lit(BLANK)).alias("value")))
     return staged.select("id", "code", F.explode(per_name).alias("e")).select(
         "id", "code", F.col("e.attribute_name").alias("attribute_name"), F.col("e.value").alias("value"))
+
+
+def new_products(prod: DataFrame, p: Params) -> DataFrame:
+    """Merchandise products created (UTC day) in the period, keeping a trimmed code only if it
+    occurs on one such product or the product is active."""
+    created = prod.where(T.utc_date_between(F.col("create_date"), p.period_start, p.period_end)
+                         & T.merch(F.col("category_root_name"), p))
+    rows = created.select("id", trim_ws(F.col("code")).alias("trimmed_code"), "variant_name", "template_name",
+                          "category_name", "category_root_name", "brand_name", "active", "create_date")
+    return keep_unique_or_active(rows, "trimmed_code")
+
+
+ATTRIBUTE_SLOTS = 21  # per-product attribute columns of the key-results table (attribute_0 .. attribute_20)
+
+
+def product_attribute_slots(prod: DataFrame, slots: int = ATTRIBUTE_SLOTS) -> DataFrame:
+    """Per product id: its attributes as 'name: value' in ``slots`` columns, ranked by name within
+    the product from 0, plus the full sorted list so no attribute is lost past the last slot."""
+    pairs = F.array_sort(F.filter(F.transform("attributes", lambda a: F.struct(
+        a["attribute_name"].alias("n"), a["value"].alias("v"))), lambda a: a["n"].isNotNull()))
+    text = F.transform(pairs, lambda a: F.concat_ws(": ", a["n"], F.coalesce(a["v"], F.lit(BLANK))))
+    staged = prod.select("id", text.alias("attrs"))
+    return staged.select("id", *[F.get(F.col("attrs"), i).alias(f"attribute_{i}") for i in range(slots)],
+                         F.array_join("attrs", "; ").alias("all_attributes"))

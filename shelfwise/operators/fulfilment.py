@@ -120,17 +120,124 @@ def one_product_per_code(prod: DataFrame, active_only: bool = False) -> DataFram
 
 def items_assigned(shp: DataFrame, prod: DataFrame, p: Params) -> DataFrame:
     """Units per shipment and active product on assigned picking moves of assigned or waiting
-    shipments planned in the period, with the delivery address and priority label."""
-    units = _picking_units(shp, p, ("assigned", "waiting"), "assigned")
-    active = one_product_per_code(prod, active_only=True).select("product_code", "variant_name")
+    shipments planned in the period, with the delivery address and priority label.
+
+    A move matches every active product carrying exactly its code. The moves
+    are summed per shipment and code before the join, so a code shared by many
+    products multiplies shipment totals, not move rows.
+    """
+    head = shp.where(F.col("state").isin("assigned", "waiting") & T.in_period(F.col("planned_date"), p))
+    header = ["id", "number", "state", "priority", "shipment_address_line1", "shipment_address_city",
+              "shipment_region_name", "shipment_country_name"]
+    moves = unnest(head, "moves", {"move_type": "move_type", "state": "move_state", "product_code": "product_code",
+                                   "quantity": "quantity"}, keep=header, outer=False)
+    moves = moves.where((F.col("move_type") == "picking") & (F.col("move_state") == "assigned"))
+    units = moves.groupBy(*header, "product_code").agg(F.sum("quantity").cast("decimal(28,4)").alias("units"))
+    active = prod.where(F.col("active") & F.col("code").isNotNull()).select(
+        F.col("id").alias("product_id"), F.col("code").alias("product_code"))
     rows = units.join(active, "product_code")
+    label = F.when(F.col("priority").isin(*T.PRIORITY_LABELS), T.priority_label(F.col("priority")))
+    return rows.select(F.col("id").alias("shipment_id"), "number", "state", "product_id", "product_code", "units",
+                       delivery_address().alias("address"), label.alias("priority_label"))
+
+
+def _outgoing_per_order(shp: DataFrame, header: list, outer: bool) -> DataFrame:
+    """Outgoing move units (and the plain sum of unit prices) per shipment, order and channel.
+
+    The moves are filtered to outgoing ones on the shipment row; with ``outer``
+    a shipment without any keeps one row with NULL order, channel and sums.
+    """
+    staged = shp.select(*header, F.filter("moves", lambda m: m["move_type"] == "outgoing").alias("moves"))
+    moves = unnest(staged, "moves", {"order_id": "order_id", "order_channel_name": "channel_name",
+                                     "quantity": "quantity", "unit_price": "unit_price"}, keep=header, outer=outer)
+    return moves.groupBy(*header, "order_id", "channel_name").agg(
+        F.sum("quantity").cast("decimal(28,4)").alias("units"),
+        F.sum("unit_price").cast("decimal(28,4)").alias("unit_price_sum"))
+
+
+def _live_created(shp: DataFrame, p: Params) -> DataFrame:
+    return shp.where((F.col("state") != "cancel") & T.utc_date_between(F.col("create_date"), p.period_start, p.as_of))
+
+
+HOUR_BINS = ((12, "0-12 Hours"), (24, "13-24 Hours"), (36, "25-36 Hours"), (48, "37-48 Hours"), (60, "49-60 Hours"))
+
+
+def delivery_performance(shp: DataFrame, p: Params) -> DataFrame:
+    """Per non-cancelled period shipment, order and channel: outgoing units, ship-to-delivery time
+    in whole seconds, minutes and hours, the hour bin, days since shipping and the weight. A
+    shipment without outgoing moves keeps one row with NULL order, channel and units."""
+    header = ["id", "number", "shipped_at", "delivered_at", "override_weight_lbs", "product_weight_lbs",
+              "box_weight_lbs"]
+    rows = _outgoing_per_order(_live_created(shp, p), header, outer=True)
+    shipped, delivered = F.col("shipped_at"), F.col("delivered_at")
+    micros = F.abs(F.unix_micros(delivered) - F.unix_micros(shipped))
+    hours = F.floor(micros / F.lit(3_600_000_000)).cast("bigint")
+    bin_ = F.lit("Above 60 Hours")
+    for top, label in reversed(HOUR_BINS):
+        bin_ = F.when(hours <= top, F.lit(label)).otherwise(bin_)
+    hour_bin = F.when(delivered.isNull(), F.lit(None)).when(shipped.isNull(), F.lit("Above 60 Hours")).otherwise(bin_)
+    weight = F.coalesce(F.col("override_weight_lbs"), F.col("product_weight_lbs") + F.col("box_weight_lbs"))
     return rows.select(
-        "product_template_name", "product_code", "variant_name", "product_category", "quantity",
-        F.col("id").alias("shipment_id"), T.priority_label(F.col("priority")).alias("priority"),
-        F.col("number").alias("shipment_number"), "customer_name", "reference",
-        F.to_date("assigned_time").alias("assigned_date"), "shipping_batch_number", "warehouse",
-        "planned_date", delivery_address().alias("delivery_address"), "shipment_region_name",
-    )
+        F.col("id").alias("shipment_id"), "number", "order_id", "channel_name", "units",
+        F.coalesce(F.floor(micros / F.lit(1_000_000)), F.lit(0)).cast("bigint").alias("delivery_seconds"),
+        F.coalesce(F.floor(micros / F.lit(60_000_000)), F.lit(0)).cast("bigint").alias("delivery_minutes"),
+        hours.alias("delivery_hours"), hour_bin.cast("string").alias("hour_bin"),
+        F.datediff(F.lit(p.as_of), T.utc_date(shipped)).cast("int").alias("days_since_shipped"),
+        weight.cast("double").alias("weight"))
+
+
+def shipment_throughput(shp: DataFrame, p: Params) -> DataFrame:
+    """Per non-cancelled period shipment, order and channel of its outgoing moves: units, the plain
+    sum of unit prices, the workers, the UTC milestone dates and the refresh instant."""
+    header = ["id", "number", "state", "picker", "packer", "shipper", "create_date", "picked_at", "packed_at",
+              "shipped_at"]
+    rows = _outgoing_per_order(_live_created(shp, p), header, outer=False)
+    return rows.select(
+        F.col("id").alias("shipment_id"), "number", "state", "order_id", "channel_name", "units", "unit_price_sum",
+        "picker", "packer", "shipper", T.utc_date(F.col("create_date")).alias("created_on"),
+        T.utc_date(F.col("picked_at")).alias("picked_on"), T.utc_date(F.col("packed_at")).alias("packed_on"),
+        T.utc_date(F.col("shipped_at")).alias("shipped_on"), F.lit(p.instant).cast("timestamp").alias("refreshed_at"))
+
+
+def worker_targets(shp: DataFrame, so: DataFrame, p: Params, role: str = "picker") -> DataFrame:
+    """Per named worker of ``role`` over the last three months of retail, order-linked moves:
+    hours worked (per local day, last minus first event, summed and rounded to 2 places), days
+    worked and units on moves of known sales orders; shippers also count distinct shipments.
+
+    Pickers are timed in the picker zone on done pickings, the others in the
+    worker zone; pickers and packers skip cancelled shipments, shippers need
+    done ones. Every move type counts, so picking and outgoing moves both add
+    units. Days are grouped per worker and day before the per-worker sum, so a
+    busy worker is two small partial aggregations, not one large group.
+    """
+    event = ROLES[role]
+    zone = p.picker_zone if role == "picker" else p.worker_zone
+    if role == "shipper":
+        cond = F.col("state") == "done"
+    else:
+        cond = F.col("state") != "cancel"
+    if role == "picker":
+        cond = cond & (F.col("picking_status") == "done")
+    local = T.local_clock(F.col(event), zone)
+    heads = shp.where(cond & T.human(F.col(role), p)).select(
+        "id", F.col(role).alias("worker"), local.alias("local_at"), "moves")
+    heads = heads.where(T.utc_date(F.col("local_at")).between(F.lit(p.months_back(3)), F.lit(p.as_of)))
+    moves = unnest(heads, "moves", ["order_id", "order_channel_name", "quantity"],
+                   keep=["id", "worker", "local_at"], outer=False)
+    moves = moves.where(F.col("order_id").isNotNull() & T.retail(F.col("order_channel_name"), p))
+    days = moves.groupBy("worker", T.utc_date(F.col("local_at")).alias("day")).agg(
+        F.max("local_at").alias("last"), F.min("local_at").alias("first"))
+    hours = days.groupBy("worker").agg(
+        F.round(F.sum(T.hours_between(F.col("last"), F.col("first"))), 2).alias("total_hours_worked"),
+        F.count(F.lit(1)).alias("days_worked"))
+    known = moves.join(so.select(F.col("id").alias("order_id")).distinct(), "order_id", "left_semi")
+    aggs = [F.sum("quantity").cast("decimal(28,4)").alias("total_quantity")]
+    if role == "shipper":
+        aggs.append(F.count_distinct("id").alias("shipments"))
+    units = known.groupBy("worker").agg(*aggs)
+    out = hours.join(units, "worker")
+    return out.select(F.col("worker").alias(role), "total_hours_worked", "days_worked", *[c for c in units.columns
+                                                                                          if c != "worker"])
 
 
 def product_sales_summary(so: DataFrame) -> DataFrame:

@@ -158,3 +158,27 @@ def dq_inventory(cur: DataFrame, mov: DataFrame, so: DataFrame, p: Params) -> Da
     g = inventory_overview(cur, mov, so, p, with_demand=False)
     return g.select("product_id", "product_code", "warehouse_name", "on_hand", "available", "inbound",
                     "outbound", "assigned_to_storage", "units_1y", "net_sales")
+
+
+def dq_customer_invoices(inv: DataFrame, so: DataFrame, p: Params) -> DataFrame:
+    """Period customer invoice lines with the customer and channel of the sales order each line
+    names, numbered per invoice by line id (NULL last). The key is the invoice number; NULL and
+    the empty string count as missing."""
+    heads = inv.where((F.col("invoice_type") == "out") & T.in_period(F.col("invoice_date"), p)).select(
+        F.col("id").alias("invoice_id"), "invoice_number", "invoice_date", "state",
+        sorted_array(F.col("lines"), "id").alias("lines"))
+    lines = unnest(heads, "lines", {"id": "line_id", "product_code": "product_code", "amount": "amount",
+                                    "sale_order_id": "sale_order_id"},
+                   keep=["invoice_id", "invoice_number", "invoice_date", "state"], outer=True, position="pos")
+    orders = so.select(F.col("id").alias("sale_order_id"), "customer_id", "channel_name").dropDuplicates(
+        ["sale_order_id"])
+    joined = lines.join(orders, "sale_order_id", "left")
+    idx = F.coalesce(F.col("pos"), F.lit(1)).cast("int")
+    missing = F.col("invoice_number").isNull() | (F.col("invoice_number") == "")
+    return joined.select("invoice_id", "invoice_number", "invoice_date", "state", "line_id", "product_code", "amount",
+                         "customer_id", "channel_name", idx.alias("idx"), first_row_marker(missing, idx).alias("marker"))
+
+
+def raw_stock_snapshot(cur: DataFrame) -> DataFrame:
+    """The stock snapshot as delivered, for reconciling the overview."""
+    return cur

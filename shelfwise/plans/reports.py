@@ -15,6 +15,7 @@ from shelfwise.operators import catalog as C
 from shelfwise.operators import fulfilment as FU
 from shelfwise.operators import inventory as I
 from shelfwise.operators import invoicing as IV
+from shelfwise.operators import merchandising as M
 from shelfwise.operators import purchasing as P
 from shelfwise.operators import quality as Q
 from shelfwise.operators import sales as S
@@ -373,3 +374,8 @@ def extract_load_audit(spark: SparkSession, source_dir: str, params: Params | No
     out = output_dir or default_output_dir(spark)
     path = write_report(AU.extract_load_audit(spark, source_dir), out, "extract_load_audit", p.as_of)
     return spark.read.parquet(path)
+
+
+def product_key_results(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
+    t, p = _setup(spark, source_dir, params)
+    return M.product_key_results(t.products, t.sales_orders, t.inventory_current, t.purchase_orders, p)
