@@ -10,10 +10,12 @@ from pyspark.sql.window import Window
 
 from shelfwise.functions import buckets, terms as T
 from shelfwise.functions.nested import unnest
+from shelfwise.functions.running import running_sums
 from shelfwise.operators.sales import order_lines
 from shelfwise.params import Params, minus_years
 
 NO_RECEIPT_AGE = 10_000_000_000  # age given to stock that has no receipt date
+RECEIPT_BLOCK = 1024  # document ids per chunk of one day's receipts in the FIFO running totals
 
 
 def unique_moves(mov: DataFrame) -> DataFrame:
@@ -198,10 +200,15 @@ def fifo_layers(rcpt: DataFrame, stock: DataFrame, costs: DataFrame, p: Params)
 
     Receipts are numbered oldest first (date, then document id); ``sold`` is the largest
     running total minus the units on hand. Layers whose running total is within ``sold`` are
-    used up (rank 0, NULL units); the first remaining layer keeps ``running_total - sold`` (so
-    it also takes any excess of stock over receipts) and later ones keep their units. Stock
-    with no receipt keeps its own units. Value uses the mean catalogue cost, or the receipt
-    cost when that is 0 or unknown.
+    used up (rank 0, NULL units); the first remaining layer (rank 1) keeps
+    ``running_total - sold`` (so it also takes any excess of stock over receipts) and later
+    ones keep their units, ranked on from the first by sequence. Stock with no receipt keeps
+    its own units. Value uses the mean catalogue cost, or the receipt cost when that is 0 or
+    unknown.
+
+    The running totals are chunked (:func:`shelfwise.functions.running.running_sums`) and the
+    per-product figures (peak running total, first remaining layer) are grouped aggregates
+    joined back, so no task holds all receipts of one product and warehouse.
     """
     keys = ["product_code", "warehouse_code"]
     with_stock = rcpt.join(stock, keys, "left")
@@ -216,18 +223,19 @@ def fifo_layers(rcpt: DataFrame, stock: DataFrame, costs: DataFrame, p: Params)
 
     order = [F.col("receipt_date").asc_nulls_first(), F.col("doc_id").asc_nulls_first(),
              F.col("quantity").asc_nulls_first(), F.col("cost_price").asc_nulls_first()]
-    w = Window.partitionBy(*keys).orderBy(*order)
+    # Chunks of a product and warehouse follow the receipt order (day, then a block of document
+    # ids), so a product received every day spreads its running totals over many tasks.
+    chunks = {"__day": F.col("receipt_date"), "__block": F.floor(F.col("doc_id") / F.lit(RECEIPT_BLOCK))}
     qty0 = F.coalesce(F.col("quantity"), F.lit(0))
-    layered = (
-        base.withColumn("sequence", F.row_number().over(w))
-        .withColumn("running_total", F.sum(qty0).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("sold", F.max("running_total").over(Window.partitionBy(*keys))
-                    - F.coalesce(F.col("quantity_on_hand"), F.lit(0)))
-    )
+    run = running_sums(base, keys, order, chunks, {"sequence": F.lit(1), "running_total": qty0})
+    run = run.withColumn("sequence", F.col("sequence").cast("int")).withColumn("__key", F.struct(*keys))
+    peak = run.groupBy("__key").agg(F.max("running_total").alias("__peak"))
+    run = run.join(peak, "__key").withColumn(
+        "sold", F.col("__peak") - F.coalesce(F.col("quantity_on_hand"), F.lit(0)))
     remaining = F.col("running_total") > F.col("sold")
-    layered = layered.withColumn("__rest", remaining).withColumn(
-        "rnk", F.when(F.col("__rest"), F.row_number().over(
-            Window.partitionBy(*keys, "__rest").orderBy("sequence"))).otherwise(F.lit(0)))
+    first = run.where(remaining).groupBy("__key").agg(F.min("sequence").alias("__first"))
+    layered = run.join(first, "__key", "left").withColumn(
+        "rnk", F.when(remaining, F.col("sequence") - F.col("__first") + 1).otherwise(F.lit(0)))
     final_q = (
         F.when(F.col("doc_id").isNull() & (F.col("quantity_on_hand") > 0), F.col("quantity_on_hand"))
         .when(F.col("rnk") == 0, F.lit(None))
@@ -238,7 +246,7 @@ def fifo_layers(rcpt: DataFrame, stock: DataFrame, costs: DataFrame, p: Params)
                            F.col("cost_price"))
     age = F.when(F.col("receipt_date").isNull(), F.lit(NO_RECEIPT_AGE)).otherwise(
         F.datediff(F.lit(p.as_of), F.col("receipt_date")).cast("long"))
-    out = layered.drop("__rest").withColumn("final_quantity", final_q.cast("decimal(28,4)")) \
+    out = layered.withColumn("final_quantity", final_q.cast("decimal(28,4)")) \
         .withColumn("final_value", (unit_cost * F.col("final_quantity")).cast("decimal(38,8)")) \
         .withColumn("aging", age)
     scheme_cols = []
