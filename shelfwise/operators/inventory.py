@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from shelfwise.functions import buckets, terms as T
 from shelfwise.functions.nested import unnest
+from shelfwise.functions.materialize import stored
 from shelfwise.functions.running import running_sums
 from shelfwise.operators.sales import order_lines
 from shelfwise.params import Params, minus_years
@@ -219,7 +220,7 @@ def fifo_layers(rcpt: DataFrame, stock: DataFrame, costs: DataFrame, p: Params)
     base = with_stock.unionByName(lonely.select(*with_stock.columns))
     base = base.withColumn("warehouse_id", F.coalesce(F.col("stock_warehouse_id"), F.col("warehouse_id"))).drop(
         "stock_warehouse_id")
-    base = base.join(costs, "product_code", "left")
+    base = stored(base.join(costs, "product_code", "left"))
 
     order = [F.col("receipt_date").asc_nulls_first(), F.col("doc_id").asc_nulls_first(),
              F.col("quantity").asc_nulls_first(), F.col("cost_price").asc_nulls_first()]
@@ -266,7 +267,7 @@ def fifo_layers(rcpt: DataFrame, stock: DataFrame, costs: DataFrame, p: Params)
 def warehouse_aging(ss: DataFrame, mo: DataFrame, xfer: DataFrame, cur: DataFrame, prod: DataFrame,
                     p: Params) -> DataFrame:
     """FIFO layers of on-hand stock per product and warehouse, transfers counted as receipts."""
-    return fifo_layers(receipts(ss, mo, xfer, p), stock_by_warehouse(cur), product_costs(prod), p)
+    return fifo_layers(stored(receipts(ss, mo, xfer, p)), stock_by_warehouse(cur), product_costs(prod), p)
 
 
 def moved_stock(rcpt: DataFrame, stock: DataFrame) -> DataFrame:
@@ -307,7 +308,7 @@ def moved_stock(rcpt: DataFrame, stock: DataFrame) -> DataFrame:
 def inventory_aging(ss: DataFrame, mo: DataFrame, cur: DataFrame, prod: DataFrame, p: Params) -> DataFrame:
     """FIFO aging without transfers, after moving stock held where nothing was received to
     the product's latest receiving warehouse."""
-    rcpt = receipts(ss, mo, None, p)
+    rcpt = stored(receipts(ss, mo, None, p))
     stock = moved_stock(rcpt, stock_by_warehouse(cur))
     return fifo_layers(rcpt, stock, product_costs(prod), p)
 
