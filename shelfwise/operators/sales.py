@@ -366,11 +366,11 @@ def launch_window_sales(prod: DataFrame, so: DataFrame, p: Params) -> DataFrame:
         F.abs(T.sum_if(q < 0, F.col("untaxed_amount_cpny_ccy_cache"))).cast("decimal(28,4)").alias("returns"),
         T.sum_if((lp != 0) & (lp > up), T.markdown(q, lp, up)).alias("discount"),
     )
-    sold_products = g.select("product_id", "product_code", "launch_date", "gross_units", "gross_sales", "cost",
-                             "returned_units", "returns", "discount")
-    all_products = keep_all_left(products, sold_products.drop("product_code", "launch_date"), ["product_id"])
+    sold_products = g.drop("product_code", "launch_date")
+    # One aggregate row per product at most, so a plain left join cannot meet a hot key.
+    all_products = products.join(sold_products, "product_id", "left")
     # Launch dates are calendar days, so the ranked set is bounded by the calendar.
-    ranks = (all_products.select("launch_date").distinct()
+    ranks = (products.select("launch_date").distinct()
              .withColumn("launch_rank", F.dense_rank().over(Window.orderBy(F.col("launch_date").desc()))))
     d = "decimal(28,4)"
     out = all_products.join(F.broadcast(ranks), "launch_date", "left")
