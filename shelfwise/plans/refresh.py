@@ -1,9 +1,9 @@
 """Dashboard refreshes: each job computes one dashboard's tables from the extracts and writes
 them, returning its main table as written.
 
-Tables go to ``<output_dir>/<table>/as_of=<date>`` (see
-:mod:`shelfwise.sources.sinks`); re-running a refresh for the same date
-replaces that date's tables. The default output folder is under the session's
+Tables go to ``<output_dir>/<table>/as_of=<date>`` as a new version each run
+(see :mod:`shelfwise.sources.sinks`); re-running a refresh for the same date
+supersedes that date's tables for every reader, and nothing is deleted. The default output folder is under the session's
 shared checkpoint folder, so every executor can read what another wrote.
 
 A table that later tables of the same refresh build on (the FIFO layers of the

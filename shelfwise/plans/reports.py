@@ -354,14 +354,14 @@ def stock_position_stream(spark: SparkSession, source_dir: str, params: Params |
                           output_dir: str | None = None) -> DataFrame:
     target = stream_target(spark, source_dir, "stock_positions", output_dir)
     _run(ST.stock_positions(spark, source_dir, target))
-    return spark.read.parquet(target.table)
+    return ST.read_table(spark, target)
 
 
 def daily_channel_sales_stream(spark: SparkSession, source_dir: str, params: Params | None = None,
                                output_dir: str | None = None) -> DataFrame:
     target = stream_target(spark, source_dir, "daily_channel_sales", output_dir)
     _run(ST.daily_channel_sales(spark, source_dir, target, params))
-    return spark.read.parquet(target.table)
+    return ST.read_table(spark, target)
 
 
 # Extract load check

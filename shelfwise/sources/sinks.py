@@ -1,18 +1,26 @@
 """Writing report tables.
 
-A refresh writes each report under ``<output_dir>/<report>/as_of=<date>``
-and overwrites only that folder, so re-running a refresh for the same date
-replaces its previous result and leaves other dates alone. The default
-output folder is ``reports`` under the session's checkpoint directory, the
-shared folder the cluster names in ``spark.checkpoint.dir``.
+A refresh writes each report as a new version under
+``<output_dir>/<report>/as_of=<date>/version=<stamp>`` and never deletes
+anything: re-running a refresh for the same date adds a newer version, which
+replaces the earlier one for every reader (:func:`read_report` and
+:func:`latest_version` take the newest version whose write committed, i.e.
+that holds Spark's ``_SUCCESS`` marker). A write that failed half-way leaves
+an uncommitted folder that readers skip.
+
+The default output folder is ``reports`` under the session's checkpoint
+directory, the shared folder the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+VERSION_PREFIX = "version="
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set on the session."""
@@ -29,15 +37,48 @@ def default_output_dir(spark: SparkSession) -> str:
 
 
 def report_path(output_dir: str, report: str, as_of: dt.date) -> str:
+    """The folder holding every version of ``report`` for ``as_of``."""
     return f"{output_dir.rstrip('/')}/{report}/as_of={as_of.isoformat()}"
 
 
-def write_report(df: DataFrame, output_dir: str, report: str, as_of: dt.date) -> str:
-    """Write ``df`` as report ``report`` for ``as_of``, replacing an earlier run."""
-    path = report_path(output_dir, report, as_of)
-    df.write.mode("overwrite").parquet(path)
+def new_version() -> str:
+    """A version name that sorts after every earlier one: UTC time to the microsecond, then a
+    random suffix so two writers in the same microsecond do not collide."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as a new version under ``folder`` and return its path."""
+    path = f"{folder.rstrip('/')}/{new_version()}"
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest committed version under ``folder``, or None when there is none."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(root)
+                    if s.isDirectory() and s.getPath().getName().startswith(VERSION_PREFIX)), reverse=True)
+    for name in names:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}/_SUCCESS")):
+            return f"{folder.rstrip('/')}/{name}"
+    return None
+
+
+def write_report(df: DataFrame, output_dir: str, report: str, as_of: dt.date) -> str:
+    """Write ``df`` as the newest version of report ``report`` for ``as_of``."""
+    return write_version(df, report_path(output_dir, report, as_of))
+
+
 def read_report(spark: SparkSession, output_dir: str, report: str, as_of: dt.date) -> DataFrame:
-    return spark.read.parquet(report_path(output_dir, report, as_of))
+    """The newest committed version of ``report`` for ``as_of``."""
+    path = latest_version(spark, report_path(output_dir, report, as_of))
+    if path is None:
+        raise FileNotFoundError(f"no committed {report} for {as_of}")
+    return spark.read.parquet(path)

@@ -31,7 +31,10 @@ def test_refresh_main_table_on_odd_rows(spark, odd_dir, name):
 
 
 def test_rerun_replaces_the_same_date(spark, sf_dir):
+    from shelfwise.params import Params
+    from shelfwise.sources.sinks import read_report
+
     out = tempfile.mkdtemp(prefix="rerun-")
     first = refresh.customer_shipment_refresh(spark, sf_dir, output_dir=out).count()
     second = refresh.customer_shipment_refresh(spark, sf_dir, output_dir=out).count()
-    assert first == second
+    assert first == second == read_report(spark, out, "delivery_performance", Params().as_of).count()
