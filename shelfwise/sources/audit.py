@@ -6,9 +6,11 @@ distinct whole rows; nested arrays compare element by element, in order).
 Each table is read with its declared schema after its file schema was
 checked, so a drifted extract fails the audit instead of being counted.
 
-All four counts come from one distributed aggregation: the table is grouped
-by whole row (one shuffle), and the per-row counts are then summed; nothing
-is collected on the driver.
+Only the key column is shuffled for the key counts. A row can only repeat
+another row with the same key, so the whole-row grouping (the expensive
+shuffle of nested rows) runs only over rows whose key occurs more than once or
+is NULL, a small share of a table whose keys are mostly unique. Nothing is
+collected on the driver.
 """
 
 from __future__ import annotations
@@ -25,14 +27,18 @@ from shelfwise.sources.tables import read_table
 def table_audit(df: DataFrame, name: str) -> DataFrame:
     """One audit row for table ``df``."""
     key = df.columns[0]
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     n = F.col("__n")
-    return rows.agg(
+    shared = per_key.where((n > 1) | F.col(key).isNull()).select(F.col(key).alias("__k"))
+    candidates = df.join(shared, df[key].eqNullSafe(shared["__k"]), "left_semi")
+    repeats = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")).select(
+        F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint"))
+    return per_key.agg(
         F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), n)), F.lit(0)).cast("bigint").alias("key_nulls"),
-        F.count_distinct(F.col(key)).cast("bigint").alias("distinct_keys"),
-        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("repeated_rows"),
-    ).select(F.lit(name).alias("table_name"), "row_count", "key_nulls", "distinct_keys", "repeated_rows")
+        F.count(F.col(key)).cast("bigint").alias("distinct_keys"),
+    ).select(F.lit(name).alias("table_name"), "row_count", "key_nulls", "distinct_keys",
+             repeats.scalar().alias("repeated_rows"))
 
 
 def extract_load_audit(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = TABLES) -> DataFrame:
