@@ -274,11 +274,7 @@ def attributes_dense(prod: DataFrame, max_names: int = MAX_PIVOT_COLUMNS) -> Dat
 def new_products(prod: DataFrame, p: Params) -> DataFrame:
     """Merchandise products created (UTC day) in the period, keeping a trimmed code only if it
     occurs on one such product or the product is active."""
-    created = prod.where(T.utc_date_between(F.col("create_date"), p.period_start, p.period_end)
-                         & T.merch(F.col("category_root_name"), p))
-    rows = created.select("id", trim_ws(F.col("code")).alias("trimmed_code"), "variant_name", "template_name",
-                          "category_name", "category_root_name", "brand_name", "active", "create_date")
-    return keep_unique_or_active(rows, "trimmed_code")
+    return product_dim_dedup(prod, p, rule="rows", new_only=True)
 
 
 ATTRIBUTE_SLOTS = 21  # per-product attribute columns of the key-results table (attribute_0 .. attribute_20)
@@ -293,3 +289,23 @@ def product_attribute_slots(prod: DataFrame, slots: int = ATTRIBUTE_SLOTS) -> Da
     staged = prod.select("id", text.alias("attrs"))
     return staged.select("id", *[F.get(F.col("attrs"), i).alias(f"attribute_{i}") for i in range(slots)],
                          F.array_join("attrs", "; ").alias("all_attributes"))
+
+
+def product_dim_dedup(prod: DataFrame, p: Params, rule: str = "rows", new_only: bool = False) -> DataFrame:
+    """Product fields with shared codes resolved.
+
+    ``rule="rows"``: merchandise descriptions, keeping a trimmed code that
+    occurs on one product or whose product is active. ``rule="ids"``: priced
+    rows (product x cost x list price), keeping a trimmed code used by one
+    product id or whose product is active. ``new_only`` keeps only products
+    created (UTC day) in the period, before the codes are counted.
+    """
+    src = prod.where(T.utc_date_between(F.col("create_date"), p.period_start, p.period_end)) if new_only else prod
+    if rule == "ids":
+        return product_dim_dedup_ids(src)
+    if rule != "rows":
+        raise ValueError(f"unknown rule {rule!r}")
+    rows = src.where(T.merch(F.col("category_root_name"), p)).select(
+        "id", trim_ws(F.col("code")).alias("trimmed_code"), "variant_name", "template_name", "category_name",
+        "category_root_name", "brand_name", "active", "create_date")
+    return keep_unique_or_active(rows, "trimmed_code")

@@ -136,7 +136,7 @@ def item_master(prod: DataFrame, sup: DataFrame, ss: DataFrame, mo: DataFrame, c
     ).withColumnRenamed("master_product_id", "product_id")
 
 
-def product_performance(prod: DataFrame, inv: DataFrame, po: DataFrame, ss: DataFrame, p: Params) -> DataFrame:
+def product_last_prices(prod: DataFrame, inv: DataFrame, po: DataFrame, ss: DataFrame, p: Params) -> DataFrame:
     """Distinct merchandise product x cost x list price rows with the attribute list and the last
     vendor-invoice and last receipt prices of the code."""
     dim = C.product_dim(prod, p, merch_only=True, with_prices=True)

@@ -228,7 +228,7 @@ def product_performance_refresh(spark: SparkSession, source_dir: str, params: Pa
                                 output_dir: str | None = None) -> DataFrame:
     r = Refresh(spark, source_dir, params, output_dir)
     t, p = r.t, r.p
-    main = r.write("product_performance", M.product_performance(t.products, t.account_invoices, t.purchase_orders,
+    main = r.write("product_performance", M.product_last_prices(t.products, t.account_invoices, t.purchase_orders,
                                                                 t.supplier_shipments, p))
     r.write("sales_lines", S.sales_lines(t.sales_orders, p))
     r.write("attribute_slots", C.attribute_slots(t.products))
