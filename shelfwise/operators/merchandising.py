@@ -105,19 +105,19 @@ def receipt_history(ss: DataFrame) -> DataFrame:
                                             F.sum("quantity").cast("decimal(28,4)").alias("units_received"))
 
 
-def item_master(prod: DataFrame, sup: DataFrame, ss: DataFrame, mo: DataFrame, cur: DataFrame, po: DataFrame,
-                inv: DataFrame, p: Params, aging: DataFrame) -> DataFrame:
+def item_master(master: DataFrame, sup: DataFrame, ss: DataFrame, cur: DataFrame, po: DataFrame,
+                aging: DataFrame, cost_master: DataFrame) -> DataFrame:
     """The buildable item master: one row per trimmed product code with its suppliers, stock
     status, channel cutbacks, aging bands, stock and open-purchase values and receipt history.
 
-    ``aging`` is the FIFO layer table of the same run, whose per-product bands
-    are joined here rather than recomputed.
+    ``master`` (the catalogue's one row per code), ``aging`` (FIFO layers) and
+    ``cost_master`` (the product cost master) are tables of the same run,
+    joined here rather than recomputed.
     """
-    master = C.product_master(prod)
     suppliers = P.supplier_ranking(sup)
     stock = stock_by_product(cur).withColumnRenamed("product_id", "master_product_id")
     bands = I.aging_bands(aging, by_warehouse=False)
-    costs = P.product_cost_master(prod, inv, po, ss, p).select(
+    costs = cost_master.select(
         F.col("product_id").alias("master_product_id"), "last_invoice_price", "last_receipt_price")
     rows = (master.withColumnRenamed("product_id", "master_product_id")
             .join(suppliers, "product_code", "left")
