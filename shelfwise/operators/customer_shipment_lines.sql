@@ -3,5 +3,5 @@ SELECT s.id AS shipment_id, s.number, s.state, s.create_date, s.shipped_at, s.de
        s.customer_id, s.customer_name, s.warehouse, m.state AS move_state, m.order_id, m.order_number,
        m.order_line_id, m.product_code, m.quantity, m.unit_price
 FROM shipments s, unnest(s.moves) AS t(m)
-WHERE CAST(s.create_date AS DATE) BETWEEN DATE '$period_start' AND DATE '$as_of'
+WHERE CAST(timezone('UTC', s.create_date) AS DATE) BETWEEN DATE '$period_start' AND DATE '$as_of'
   AND m.move_type = 'outgoing'

@@ -1,7 +1,7 @@
 -- Per non-cancelled period shipment, order and channel: outgoing units and delivery timing.
 WITH s AS (
   SELECT * FROM shipments
-  WHERE state <> 'cancel' AND CAST(create_date AS DATE) BETWEEN DATE '$period_start' AND DATE '$as_of'
+  WHERE state <> 'cancel' AND CAST(timezone('UTC', create_date) AS DATE) BETWEEN DATE '$period_start' AND DATE '$as_of'
 ),
 m AS (
   SELECT s.id, s.number, s.shipped_at, s.delivered_at, s.override_weight_lbs, s.product_weight_lbs, s.box_weight_lbs,
@@ -22,6 +22,6 @@ SELECT id AS shipment_id, number, order_id, channel_name, units,
             WHEN us // 3600000000 <= 12 THEN '0-12 Hours' WHEN us // 3600000000 <= 24 THEN '13-24 Hours'
             WHEN us // 3600000000 <= 36 THEN '25-36 Hours' WHEN us // 3600000000 <= 48 THEN '37-48 Hours'
             WHEN us // 3600000000 <= 60 THEN '49-60 Hours' ELSE 'Above 60 Hours' END AS hour_bin,
-       CAST(DATE '$as_of' - CAST(shipped_at AS DATE) AS INTEGER) AS days_since_shipped,
+       CAST(DATE '$as_of' - CAST(timezone('UTC', shipped_at) AS DATE) AS INTEGER) AS days_since_shipped,
        CAST(coalesce(override_weight_lbs, product_weight_lbs + box_weight_lbs) AS DOUBLE) AS weight
 FROM g

@@ -1,7 +1,7 @@
 -- Period shipments x moves x packages, numbered per shipment by move then package position.
 WITH s AS (
   SELECT * FROM shipments
-  WHERE CAST(create_date AS DATE) BETWEEN DATE '$period_start' AND DATE '$as_of'
+  WHERE CAST(timezone('UTC', create_date) AS DATE) BETWEEN DATE '$period_start' AND DATE '$as_of'
 ),
 m AS (
   SELECT s.*, mv.p AS move_position, mv.x AS mx

@@ -1,7 +1,7 @@
 -- Period inbound shipment moves numbered per shipment; an id of 0 is the missing key.
 WITH s AS (
   SELECT * FROM supplier_shipments
-  WHERE CAST(create_date AS DATE) BETWEEN DATE '$period_start' AND DATE '$as_of'
+  WHERE CAST(timezone('UTC', create_date) AS DATE) BETWEEN DATE '$period_start' AND DATE '$as_of'
 ),
 r AS (
   SELECT s.id AS shipment_id, s.number, s.state, s.carrier, s.carrier_service, s.tracking_number,

@@ -1,8 +1,8 @@
 -- Live period sales of each product in the days after its launch, launch cohorts ranked newest first.
 WITH p AS (
-  SELECT id AS product_id, code AS product_code, CAST(create_date AS DATE) AS launch_date
+  SELECT id AS product_id, code AS product_code, CAST(timezone('UTC', create_date) AS DATE) AS launch_date
   FROM products
-  WHERE CAST(create_date AS DATE) >= DATE '2023-10-03'
+  WHERE CAST(timezone('UTC', create_date) AS DATE) >= DATE '2023-10-03'
     AND NOT contains(lower(code), 'ship') AND NOT contains(lower(code), 'service')
 ),
 o AS (SELECT DISTINCT ON (id) * FROM sales_orders WHERE order_date BETWEEN DATE '$period_start' AND DATE '$as_of'),
