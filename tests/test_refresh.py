@@ -38,3 +38,13 @@ def test_rerun_replaces_the_same_date(spark, sf_dir):
     first = refresh.customer_shipment_refresh(spark, sf_dir, output_dir=out).count()
     second = refresh.customer_shipment_refresh(spark, sf_dir, output_dir=out).count()
     assert first == second == read_report(spark, out, "delivery_performance", Params().as_of).count()
+
+
+@pytest.mark.parametrize("role", ["picker", "packer", "shipper"])
+def test_worker_targets_match_sql(spark, sf_dir, role):
+    from shelfwise.operators.fulfilment import worker_targets
+    from shelfwise.params import Params
+    from shelfwise.sources.tables import ErpTables
+
+    t = ErpTables(spark, sf_dir)
+    assert_same(worker_targets(t.shipments, t.sales_orders, Params(), role), sf_dir, reference_sql(f"{role}_targets"))
