@@ -7,8 +7,6 @@ shipment header are applied before the moves are flattened.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -10,8 +10,6 @@ key on the aggregate side and the product side is never multiplied.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +39,6 @@ def open_purchases(po: DataFrame) -> DataFrame:
         F.sum("amount").cast("decimal(28,4)").alias("open_po_amount"))
 
 
-def _day_of_year_cut(day: dt.date, years: int) -> dt.date:
-    return minus_years(day, years)
-
-
 def sales_to_date(so: DataFrame, p: Params) -> DataFrame:
     """Per product code over the period: processing order units and gross, live sale gross without
     the shipping text, and year-, prior-year-, month- and prior-month-to-date gross over every
@@ -55,7 +49,7 @@ def sales_to_date(so: DataFrame, p: Params) -> DataFrame:
     gross = T.gross(q, lp)
     year_start = p.as_of.replace(month=1, day=1)
     prior_year_start = year_start.replace(year=year_start.year - 1)
-    prior_as_of = _day_of_year_cut(p.as_of, 1)
+    prior_as_of = minus_years(p.as_of, 1)
     prior_month_start = prior_as_of.replace(day=1)
     open_sale = (F.col("state") == "processing") & (F.col("line_type") == "sale")
     sold = (F.col("line_type") == "sale") & T.live(F.col("state")) & T.goods(F.col("product_code"), p)
