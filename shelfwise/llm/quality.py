@@ -131,7 +131,7 @@ def votes(m: dict[str, np.ndarray]) -> np.ndarray:
         [
             vote(symbols < 0.02, symbols > 0.1),
             vote(repeats < 0.05, repeats > 0.2),
-            vote((same_lines == 0) & (m["n_lines"] > 1), same_lines > 0.3),
+            vote((same_lines == 0) & (m["n_lines"] > 1), (same_lines > 0.3) & (m["n_lines"] >= 5)),
             vote(letters > 0.9, letters < 0.6),
             vote(capitals < 0.1, capitals > 0.5),
             vote(function > 0.08, (function < 0.01) & (m["n_words"] >= 100)),
