@@ -6,13 +6,28 @@ Every function takes ``(spark, source_dir)``. Results carry ids, counts and dige
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.materialize import stored
-from shelfwise.llm import chat, quality, secrets, sharding
+from shelfwise.llm import bpe, chat, packing, quality, secrets, sharding, token_store
 
 SHARDS = 40
+SEQUENCE_TOKENS = 2048
+
+
+def vocabulary(file: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
+
+
+def working_folder(spark: SparkSession, name: str) -> str:
+    """A new folder on the storage that the cluster shares."""
+    shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+    return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -72,3 +87,31 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
         *["shard", "slot"],
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_token_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents' token ids as binary shards, then look every document up in them."""
+    docs = table(spark, source_dir, "documents")
+    folder = working_folder(spark, "token-store")
+    token_store.write_store(docs, folder, vocabulary("word_bpe_49k.json"), end_id=2)
+    found = token_store.read_documents(spark, folder, docs.select("doc_id"))
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pack all documents, tokenised, into training sequences of 2048 tokens."""
+    docs = table(spark, source_dir, "documents")
+    cut = stored(packing.cut(docs, vocabulary("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0))
+    return packing.pack(cut, SEQUENCE_TOKENS).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode every document and decode its ids again, as counts and digests."""
+    file = vocabulary("word_bpe_49k.json")
+    decoded = bpe.decode(bpe.encode(table(spark, source_dir, "documents"), file), file)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
