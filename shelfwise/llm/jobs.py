@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.materialize import stored
-from shelfwise.llm import bpe, chat, packing, quality, secrets, sharding, token_store
+from shelfwise.llm import bpe, chat, class_model, near_duplicates, neighbours, packing, quality, secrets, sharding, token_store
 
 SHARDS = 40
 SEQUENCE_TOKENS = 2048
@@ -115,3 +115,21 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group documents whose two-word shingles agree by 80%, and mark the one that stays."""
+    grouped = near_duplicates.group(table(spark, source_dir, "documents"), size=2, percent=80)
+    return grouped.withColumn("kept", near_duplicates.kept())
+
+
+def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest embeddings to every twentieth one."""
+    return neighbours.nearest(table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is under a class-based language model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = class_model.score(table(spark, source_dir, "documents"), learn=~held_out)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

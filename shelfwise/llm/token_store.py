@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.columnar import mix, pieces, texts_of
 from shelfwise.llm.vocabulary import ENCODED_BYTES, encoder
 
-SHARD_BYTES = 4 << 20
+SHARD_DOCUMENTS = 10_000
+REPLY_BYTES = 4 << 20
 
 
 def _salted(keys: np.ndarray, salt: int) -> np.ndarray:
@@ -106,33 +108,58 @@ def write_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int, key:
     since nothing could ask for them. Other columns take no part.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(folder)
-        name, keys, lengths, payload = "", [], [], None
+    wide = 2 if max(end_id, encoder(vocabulary).size - 1) < 2**16 else 4
+    rows = docs.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text")).filter("_key IS NOT NULL")
+    # borders come from the keys alone; a range partitioning would encode all texts to sample them
+    count = rows.count()
+    shares = [(k + 1) * SHARD_DOCUMENTS / count for k in range(-(-count // SHARD_DOCUMENTS) - 1)]
+    borders = rows.agg(F.percentile_approx("_key", shares, 100 * (len(shares) + 1))).first()[0] if shares else []
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "_text", ENCODED_BYTES):
-            if payload is None:
-                name = f"{uuid.uuid4().hex}"
-                files.create_dir(root, recursive=True)
-                payload = files.open_output_stream(f"{root}/{name}.ids")
             ids, bounds = encoder(vocabulary).encode(texts_of(batch.column("_text")))
-            payload.write(np.insert(ids, bounds[1:], end_id).astype("<u2" if wide == 2 else "<u4").tobytes())
-            keys.append(batch.column("_key").to_numpy())
-            lengths.append(np.diff(bounds) + 1)
-        if payload is None:
-            return
-        payload.close()
-        index = ShardIndex.build(np.concatenate(keys), np.concatenate(lengths))
-        held = io.BytesIO()
-        np.savez(held, **index._asdict())
-        with files.open_output_stream(f"{root}/{name}.idx") as out:
-            out.write(held.getbuffer())
-        row = {"shard": name, "first": int(keys[0][0]), "n_ids": int(index.starts[-1]), "id_bytes": wide}
-        yield pa.RecordBatch.from_pylist([row])
+            raw = np.insert(ids, bounds[1:], end_id).astype(f"<u{wide}")
+            ends = pa.array((bounds + np.arange(len(bounds))) * wide, pa.int32())
+            payload = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, ends.buffers()[1], pa.py_buffer(raw)])
+            shard = np.searchsorted(borders, batch.column("_key").to_numpy(), side="left")
+            yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), batch.column("_key"), payload], ["_shard", "_key", "_ids"])
 
-    wide = 2 if max(end_id, encoder(vocabulary).size - 1) < 2**16 else 4
-    rows = docs.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text")).filter("_key IS NOT NULL")
-    ordered = rows.repartitionByRange("_key").sortWithinPartitions("_key")
-    ordered.mapInArrow(run, "shard string, first bigint, n_ids bigint, id_bytes bigint").write.parquet(f"{folder}/manifest")
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(folder)
+        files.create_dir(root, recursive=True)
+        current, name, keys, lengths, payload = None, "", [], [], None
+
+        def finished() -> pa.RecordBatch:
+            payload.close()
+            index = ShardIndex.build(np.concatenate(keys), np.concatenate(lengths) // wide)
+            held = io.BytesIO()
+            np.savez(held, **index._asdict())
+            with files.open_output_stream(f"{root}/{name}.idx") as out:
+                out.write(held.getbuffer())
+            row = {"shard": name, "first": int(keys[0][0]), "n_ids": int(index.starts[-1]), "id_bytes": wide}
+            return pa.RecordBatch.from_pylist([row])
+
+        for batch in batches:
+            shard = batch.column("_shard").to_numpy()
+            for number in np.unique(shard).tolist():
+                if number != current:
+                    if payload is not None:
+                        yield finished()
+                    current, name, keys, lengths = number, uuid.uuid4().hex, [], []
+                    payload = files.open_output_stream(f"{root}/{name}.ids")
+                start, end = np.searchsorted(shard, [number, number + 1]).tolist()
+                own = batch.slice(start, end - start)
+                keys.append(own.column("_key").to_numpy())
+                lengths.append(pc.binary_length(own.column("_ids")).to_numpy())
+                _, offsets, data = own.column("_ids").buffers()
+                first, last = np.frombuffer(offsets, np.int32, end + 1)[[start, end]].tolist()
+                payload.write(data.slice(first, last - first))
+        if payload is not None:
+            yield finished()
+
+    encoded = rows.mapInArrow(encode, "_shard int, _key bigint, _ids binary")
+    ordered = encoded.repartition("_shard").sortWithinPartitions("_shard", "_key")
+    ordered.mapInArrow(write, "shard string, first bigint, n_ids bigint, id_bytes bigint").write.parquet(f"{folder}/manifest")
 
 
 def read_documents(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
@@ -173,7 +200,7 @@ def read_documents(spark: SparkSession, folder: str, keys: DataFrame) -> DataFra
                         raw = payload.read_at((end - begin) * wide, begin * wide)
                         found.append((k, ahead[number] + begin, np.frombuffer(raw, f"<u{wide}").astype("<u4").tobytes()))
                         size += len(found[-1][2])
-                        if size > SHARD_BYTES:
+                        if size > REPLY_BYTES:
                             yield _batch(found, key)
                             found, size = [], 0
                 if found:

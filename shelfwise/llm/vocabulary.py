@@ -18,9 +18,9 @@ from shelfwise.llm.columnar import ragged
 
 #: White space that isn't one space or newline between two words: such texts are encoded whole.
 IRREGULAR = r"^[ \n]|[ \n]$|[ \n][ \n]|[\t\v\f\r\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-KEPT_WORDS = 800_000
+KEPT_WORDS = 1_400_000
 #: Texts encoded at once: the more, the fewer distinct words are looked up again.
-ENCODED_BYTES = 12 << 20
+ENCODED_BYTES = 16 << 20
 
 
 class KnownWords:

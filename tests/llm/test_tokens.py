@@ -65,7 +65,9 @@ def test_perfect_hash_gives_each_key_a_slot():
     assert token_store.PerfectHash.build(np.empty(0, np.int64)).slots(keys).max() == -1
 
 
-def test_store_finds_every_document(spark, folder, tmp_path):
+@pytest.mark.parametrize("shard", [4, 1000])
+def test_store_finds_every_document(spark, folder, tmp_path, monkeypatch, shard):
+    monkeypatch.setattr(token_store, "SHARD_DOCUMENTS", shard)
     file = os.path.join(folder, "word_bpe_49k.json")
     docs = odd_documents(spark).unionByName(spark.createDataFrame([(None, "no key", None, 1, None)], odd_documents(spark).schema))
     token_store.write_store(docs.repartition(3), str(tmp_path / "store"), file, end_id=2)
