@@ -7,8 +7,8 @@ and a group is whatever links connect. Finding the links takes four steps:
 * One hash function deals a document's shingles to bins and keeps the least of each bin. Empty
   bins borrow from bins picked at random, the same way for every document. Bins in runs of
   ``ROWS`` name buckets in which similar documents meet almost surely.
-* A document is compared with the first member of its buckets only, a star and not all pairs,
-  on full sets. Linked documents become one group.
+* A document is compared with one member of its buckets only, a star and not all pairs, on full
+  sets. The hub is the member that shares the most buckets, as an original does with its copies.
 * Buckets that still hold several groups get more members compared with all others, until each
   pair of different groups that shares a bucket was compared or joined.
 """
@@ -30,7 +30,7 @@ from shelfwise.llm.columnar import mix, pieces, sums, texts_of, word_keys, words
 BANDS = 36
 ROWS = 6
 BINS = BANDS * ROWS
-FIRST_HUBS = 16
+FIRST_HUBS = 2
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,11 +148,16 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id"
     same_set = rows.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("key").alias("node"))
     placed = stored(rows.join(same_set, ["set_a", "set_b", "n_shingles"], "left").select("key", "n_shingles", "node", "buckets"))
     entries = placed.filter("key = node").select("node", F.explode("buckets").alias("bucket"))
-    hubs = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").drop("last")
-    entries = stored(entries.join(hubs, "bucket"))
-    sets = stored(full_sets(docs, entries.select("node").distinct(), size, key, text))
-
-    tested = stored(entries.groupBy("node").agg(F.min("hub").alias("a")).filter("a < node").select("a", F.col("node").alias("b")))
+    shared = entries.groupBy("bucket").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count(F.lit(1)).alias("n")).filter("x < y")
+    entries = stored(entries.join(shared.select("bucket", "n"), "bucket"))
+    # the text that others were copied from shares the most buckets with the most documents
+    order = entries.groupBy("node").agg((-F.sum("n")).alias("after")).select("node", F.struct("after", "node").alias("order"))
+    entries = stored(entries.join(order, "node").select("bucket", "node", "order"))
+    sets = stored(full_sets(docs, order.select("node"), size, key, text))
+
+    hubs = entries.groupBy("bucket").agg(F.min("order").alias("hub"))
+    star = entries.join(hubs, "bucket").groupBy("node").agg(F.min("hub").alias("hub"))
+    tested = stored(star.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).filter("a != b"))
     links = stored(confirmed(tested, sets, percent))
     labels = components(links)
     hubs_per_bucket = FIRST_HUBS
@@ -161,10 +166,10 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id"
         largest = mixed.groupBy("bucket").count().agg(F.max("count")).first()[0]
         if largest is None:
             break
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("order"))
         chosen = mixed.withColumn("rank", rank).filter(F.col("rank") <= hubs_per_bucket)
-        chosen = chosen.select("bucket", F.col("node").alias("a"), F.col("component").alias("component_a"))
-        pairs = chosen.join(mixed, "bucket").filter("a < node AND component_a != component").select("a", F.col("node").alias("b")).distinct()
+        chosen = chosen.select("bucket", F.col("node").alias("a"), F.col("order").alias("first"), F.col("component").alias("own"))
+        pairs = chosen.join(mixed, "bucket").filter("first < order AND own != component").select("a", F.col("node").alias("b")).distinct()
         pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"))
         found = stored(confirmed(pairs, sets, percent))
         if not found.isEmpty():
@@ -181,7 +186,7 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id"
 
 def _mixed(entries: DataFrame, labels: DataFrame) -> DataFrame:
     """Members, with their group, of the buckets that hold more than one group."""
-    labelled = entries.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    labelled = entries.join(labels, "node", "left").select("bucket", "node", "order", F.coalesce("component", "node").alias("component"))
     several = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
     return stored(labelled.join(several.select("bucket"), "bucket", "left_semi").distinct())
 
