@@ -159,7 +159,8 @@ def exchange(bigrams: np.ndarray, fixed: int, classes: int = CLASSES, turns: int
             gain = (h(grams + right) - h(grams)).sum(axis=1) + (h(grams.T + left) - h(grams.T)).sum(axis=1)
             inner = np.diag(grams)
             gain += h(inner + right + left + twice) - h(inner + right) - h(inner + left) + h(inner)
-            for side, more in ((grams.sum(axis=1), right.sum()), (grams.sum(axis=0), left.sum())):
+            # the word's neighbours count in their own classes' totals wherever it goes
+            for side, more in ((grams.sum(axis=1) + left, right.sum()), (grams.sum(axis=0) + right, left.sum())):
                 gain -= h(side + more + twice) - h(side)
             best = fixed + int(gain[fixed:].argmax())
             of_word[w] = best
