@@ -10,7 +10,7 @@ catalogue does not land in one task.
 Per-product arithmetic over the price and listing arrays runs row by row with
 higher-order functions, so it costs no shuffle. Only the pivots collect
 anything to the driver: their column names, which come from the attribute
-vocabulary and are checked against ``max_columns`` first.
+vocabulary, which a pivot has to know beforehand.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ BLANK = "(Blank)"  # shown for an attribute whose value (or name) is missing
 DESCRIPTIVE = ["id", "code", "variant_name", "template_name", "template_code", "category_name",
                "category_root_name", "brand_name", "product_type", "active", "sellable", "purchasable"]
 
-MAX_PIVOT_COLUMNS = 10_000  # the largest pivot built; the long form carries any number of names
-
 
 def _merch_only(prod: DataFrame, p: Params, merch_only: bool) -> DataFrame:
     return prod.where(T.merch(F.col("category_root_name"), p)) if merch_only else prod
@@ -217,57 +215,47 @@ def _by_name() -> WindowSpec:
     return Window.orderBy("attribute_name")
 
 
-def _checked_names(df: DataFrame, name: str, order: Column, max_columns: int) -> list[str]:
-    """The distinct values of ``name`` in ``order``, refused when there are more than ``max_columns``."""
-    names = df.select(name, order.alias("__o")).distinct().orderBy("__o", name).limit(max_columns + 1).collect()
-    if len(names) > max_columns:
-        raise ValueError(f"more than {max_columns} distinct {name} values; use the long form instead")
-    return [row[0] for row in names]
+def _names(df: DataFrame, name: str, order: Column) -> list[str]:
+    """The distinct values of ``name`` in ``order``; a pivot has to know its columns beforehand."""
+    return [row[0] for row in df.select(name, order.alias("__o")).distinct().orderBy("__o", name).collect()]
 
 
-def attribute_slot_pivot(prod: DataFrame, p: Params, merch_only: bool = False,
-                         max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
+def attribute_slot_pivot(prod: DataFrame, p: Params, merch_only: bool = False) -> DataFrame:
     """Code-deduplicated products with one column per attribute slot (by rank). A NULL value is
     shown as '(Blank)'; an attribute the product lacks stays NULL. A repeated attribute keeps
     its largest value."""
     slots = attribute_slots(_merch_only(prod, p, merch_only))
-    columns = _checked_names(slots, "slot", F.col("rank"), max_columns)
+    columns = _names(slots, "slot", F.col("rank"))
     value = F.coalesce(F.col("value"), F.lit(BLANK))
     return slots.groupBy("id", "product_code").pivot("slot", columns).agg(F.max(value))
 
 
-def attribute_name_pivot(prod: DataFrame, p: Params, dedup: bool = False, merch_only: bool = False,
-                         max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
+def attribute_name_pivot(prod: DataFrame, p: Params, dedup: bool = False, merch_only: bool = False) -> DataFrame:
     """Products with one column per cleaned attribute name (a NULL name is '(Blank)'), holding the
     largest value of that name; optionally code-deduplicated and merchandise only."""
     rows = attributes_long(_merch_only(prod, p, merch_only), dedup=dedup)
     rows = rows.withColumn("clean_name", F.coalesce(F.col("clean_name"), F.lit(BLANK)))
-    columns = _checked_names(rows, "clean_name", F.col("clean_name"), max_columns)
+    columns = _names(rows, "clean_name", F.col("clean_name"))
     return rows.groupBy("id", "code").pivot("clean_name", columns).agg(F.max("value"))
 
 
-def attributes_dense(prod: DataFrame, max_names: int = MAX_PIVOT_COLUMNS) -> DataFrame:
+def attributes_dense(prod: DataFrame) -> DataFrame:
     """Every product with every cleaned attribute name, in long form, gaps filled with '(Blank)'.
 
-    The names (the attribute vocabulary, checked against ``max_names``) are
-    fetched once; each product row then looks up its own attributes for every
-    name with higher-order functions. Product ids are unique, so this needs
-    no join and no shuffle: the output is written straight from the scan.
+    The names (the attribute vocabulary) are gathered into one row and set beside each product,
+    which then looks up its own attributes for every name with higher-order functions. Product
+    ids are unique, so no product row is shuffled.
     """
     cleaned = F.transform("attributes", lambda a: F.struct(
         F.coalesce(clean_attribute_name(a["attribute_name"]), F.lit(BLANK)).alias("n"), a["value"].alias("v")))
-    names_df = unnest(prod, "attributes", ["attribute_name"], outer=False).select(
+    names = unnest(prod, "attributes", ["attribute_name"], outer=False).select(
         F.coalesce(clean_attribute_name(F.col("attribute_name")), F.lit(BLANK)).alias("name"))
-    names = _checked_names(names_df, "name", F.col("name"), max_names)
-    if not names:
-        return prod.select("id", "code", F.lit(None).cast("string").alias("attribute_name"),
-                           F.lit(None).cast("string").alias("value")).limit(0)
-    staged = prod.select("id", "code", cleaned.alias("attrs"))
-    per_name = F.transform(F.array(*[F.lit(n) for n in names]), lambda n: F.struct(
+    names = names.distinct().agg(F.sort_array(F.collect_list("name")).alias("names"))
+    per_name = F.transform("names", lambda n: F.struct(
         n.alias("attribute_name"),
         F.coalesce(F.array_max(F.transform(F.filter("attrs", lambda a: (a["n"] == n) & a["v"].isNotNull()),
                                            lambda a: a["v"])), F.lit(BLANK)).alias("value")))
-    return staged.select("id", "code", F.explode(per_name).alias("e")).select(
+    return prod.select("id", "code", cleaned.alias("attrs")).join(names).select("id", "code", F.explode(per_name).alias("e")).select(
         "id", "code", F.col("e.attribute_name").alias("attribute_name"), F.col("e.value").alias("value"))
 
 
@@ -277,18 +265,17 @@ def new_products(prod: DataFrame, p: Params) -> DataFrame:
     return product_dim_dedup(prod, p, rule="rows", new_only=True)
 
 
-ATTRIBUTE_SLOTS = 21  # per-product attribute columns of the key-results table (attribute_0 .. attribute_20)
-
-
-def product_attribute_slots(prod: DataFrame, slots: int = ATTRIBUTE_SLOTS) -> DataFrame:
-    """Per product id: its attributes as 'name: value' in ``slots`` columns, ranked by name within
-    the product from 0, plus the full sorted list so no attribute is lost past the last slot."""
-    pairs = F.array_sort(F.filter(F.transform("attributes", lambda a: F.struct(
-        a["attribute_name"].alias("n"), a["value"].alias("v"))), lambda a: a["n"].isNotNull()))
-    text = F.transform(pairs, lambda a: F.concat_ws(": ", a["n"], F.coalesce(a["v"], F.lit(BLANK))))
-    staged = prod.select("id", text.alias("attrs"))
-    return staged.select("id", *[F.get(F.col("attrs"), i).alias(f"attribute_{i}") for i in range(slots)],
-                         F.array_join("attrs", "; ").alias("all_attributes"))
+def product_attribute_slots(prod: DataFrame) -> DataFrame:
+    """Per product id: its attributes as 'name: value', one column per distinct name, ranked by name
+    within the product from 0, and the whole list as text. A repeated name shows its largest
+    value, a NULL name is '(Blank)', and there are as many columns as any product needs."""
+    name = F.transform("attributes", lambda a: F.coalesce(a["attribute_name"], F.lit(BLANK)))
+    named = prod.select("id", "attributes", F.array_sort(F.array_distinct(name)).alias("names"))
+    text = F.transform("names", lambda n: F.concat_ws(": ", n, F.coalesce(F.array_max(F.transform(
+        F.filter("attributes", lambda a: F.coalesce(a["attribute_name"], F.lit(BLANK)) == n), lambda a: a["value"])), F.lit(BLANK))))
+    slots = named.agg(F.max(F.size("names"))).first()[0] or 0
+    return named.select("id", text.alias("attrs")).select(
+        "id", *[F.get(F.col("attrs"), i).alias(f"attribute_{i}") for i in range(slots)], F.array_join("attrs", "; ").alias("all_attributes"))
 
 
 def product_dim_dedup(prod: DataFrame, p: Params, rule: str = "rows", new_only: bool = False) -> DataFrame:

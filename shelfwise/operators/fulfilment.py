@@ -251,15 +251,17 @@ def product_sales_summary(so: DataFrame) -> DataFrame:
         F.sum("quantity").cast("decimal(28,4)").alias("units_ordered"))
 
 
-def available_by_product(cur: DataFrame) -> DataFrame:
-    """Available units per product id, summed over warehouses."""
-    return cur.groupBy("product_id").agg(F.sum("quantity_available").cast("decimal(28,4)").alias("quantity_available"))
+def available_by_code(prod: DataFrame, cur: DataFrame) -> DataFrame:
+    """Available units per product code, summed over warehouses and over all products that share it."""
+    by_id = cur.groupBy(F.col("product_id").alias("id")).agg(F.sum("quantity_available").alias("units"))
+    return prod.where(F.col("code").isNotNull()).join(by_id, "id").groupBy(F.col("code").alias("product_code")).agg(
+        F.sum("units").cast("decimal(28,4)").alias("quantity_available"))
 
 
 def items_waiting(shp: DataFrame, so: DataFrame, prod: DataFrame, cur: DataFrame, p: Params,
                   forecast: DataFrame | None = None) -> DataFrame:
     """Units on draft picking moves of waiting shipments planned in the period, per shipment and
-    product code, with the product's available stock, forecast units, latest sale date, the
+    product code, with the available stock of all its products, forecast units, latest sale date, the
     delivery address and the priority label.
 
     ``forecast`` holds ``product_code, forecast_quantity`` when a demand forecast exists; without
@@ -269,7 +271,7 @@ def items_waiting(shp: DataFrame, so: DataFrame, prod: DataFrame, cur: DataFrame
     products = one_product_per_code(prod)
     rows = (units.join(products, "product_code", "left")
             .join(product_sales_summary(so), "product_code", "left")
-            .join(available_by_product(cur), "product_id", "left"))
+            .join(available_by_code(prod, cur), "product_code", "left"))
     if forecast is not None:
         rows = rows.join(forecast.groupBy("product_code").agg(
             F.sum("forecast_quantity").alias("forecast_quantity")), "product_code", "left")

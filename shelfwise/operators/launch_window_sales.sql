@@ -2,8 +2,7 @@
 WITH p AS (
   SELECT id AS product_id, code AS product_code, CAST(timezone('UTC', create_date) AS DATE) AS launch_date
   FROM products
-  WHERE CAST(timezone('UTC', create_date) AS DATE) >= DATE '2023-10-03'
-    AND NOT contains(lower(code), 'ship') AND NOT contains(lower(code), 'service')
+  WHERE NOT contains(lower(code), 'ship') AND NOT contains(lower(code), 'service')
 ),
 o AS (SELECT DISTINCT ON (id) * FROM sales_orders WHERE order_date BETWEEN DATE '$period_start' AND DATE '$as_of'),
 l AS (
@@ -16,9 +15,9 @@ g AS (
     coalesce(sum(CASE WHEN l.line_type = 'sale' AND l.q >= 0 THEN l.q END), 0) AS gross_units,
     coalesce(sum(CASE WHEN l.line_type = 'sale' AND l.q >= 0 AND l.lp <> 0 THEN l.q * l.lp END), 0) AS gross_sales,
     coalesce(sum(CASE WHEN l.line_type = 'sale' AND l.q >= 0 THEN l.cost END), 0) AS cost,
-    coalesce(sum(CASE WHEN l.q < 0 THEN abs(l.q) END), 0) AS returned_units,
-    abs(coalesce(sum(CASE WHEN l.q < 0 THEN l.untaxed END), 0)) AS returns,
-    coalesce(sum(CASE WHEN l.lp <> 0 AND l.lp > l.up THEN (l.lp - l.up) * l.q END), 0) AS discount
+    coalesce(sum(CASE WHEN l.line_type = 'return' AND l.q < 0 THEN abs(l.q) END), 0) AS returned_units,
+    abs(coalesce(sum(CASE WHEN l.line_type = 'return' AND l.q < 0 THEN l.untaxed END), 0)) AS returns,
+    coalesce(sum(CASE WHEN l.line_type = 'sale' AND l.q >= 0 AND l.lp <> 0 AND l.lp > l.up THEN (l.lp - l.up) * l.q END), 0) AS discount
   FROM p JOIN l ON l.product_code = p.product_code
    AND l.order_date BETWEEN p.launch_date AND p.launch_date + INTERVAL 90 DAY
   GROUP BY p.product_id

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import terms as T
 from shelfwise.functions.nested import unnest
+from shelfwise.functions.text import trim_ws
 from shelfwise.operators import catalog as C
 from shelfwise.operators import inventory as I
 from shelfwise.operators import purchasing as P
@@ -31,16 +32,17 @@ def stock_by_product(cur: DataFrame) -> DataFrame:
 
 
 def open_purchases(po: DataFrame) -> DataFrame:
-    """Units and amount on lines of confirmed or processing purchase orders, per product code."""
-    lines = unnest(po.where(F.col("state").isin(*OPEN_PO_STATES)), "lines", ["product_code", "quantity", "amount"],
-                   outer=False)
-    return lines.where(F.col("product_code").isNotNull()).groupBy("product_code").agg(
+    """Units and amount on purchase lines of confirmed or processing purchase orders, per trimmed code."""
+    lines = unnest(po.where(F.col("state").isin(*OPEN_PO_STATES)), "lines",
+                   ["line_type", "product_code", "quantity", "amount"], outer=False)
+    lines = lines.where((F.col("line_type") == "purchase") & F.col("product_code").isNotNull())
+    return lines.groupBy(trim_ws(F.col("product_code")).alias("product_code")).agg(
         F.sum("quantity").cast("decimal(28,4)").alias("open_po_units"),
         F.sum("amount").cast("decimal(28,4)").alias("open_po_amount"))
 
 
 def sales_to_date(so: DataFrame, p: Params) -> DataFrame:
-    """Per product code over the period: processing order units and gross, live sale gross without
+    """Per trimmed product code over the period: processing order units and gross, live sale gross without
     the shipping text, and year-, prior-year-, month- and prior-month-to-date gross over every
     state and line type."""
     lines = order_lines(so, p, ["order_date", "state"], ["line_type", "product_code", "quantity", "list_price"],
@@ -53,7 +55,7 @@ def sales_to_date(so: DataFrame, p: Params) -> DataFrame:
     prior_month_start = prior_as_of.replace(day=1)
     open_sale = (F.col("state") == "processing") & (F.col("line_type") == "sale")
     sold = (F.col("line_type") == "sale") & T.live(F.col("state")) & T.goods(F.col("product_code"), p)
-    return lines.where(F.col("product_code").isNotNull()).groupBy("product_code").agg(
+    return lines.where(F.col("product_code").isNotNull()).groupBy(trim_ws(F.col("product_code")).alias("product_code")).agg(
         T.sum_if(open_sale, q).alias("open_order_units"),
         T.sum_if(open_sale, gross).alias("open_order_gross"),
         T.sum_if(sold, gross).alias("total_sales"),
@@ -86,7 +88,7 @@ def product_key_results(prod: DataFrame, so: DataFrame, cur: DataFrame, po: Data
 
 
 def receipt_history(ss: DataFrame) -> DataFrame:
-    """Per product code: first and last done receipt dates and units received."""
+    """Per trimmed product code: first and last done receipt dates and units received."""
     moves = unnest(ss.where(F.col("state") == "done"), "moves",
                    {"state": "move_state", "product_code": "product_code", "quantity": "quantity",
                     "effective_date": "move_date", "from_location_type": "from_type"},
@@ -94,7 +96,7 @@ def receipt_history(ss: DataFrame) -> DataFrame:
     done = moves.where((F.col("move_state") == "done") & (F.col("from_type") == "supplier")
                        & F.col("product_code").isNotNull())
     date = F.coalesce("move_date", "effective_date")
-    return done.groupBy("product_code").agg(F.min(date).alias("first_receipt_date"),
+    return done.groupBy(trim_ws(F.col("product_code")).alias("product_code")).agg(F.min(date).alias("first_receipt_date"),
                                             F.max(date).alias("last_receipt_date"),
                                             F.sum("quantity").cast("decimal(28,4)").alias("units_received"))
 
@@ -122,7 +124,7 @@ def item_master(master: DataFrame, sup: DataFrame, ss: DataFrame, cur: DataFrame
             .join(costs, "master_product_id", "left"))
     zero = F.lit(0).cast("decimal(28,4)")
     on_hand = F.coalesce("on_hand", zero)
-    status = F.when(on_hand > 0, F.lit("In Stock")).otherwise(F.lit("Out of Stock"))
+    status = F.when(F.col("available") <= 0, F.lit("Out of Stock")).otherwise(F.lit("In Stock"))
     return rows.select(
         "*", status.alias("stock_status"),
         (on_hand * F.col("cost")).cast("decimal(38,8)").alias("stock_value"),

@@ -5,7 +5,7 @@ WITH orders AS (
   QUALIFY row_number() OVER (PARTITION BY id) = 1
 ),
 pairs AS (
-  SELECT DISTINCT o.order_id AS sales_order_id, o.order_number, o.state AS sales_state,
+  SELECT DISTINCT o.id AS sales_order_id, o.order_number, o.state AS sales_state,
          o.order_date AS sales_order_date, l.product_id, l.quantity
   FROM orders o LEFT JOIN LATERAL (SELECT unnest(o.lines) AS l) t ON TRUE
 )

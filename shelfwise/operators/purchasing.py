@@ -9,7 +9,7 @@ from shelfwise.functions import terms as T
 from shelfwise.functions.nested import array_mean, unnest
 from shelfwise.params import Params
 
-PO_LIVE_STATES = ("confirmed", "processing", "done")
+PO_LIVE_STATES = ("processing", "done")
 
 
 def purchase_order_lines(po: DataFrame, p: Params, purchase_only: bool = True) -> DataFrame:
@@ -53,7 +53,7 @@ def po_line_index(po: DataFrame, live_only: bool = True) -> DataFrame:
     """Purchase line id with its order id, number, supplier, date and product code; by
     default only orders with a known state other than 'cancel'."""
     heads = po.where(F.col("state") != "cancel") if live_only else po
-    return unnest(heads, "lines", {"id": "po_line_id", "product_code": "po_product_code",
+    return unnest(heads, "lines", {"id": "po_line_id", "line_type": "po_line_type", "product_code": "po_product_code",
                                    "quantity": "po_quantity", "unit_price": "po_unit_price"},
                   keep=[F.col("id").alias("po_id"), F.col("number").alias("po_number"),
                         F.col("supplier_name").alias("po_supplier_name"), "purchase_date",
@@ -197,13 +197,15 @@ def last_vendor_invoice_price(inv: DataFrame) -> DataFrame:
 
 
 def last_receipt_price(po: DataFrame, ss: DataFrame) -> DataFrame:
-    """Per product code: the price of done receipts on its latest live purchase order (latest
+    """Per product code: the price of done receipts, from supplier to storage, on its latest live purchase order (latest
     purchase date, then order id) and the date of its latest done receipt."""
     moves = unnest(ss.where(F.col("state") == "done"), "moves",
                    {"state": "move_state", "order_line_id": "order_line_id", "product_code": "product_code",
-                    "unit_price": "unit_price", "effective_date": "move_effective_date"},
+                    "unit_price": "unit_price", "effective_date": "move_effective_date",
+                    "from_location_type": "from_type", "to_location_type": "to_type"},
                    keep=["effective_date"], outer=False)
-    done = moves.where((F.col("move_state") == "done") & F.col("order_line_id").isNotNull())
+    received = (F.col("from_type") == "supplier") & (F.col("to_type") == "storage")
+    done = moves.where((F.col("move_state") == "done") & received & F.col("order_line_id").isNotNull())
     lines = po_line_index(po).where(F.col("po_state").isin(*PO_LIVE_STATES)).select(
         F.col("po_line_id").alias("order_line_id"), "po_id", "purchase_date")
     linked = done.join(lines, "order_line_id", "inner")
@@ -228,7 +230,8 @@ def initial_markup(prod: DataFrame, po: DataFrame, inv: DataFrame, p: Params) ->
     """Initial markup per product code: (list - cost) / list x 100 truncated to 2 places, with
     the latest purchase-order price and the latest customer-invoice price."""
     base = mean_prices(prod).groupBy("code").agg(F.avg("list_price").alias("list_price"), F.avg("cost").alias("cost"))
-    po_lines = po_line_index(po, live_only=True).where(F.col("po_unit_price").isNotNull()).groupBy(
+    po_lines = po_line_index(po, live_only=True).where(
+        (F.col("po_line_type") == "purchase") & F.col("po_unit_price").isNotNull()).groupBy(
         F.col("po_product_code").alias("code")).agg(
         F.max_by("po_unit_price", F.struct("purchase_date", "po_id", "po_line_id")).alias("last_po_price"))
     sold = unnest(inv.where(F.col("invoice_type") == "out"), "lines",

@@ -81,12 +81,13 @@ def reorder_demand(so: DataFrame, p: Params) -> DataFrame:
 
 
 def order_product_index(so: DataFrame, p: Params) -> DataFrame:
-    """Non-draft period orders with their products, once per distinct line quantity."""
+    """Non-draft period orders with their products, once per distinct line quantity. The order's own
+    ``id`` names it: shipments refer to it, and it is never NULL."""
     live = so.where(F.col("state") != "draft")
-    df = order_lines(live, p, ["order_id", "order_number", "state", "order_date"],
+    df = order_lines(live, p, ["id", "order_number", "state", "order_date"],
                      ["product_id", "quantity"])
     return (
-        df.select(F.col("order_id").alias("sales_order_id"), "order_number",
+        df.select(F.col("id").alias("sales_order_id"), "order_number",
                   F.col("state").alias("sales_state"), F.col("order_date").alias("sales_order_date"),
                   "product_id", "quantity")
         .distinct()
@@ -344,11 +345,11 @@ def product_order_sales(prod: DataFrame, so: DataFrame, p: Params) -> DataFrame:
 
 def launch_window_sales(prod: DataFrame, so: DataFrame, p: Params) -> DataFrame:
     """Live sales of each product from its launch (create date) to launch + window days,
-    without shipping or service codes. Sales need quantity >= 0, gross and discount need a
-    non-zero list price, and returns are the absolute summed untaxed amount of negative
-    quantities. Launch dates are dense-ranked newest first."""
+    without shipping or service codes. Sales and discount come from sale lines with quantity >= 0
+    (gross and discount need a non-zero list price); returns are the absolute summed untaxed
+    amount of return lines with negative quantities. ``min_launch`` leaves out earlier launches. Launch dates are dense-ranked newest first."""
     products = (
-        prod.where(T.utc_date(F.col("create_date")) >= F.lit(p.min_launch))
+        prod.where(T.utc_date(F.col("create_date")) >= F.lit(p.min_launch) if p.min_launch else F.lit(True))
         .where(~F.lower(F.col("code")).contains(p.ship_pattern) & ~F.lower(F.col("code")).contains("service"))
         .select(F.col("id").alias("product_id"), F.col("code").alias("product_code"),
                 T.utc_date(F.col("create_date")).alias("launch_date"))
@@ -356,15 +357,16 @@ def launch_window_sales(prod: DataFrame, so: DataFrame, p: Params) -> DataFrame:
     lines = _measure_lines(so, p, []).where(T.live(F.col("state")))
     q, lp, up = F.col("quantity"), F.col("list_price"), F.col("unit_price")
     sale = F.col("line_type") == "sale"
+    returned = (F.col("line_type") == "return") & (q < 0)
     joined = products.join(lines, "product_code", "inner").where(
         F.col("order_date").between(F.col("launch_date"), F.date_add(F.col("launch_date"), p.launch_window_days)))
     g = joined.groupBy("product_id", "product_code", "launch_date").agg(
         T.sum_if(sale & (q >= 0), q).alias("gross_units"),
         T.sum_if(sale & (q >= 0) & (lp != 0), T.gross(q, lp)).alias("gross_sales"),
         T.sum_if(sale & (q >= 0), F.col("cost_price_cpny_ccy_cache")).alias("cost"),
-        T.sum_if(q < 0, F.abs(q)).alias("returned_units"),
-        F.abs(T.sum_if(q < 0, F.col("untaxed_amount_cpny_ccy_cache"))).cast("decimal(28,4)").alias("returns"),
-        T.sum_if((lp != 0) & (lp > up), T.markdown(q, lp, up)).alias("discount"),
+        T.sum_if(returned, F.abs(q)).alias("returned_units"),
+        F.abs(T.sum_if(returned, F.col("untaxed_amount_cpny_ccy_cache"))).cast("decimal(28,4)").alias("returns"),
+        T.sum_if(sale & (q >= 0) & (lp != 0) & (lp > up), T.markdown(q, lp, up)).alias("discount"),
     )
     sold_products = g.drop("product_code", "launch_date")
     # One aggregate row per product at most, so a plain left join cannot meet a hot key.

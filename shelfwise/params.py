@@ -60,7 +60,7 @@ class Params:
     picker_zone: str = "America/Denver"
     worker_zone: str = "America/Chicago"
     launch_window_days: int = 90
-    min_launch: dt.date = dt.date(2023, 10, 3)
+    min_launch: dt.date | None = None
     extra: dict = field(default_factory=dict, compare=False)
 
     @property
