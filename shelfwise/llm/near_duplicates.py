@@ -1,7 +1,7 @@
 """Groups of documents that are copies of each other, or nearly.
 
 Two documents are linked if their sets of word shingles overlap by 80% or more of their union,
-and a group is whatever links connect. Finding the links takes four steps:
+and a group is whatever links connect. Finding the links takes five steps:
 
 * Documents with equal sets are one from here on.
 * One hash function deals a document's shingles to bins and keeps the least of each bin. Empty
@@ -9,8 +9,10 @@ and a group is whatever links connect. Finding the links takes four steps:
   ``ROWS`` name buckets in which similar documents meet almost surely.
 * A document is compared with one member of its buckets only, a star and not all pairs, on full
   sets. The hub is the member that shares the most buckets, as an original does with its copies.
-* Buckets that still hold several groups get more members compared with all others, until each
-  pair of different groups that shares a bucket was compared or joined.
+* Members of one hub that are still in different groups are compared if they differ from the hub
+  in the same way; see :func:`_alike_around_hubs`.
+* Buckets that hold several groups of different hubs get more members compared with all others,
+  until each such pair that shares a bucket was compared or joined.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ BANDS = 36
 ROWS = 6
 BINS = BANDS * ROWS
 FIRST_HUBS = 2
+MORE_HUBS = 64
+ROWS_PER_TASK = 20_000
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,6 +109,13 @@ def full_sets(docs: DataFrame, nodes: DataFrame, size: int, key: str, text: str)
     return rows.mapInArrow(run, f"node {kind}, shingles array<bigint>")
 
 
+def narrow(df: DataFrame) -> DataFrame:
+    """``df``, a table of ids, stored and read by as many tasks as its rows are worth: what the later
+    steps pass on is small, and each task leaves files for every shuffle that it feeds."""
+    rows = stored(df)
+    return rows.coalesce(1 + rows.count() // ROWS_PER_TASK)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets overlap by ``percent`` of their union."""
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
@@ -125,15 +136,15 @@ def components(links: DataFrame) -> DataFrame:
         ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         up = ways.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("up"))
         further = up.select(F.col("node").alias("up"), F.col("up").alias("top"))
-        up = stored(up.join(further, "up").select("node", "top"))
+        up = narrow(up.join(further, "up").select("node", "top"))
         if labels is None:
             labels = up.withColumnRenamed("top", "component")
         else:
             step = up.select(F.col("node").alias("component"), "top")
-            labels = stored(labels.join(step, "component", "left").select("node", F.coalesce("top", "component").alias("component")))
+            labels = narrow(labels.join(step, "component", "left").select("node", F.coalesce("top", "component").alias("component")))
         ends = [up.select(F.col("node").alias(end), F.col("top").alias(f"top_{end}")) for end in ("a", "b")]
         moved = links.join(ends[0], "a").join(ends[1], "b").select(F.col("top_a").alias("a"), F.col("top_b").alias("b"))
-        links = stored(moved.filter("a != b").distinct())
+        links = narrow(moved.filter("a != b").distinct())
     return labels
 
 
@@ -157,38 +168,79 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id"
 
     hubs = entries.groupBy("bucket").agg(F.min("order").alias("hub"))
     star = entries.join(hubs, "bucket").groupBy("node").agg(F.min("hub").alias("hub"))
-    tested = stored(star.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).filter("a != b"))
-    links = stored(confirmed(tested, sets, percent))
+    star = narrow(star.select("node", F.col("hub.node").alias("hub")))
+    entries = stored(entries.join(star, "node"))
+    tested = star.filter("hub != node").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    links = narrow(confirmed(tested, sets, percent))
     labels = components(links)
+    around = _mixed(entries, labels, "component").select("node", "hub", "component").distinct()
+    found = narrow(confirmed(_alike_around_hubs(around, links, sets, percent), sets, percent))
+    if not found.isEmpty():
+        links = links.unionByName(found)
+        labels = components(links)
     hubs_per_bucket = FIRST_HUBS
     while True:
-        mixed = _mixed(entries, labels)
+        mixed = _mixed(entries, labels, "component", "hub")
         largest = mixed.groupBy("bucket").count().agg(F.max("count")).first()[0]
         if largest is None:
             break
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("order"))
         chosen = mixed.withColumn("rank", rank).filter(F.col("rank") <= hubs_per_bucket)
-        chosen = chosen.select("bucket", F.col("node").alias("a"), F.col("order").alias("first"), F.col("component").alias("own"))
-        pairs = chosen.join(mixed, "bucket").filter("first < order AND own != component").select("a", F.col("node").alias("b")).distinct()
-        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"))
-        found = stored(confirmed(pairs, sets, percent))
+        chosen = chosen.select("bucket", F.col("node").alias("a"), F.col("order").alias("first"), F.col("component").alias("own"), F.col("hub").alias("own_hub"))
+        different = "first < order AND own != component AND own_hub != hub"
+        pairs = chosen.join(mixed, "bucket").filter(different).select("a", F.col("node").alias("b")).distinct()
+        pairs = narrow(pairs.join(tested, ["a", "b"], "left_anti"))
+        found = narrow(confirmed(pairs, sets, percent))
         if not found.isEmpty():
             links = links.unionByName(found)
             labels = components(links)
         if largest <= hubs_per_bucket:
             break
-        tested, hubs_per_bucket = tested.unionByName(pairs), 8 * hubs_per_bucket
+        tested, hubs_per_bucket = tested.unionByName(pairs), MORE_HUBS * hubs_per_bucket
     return (
         placed.join(labels, "node", "left")
         .select(F.col("key").alias(key), "n_shingles", F.coalesce("component", "node", "key").alias("component_id"))
     )
 
 
-def _mixed(entries: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members, with their group, of the buckets that hold more than one group."""
-    labelled = entries.join(labels, "node", "left").select("bucket", "node", "order", F.coalesce("component", "node").alias("component"))
-    several = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    return stored(labelled.join(several.select("bucket"), "bucket", "left_semi").distinct())
+def _mixed(entries: DataFrame, labels: DataFrame, *differ: str) -> DataFrame:
+    """Members, with their group, of the buckets whose members differ in each column of ``differ``."""
+    component = F.coalesce("component", "node").alias("component")
+    labelled = entries.join(labels, "node", "left").select("bucket", "node", "order", "hub", component)
+    ends = [end(name).alias(f"{side}_{name}") for name in differ for side, end in (("least", F.min), ("most", F.max))]
+    several = labelled.groupBy("bucket").agg(*ends).filter(" AND ".join(f"least_{name} < most_{name}" for name in differ))
+    return narrow(labelled.join(several.select("bucket"), "bucket", "left_semi").distinct())
+
+
+def _alike_around_hubs(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of members of one hub but different groups that may be linked; no link is missed.
+
+    A member is described by its difference from the hub: shingles that only one of the two has.
+    Let two members differ from the hub by d and e shingles, o of them the same: they differ from
+    each other by d + e - 2 * o, so their sizes say how large o must be. It is never 0, as one
+    of the two is not linked to the hub. Each difference is sorted by how rare its shingles are
+    around the hub. Members meet in a shingle only if enough shingles follow it in both; most of
+    a copy's changes are its own, so few do, however many copies the hub has.
+    """
+    core = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("core"))
+    both = members.join(core, "hub").join(sets, "node")
+    near = links.select(F.col("a").alias("hub"), F.col("b").alias("node"), F.lit(True).alias("near"))
+    apart = F.concat(F.array_except("shingles", "core"), F.array_except("core", "shingles"))
+    apart = both.join(near, ["hub", "node"], "left").select(
+        "hub", "node", "component", F.coalesce("near", F.lit(False)).alias("near"),
+        F.size("shingles").alias("n"), F.size("core").alias("n_hub"), apart.alias("apart"),
+    )
+    rows = stored(apart.withColumn("d", F.size("apart")).withColumn("shingle", F.explode("apart")).drop("apart"))
+    common = rows.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("members"))
+    place = F.row_number().over(Window.partitionBy("hub", "node").orderBy("members", "shingle"))
+    rows = narrow(rows.join(common, ["hub", "shingle"]).withColumn("left", F.col("d") - place + 1).filter("members > 1").drop("members"))
+    more, less = 100 + percent, 100 - percent
+    far = rows.filter("NOT near").select("hub", "shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "n", "d", "left")])
+    any_member = rows.filter(f"{2 * more} * left >= {more} * d - {less} * (n - n_hub)")
+    enough = f"{more} * (d + d_a - 2 * least(left, left_a)) <= {less} * (n + n_a)"
+    once = "component != component_a AND (near OR node_a < node)"
+    met = far.join(any_member, ["hub", "shingle"]).filter(f"{once} AND {enough}")
+    return narrow(met.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct())
 
 
 def kept(key: str = "doc_id") -> Column:

@@ -32,6 +32,10 @@ def test_groups_equal_those_of_all_pairs(spark):
         copy = original.copy()
         copy[rng.integers(0, 120, changes)] = "changed"
         texts.append(" ".join(copy))
+    copy = original.copy()
+    for place in range(0, 120, 5):  # each copy changes the one before it, far away from the original at last
+        copy[place] = f"new{place}"
+        texts.append(" ".join(copy))
     texts += [" ".join([*passage, *rng.choice(words, 25)]) for _ in range(40)]  # a shared passage is no copy
     found = near_duplicates.group(documents(spark, texts), size=2).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == groups_by_hand(texts, 2)
