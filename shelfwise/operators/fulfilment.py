@@ -223,19 +223,19 @@ def worker_targets(shp: DataFrame, so: DataFrame, p: Params, role: str = "picker
     moves = unnest(heads, "moves", ["order_id", "order_channel_name", "quantity"],
                    keep=["id", "worker", "local_at"], outer=False)
     moves = moves.where(F.col("order_id").isNotNull() & T.retail(F.col("order_channel_name"), p))
+    orders = so.select(F.col("id").alias("order_id"), F.lit(True).alias("known")).distinct()
+    moves = moves.join(orders, "order_id", "left")
     days = moves.groupBy("worker", T.utc_date(F.col("local_at")).alias("day")).agg(
-        F.max("local_at").alias("last"), F.min("local_at").alias("first"))
-    hours = days.groupBy("worker").agg(
-        F.round(F.sum(T.hours_between(F.col("last"), F.col("first"))), 2).alias("total_hours_worked"),
-        F.count(F.lit(1)).alias("days_worked"))
-    known = moves.join(so.select(F.col("id").alias("order_id")).distinct(), "order_id", "left_semi")
-    aggs = [F.sum("quantity").cast("decimal(28,4)").alias("total_quantity")]
-    if role == "shipper":
-        aggs.append(F.count_distinct("id").alias("shipments"))
-    units = known.groupBy("worker").agg(*aggs)
-    out = hours.join(units, "worker")
-    return out.select(F.col("worker").alias(role), "total_hours_worked", "days_worked", *[c for c in units.columns
-                                                                                          if c != "worker"])
+        T.hours_between(F.max("local_at"), F.min("local_at")).alias("hours"),
+        F.sum(F.when(F.col("known"), F.col("quantity"))).alias("units"),
+        F.count("known").alias("known"),
+        *([F.count_distinct(F.when(F.col("known"), F.col("id"))).alias("shipments")] if role == "shipper" else []))
+    return days.groupBy(F.col("worker").alias(role)).agg(
+        F.round(F.sum("hours"), 2).alias("total_hours_worked"),
+        F.count(F.lit(1)).alias("days_worked"),
+        F.sum("units").cast("decimal(28,4)").alias("total_quantity"),
+        *([F.sum("shipments").alias("shipments")] if role == "shipper" else []),
+        F.sum("known").alias("known")).where("known > 0").drop("known")
 
 
 def product_sales_summary(so: DataFrame) -> DataFrame:

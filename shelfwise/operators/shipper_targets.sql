@@ -1,22 +1,17 @@
--- Per shipper over three months of retail order moves: hours per local day, days worked, units.
-WITH q AS (
-  SELECT s.id, s.shipper, timezone('America/Chicago', s.shipped_at) AS local_at, x.order_id, x.quantity
-  FROM shipments s, unnest(s.moves) AS t(x)
-  WHERE s.state = 'done' AND s.shipper IS NOT NULL AND s.shipper <> 'Cron Trigger'
-    AND x.order_id IS NOT NULL AND x.order_channel_name IS NOT NULL
-    AND NOT contains(x.order_channel_name, 'Wholesale')
-    AND x.order_channel_name NOT IN ('EDI', 'Shopify GS Retailer', 'SPS Commerce')
-    AND CAST(timezone('America/Chicago', s.shipped_at) AS DATE) BETWEEN DATE '$as_of_minus_3m' AND DATE '$as_of'
-),
-d AS (
-  SELECT shipper, CAST(local_at AS DATE) AS day,
-         (epoch_us(max(local_at)) - epoch_us(min(local_at))) / 3600000000.0 AS h
-  FROM q GROUP BY 1, 2
-),
-h AS (SELECT shipper, round(sum(h), 2) AS total_hours_worked, count(*) AS days_worked FROM d GROUP BY 1),
-u AS (
-  SELECT shipper, CAST(sum(quantity) AS DECIMAL(28,4)) AS total_quantity, count(DISTINCT id) AS shipments
-  FROM q WHERE order_id IN (SELECT id FROM sales_orders) GROUP BY 1
+-- Hours, days and units of each shipper in three months of retail orders. A day lasts from its first
+-- event to its last, in local time; units and shipments count where the sales order is known.
+SELECT shipper, CAST(round(sum(hours), 2) AS DOUBLE) AS total_hours_worked, count(*) AS days_worked,
+       CAST(sum(units) AS DECIMAL(28,4)) AS total_quantity, CAST(sum(shipped) AS BIGINT) AS shipments
+FROM (
+  SELECT s.shipper, epoch_us(max(c.at) - min(c.at)) / 3600000000.0 AS hours,
+         sum(m.quantity) FILTER (o.id IS NOT NULL) AS units, count(o.id) AS known, count(DISTINCT s.id) FILTER (o.id IS NOT NULL) AS shipped
+  FROM shipments s, LATERAL (SELECT timezone('America/Chicago', s.shipped_at) AS at) c, unnest(s.moves) AS t(m)
+  LEFT JOIN (SELECT DISTINCT id FROM sales_orders) o ON o.id = m.order_id
+  WHERE s.state = 'done' AND s.shipper <> 'Cron Trigger'
+    AND CAST(c.at AS DATE) BETWEEN DATE '$as_of_minus_3m' AND DATE '$as_of'
+    AND m.order_id IS NOT NULL AND m.order_channel_name NOT LIKE '%Wholesale%'
+    AND m.order_channel_name NOT IN ('EDI', 'Shopify GS Retailer', 'SPS Commerce')
+  GROUP BY s.shipper, CAST(c.at AS DATE)
 )
-SELECT h.shipper, CAST(h.total_hours_worked AS DOUBLE) AS total_hours_worked, h.days_worked, u.total_quantity, u.shipments
-FROM h JOIN u ON u.shipper = h.shipper
+GROUP BY shipper
+HAVING sum(known) > 0
