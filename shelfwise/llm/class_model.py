@@ -3,11 +3,12 @@
 A word's probability is that of its class after the class before it, times the word's share of
 its class. Frequent words get their classes by exchange: each moves to the class that makes the
 class bigrams most likely, until none moves. Every other word joins the class that fits best
-between the frequent words around it. Counts cover all training texts.
+between the frequent words around it. Counts cover all training texts, and transitions are
+counted once every word has its class.
 
 Texts are cut into blocks, each with its own list of distinct words. Only these lists meet the
 corpus-wide counts, so the shuffle follows the distinct words of blocks and not the tokens, and
-a task holds the words of one block.
+a task holds the words of one block. How the texts are cut doesn't change the model.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,14 @@ OTHER, END = 0, 1
 FREQUENT = 1 / 5000
 END_KEY = word_keys(pa.array(["\n"]))  # no word holds white space
 WORDS_AT_ONCE = 40_000
+#: Fits are multiples of this, so that their sums are exact in any order.
+FIT_STEP = 2.0**-20
+
+
+def unpacked(packed: bytes, kind: str, lengths: np.ndarray) -> np.ndarray:
+    """The compressed numbers, one per token of texts of these lengths."""
+    size = np.dtype(kind).itemsize * int(lengths.sum())
+    return np.frombuffer(pa.decompress(packed, decompressed_size=size, codec="zstd", asbytes=True), kind)
 
 
 class Block(NamedTuple):
@@ -46,10 +54,8 @@ class Block(NamedTuple):
 
     @classmethod
     def of(cls, row: dict) -> Block:
-        words = np.frombuffer(row["words"], "<i8")
         lengths = np.asarray(row["lengths"], np.int64)
-        raw = pa.decompress(row["codes"], decompressed_size=4 * int(lengths.sum()), codec="zstd", asbytes=True)
-        return cls(np.frombuffer(raw, "<i4"), words, lengths, np.asarray(row["learn"], bool))
+        return cls(unpacked(row["codes"], "<i4", lengths), np.frombuffer(row["words"], "<i8"), lengths, np.asarray(row["learn"], bool))
 
     def before(self) -> np.ndarray:
         """The code before each token; a text follows an end."""
@@ -72,29 +78,27 @@ class Classes(NamedTuple):
         at = np.minimum(np.searchsorted(self.words, block.words), len(self.words) - 1)
         return np.where(self.words[at] == block.words, self.classes[at], OTHER)
 
-    def fitted(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The class that each word fits best, and the evidence for it."""
-        known = self.of_words(block)
-        n = len(self.bigrams)
-        smooth = self.bigrams + 0.5
-        fit = np.log(smooth / smooth.sum(axis=1, keepdims=True) / smooth.sum(axis=0) * smooth.sum())
-        fit[OTHER, :] = fit[:, OTHER] = 0
-        weights = np.concatenate((fit, fit.T))[:, END + 1 :]
+    def neighbours(self, block: Block) -> dict:
+        """How often each word of the block's training texts has each class before it (``side``
+        is the class) and after it (``side`` is the class plus the number of classes)."""
+        known, n = self.of_words(block), len(self.bigrams)
         learned = block.learned()
         word, left = block.codes[learned], known[block.before()[learned]]
         right = known[np.concatenate((block.codes[1:], [len(block.words) - 1]))[learned]]
-        best, evidence = known.copy(), np.full(len(known), np.inf)
-        for low in range(0, len(known), WORDS_AT_ONCE):
-            here = (word >= low) & (word < low + WORDS_AT_ONCE)
-            some = min(WORDS_AT_ONCE, len(known) - low)
-            at = (word[here] - low) * (2 * n)
-            seen = np.bincount(np.concatenate((at + left[here], at + n + right[here])), minlength=some * 2 * n).reshape(some, 2 * n)
-            score = seen.astype(np.float32) @ weights.astype(np.float32)
-            part = slice(low, low + some)
-            open_words = known[part] == OTHER
-            best[part] = np.where(open_words, score.argmax(axis=1) + END + 1, known[part])
-            evidence[part] = np.where(open_words, score.max(axis=1), np.inf)
-        return best, evidence
+        told = right != OTHER  # the left sides alone count the word
+        at = word.astype(np.int64) * (2 * n)
+        found, count = np.unique(np.concatenate((at + left, (at + n + right)[told])), return_counts=True)
+        return {"word": block.words[found // (2 * n)], "side": (found % (2 * n)).astype(np.int32), "n": count}
+
+    def fitted(self, words: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Class of each word: its own if it is frequent, else the one that fits best between its
+        neighbours, of which ``seen`` has a row of counts per word."""
+        smooth = self.bigrams + 0.5
+        fit = np.log(smooth / smooth.sum(axis=1, keepdims=True) / smooth.sum(axis=0) * smooth.sum())
+        fit[OTHER, :] = fit[:, OTHER] = 0
+        weights = np.round(np.concatenate((fit, fit.T))[:, END + 1 :] / FIT_STEP) * FIT_STEP
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, self.classes[at], (seen @ weights).argmax(axis=1) + END + 1)
 
 
 def blocks_of(docs: DataFrame, key: str, text: str, learn: Column) -> DataFrame:
@@ -183,9 +187,17 @@ def frequent_classes(blocks: DataFrame) -> Classes:
 
     counted = each_block(blocks, common, "word bigint, n bigint, total bigint")
     total = counted.agg(F.sum("total")).first()[0] or 0
-    found = counted.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= total * FREQUENT).collect()
+    # blocks where a word is rare leave out a quarter of the threshold at most
+    likely = counted.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= total * FREQUENT * 3 / 4).collect()
+    likely = np.array([r["word"] for r in likely], np.int64)
+
+    def exact(block: Block, _: int) -> dict:
+        some = np.isin(block.words, likely)
+        return {"word": block.words[some], "n": np.bincount(block.codes[block.learned()], minlength=len(block.words))[some]}
+
+    found = each_block(blocks, exact, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= total * FREQUENT).collect()
     end = int(END_KEY.view(np.int64)[0])
-    listed = np.array(sorted(r["word"] for r in found if r["word"] != end), np.int64)
+    listed = np.array(sorted(r["word"] for r in found if r["word"] != end and r["n"]), np.int64)
     vocabulary = np.sort(np.append(listed, end))
     number = np.where(vocabulary == end, END, np.searchsorted(listed, vocabulary) + END + 1)
     size = len(listed) + END + 1
@@ -205,6 +217,35 @@ def frequent_classes(blocks: DataFrame) -> Classes:
     return Classes(vocabulary, of_word[number], member.T @ bigrams @ member)
 
 
+def lexicon_of(blocks: DataFrame, classes: Classes) -> DataFrame:
+    """``word``, ``n`` and ``class`` of every word of the training texts, by its neighbours in all of them."""
+    width = len(classes.bigrams)
+
+    def placed(word: np.ndarray, side: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+        for low in range(0, len(first), WORDS_AT_ONCE):
+            starts = first[low : low + WORDS_AT_ONCE]
+            part = slice(starts[0], first[low + WORDS_AT_ONCE] if low + WORDS_AT_ONCE < len(first) else len(word))
+            row = np.searchsorted(starts, np.arange(part.start, part.stop), "right") - 1
+            seen = np.bincount(row * (2 * width) + side[part], n[part], len(starts) * 2 * width).reshape(-1, 2 * width)
+            count = seen[:, :width].sum(axis=1).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (word[starts], count, classes.fitted(word[starts], seen).astype(np.int32))], ["word", "n", "class"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64)]
+        for batch in batches:
+            held = [np.concatenate((old, new.to_numpy())) for old, new in zip(held, batch.columns, strict=True)]
+            whole = int(np.searchsorted(held[0], held[0][-1])) if len(held[0]) else 0  # the last word may go on
+            if whole:
+                yield from placed(*(c[:whole] for c in held))
+                held = [c[whole:] for c in held]
+        if len(held[0]):
+            yield from placed(*held)
+
+    sides = each_block(blocks, lambda block, _: classes.neighbours(block), "word bigint, side int, n bigint")
+    return sides.repartition("word").sortWithinPartitions("word").mapInArrow(run, "word bigint, n bigint, class int")
+
+
 def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probability of every whole text, by a model of those for which ``learn`` is true.
 
@@ -217,20 +258,7 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
     classes = frequent_classes(blocks)
     width = END + 1 + CLASSES
 
-    def listed(block: Block, _: int) -> dict:
-        count = np.bincount(block.codes[block.learned()], minlength=len(block.words))
-        best, evidence = classes.fitted(block)
-        met = count > 0
-        return {"word": block.words[met], "n": count[met], "class": best[met].astype(np.int32), "evidence": evidence[met].astype(np.float64)}
-
-    def transitions(block: Block, _: int) -> dict:
-        best, _ = classes.fitted(block)
-        learned = block.learned()
-        pair, n = np.unique(best[block.before()[learned]] * width + best[block.codes[learned]], return_counts=True)
-        return {"pair": pair, "n": n}
-
-    votes = each_block(blocks, listed, "word bigint, n bigint, class int, evidence double")
-    lexicon = stored(votes.groupBy("word").agg(F.sum("n").alias("n"), F.max_by("class", "evidence").alias("class")))
+    lexicon = stored(lexicon_of(blocks, classes))
     of_class = lexicon.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"), F.sum((F.col("n") == 1).cast("long")).alias("once")).collect()
     sizes = np.zeros(width)
     for r in of_class:
@@ -238,39 +266,68 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
     total, distinct, once = int(sizes.sum()), sum(r["words"] for r in of_class), sum(r["once"] for r in of_class)
     unmet = (once + 1) / (total + 2)  # by how many words were met once
 
+    def classed(held: pa.Table, known: pa.Table) -> pa.Table:
+        row = held.select(["lengths", "codes"]).to_pylist()[0]
+        lengths = np.asarray(row["lengths"], np.int64)
+        codes = unpacked(row["codes"], "<i4", lengths)
+        size = codes[-1] + 1  # an end, the last code, closes the last text
+        count, group = np.zeros(size), np.full(size, OTHER, np.uint8)
+        at = known.column("at").to_numpy()
+        count[at], group[at] = known.column("n").to_numpy(), known.column("class").to_numpy()
+        base = np.log10((count + 1) / (total + distinct + 1))
+        inside = np.full(len(count), math.log10(unmet))
+        inside[at] = np.log10(count[at] / sizes[group[at]])
+        starts = np.cumsum(lengths) - lengths
+        own = held.select(["keys", "learn", "lengths"])
+        for name, values in (("known", (count > 0).astype(np.int64)), ("base", base), ("inside", inside)):
+            own = own.append_column(name, pa.array([np.add.reduceat(values[codes], starts)]))
+        return own.append_column("classes", pa.array([pa.compress(group[codes].tobytes(), codec="zstd", asbytes=True)]))
+
+    def places(block: Block, number: int) -> dict:
+        return {"block": np.full(len(block.words), number), "at": np.arange(len(block.words), dtype=np.int32), "word": block.words}
+
+    known = each_block(blocks, places, "block bigint, at int, word bigint").join(lexicon, "word").select("block", "at", "n", "class")
+    kind = docs.schema[key].dataType.simpleString()
+    columns = f"keys array<{kind}>, learn array<boolean>, lengths array<bigint>, known array<bigint>, base array<double>, inside array<double>, classes binary"
+    texts = stored(blocks.drop("words").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(classed, columns))
+
+    def steps(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        """Lengths of a block's texts, and for each token the class before it and its own as one number."""
+        lengths = np.asarray(row["lengths"], np.int64)
+        own = unpacked(row["classes"], "u1", lengths)
+        return lengths, np.concatenate((own[-1:], own[:-1])).astype(np.int64) * width + own  # a text follows an end
+
+    def transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(width * width, np.int64)
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                lengths, step = steps(row)
+                seen += np.bincount(step[np.repeat(np.asarray(row["learn"], bool), lengths)], minlength=width * width)
+        pair = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(seen[pair])], ["pair", "n"])
+
     follow = np.zeros(width * width)
-    for pair, n in each_block(blocks, transitions, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n")).collect():
+    for pair, n in texts.select("learn", "lengths", "classes").mapInArrow(transitions, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n")).collect():
         follow[pair] = n
     follow = follow.reshape(width, width)
     share = sizes / max(total, 1)
-    after = (follow * (sizes > 0) + width * share) / np.maximum((follow * (sizes > 0)).sum(axis=1, keepdims=True) + width, 1)
+    after = (follow + width * share) / (follow.sum(axis=1, keepdims=True) + width)
     after[OTHER] = share  # after a word that was not met
     with np.errstate(divide="ignore"):
         log_after = np.log10(after) + math.log10(1 - unmet)
+    log_after[:, OTHER] = 0  # a word that was not met has the same probability everywhere
+    log_after = log_after.ravel()
 
-    def scored(held: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for row in held.to_dict("records"):
-            block = Block.of(row)
-            count, group = np.zeros(len(block.words)), np.zeros(len(block.words), np.int64)
-            at = known["at"].to_numpy()
-            count[at], group[at] = known["n"].to_numpy(), known["class"].to_numpy()
-            base = np.log10((count + 1) / (total + distinct + 1))
-            with np.errstate(divide="ignore", invalid="ignore"):
-                inside = np.log10(count / sizes[group])
-            met = count[block.codes] > 0
-            model = np.where(met, log_after[group[block.before()], group[block.codes]] + inside[block.codes], math.log10(unmet))
-            ends = np.cumsum(block.lengths)
-            columns = {key: list(row["keys"]), "n_tokens": block.lengths}
-            for name, values in (("n_known", met.astype(np.int64)), ("base_score", base[block.codes]), ("score", model)):
-                columns[name] = np.add.reduceat(values, ends - block.lengths)
-            out.append(pd.DataFrame(columns))
-        return pd.concat(out)[[key, "n_tokens", "n_known", "base_score", "score"]] if out else pd.DataFrame(columns=[key, "n_tokens", "n_known", "base_score", "score"])
-
-    def places(block: Block, number: int) -> dict:
-        return {"block": np.full(len(block.words), number), "at": np.arange(len(block.words), dtype=np.int32), "word": block.words}
-
-    known = each_block(blocks, places, "block bigint, at int, word bigint").join(lexicon, "word").select("block", "at", "n", "class")
-    kind = docs.schema[key].dataType.simpleString()
-    result = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(scored, f"`{key}` {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                one = batch.slice(at, 1)
+                lengths, step = steps(one.select(["lengths", "classes"]).to_pylist()[0])
+                model = np.add.reduceat(log_after[step], np.cumsum(lengths) - lengths)
+                flat = {name: one.column(name).flatten() for name in ("keys", "lengths", "known", "base", "inside")}
+                columns = [flat["keys"], flat["lengths"], flat["known"], flat["base"], pa.array(model + flat["inside"].to_numpy())]
+                yield pa.RecordBatch.from_arrays(columns, [key, "n_tokens", "n_known", "base_score", "score"])
+
+    result = texts.mapInArrow(scored, f"`{key}` {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
     return result.select(key, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -26,6 +26,21 @@ def test_counts_are_exact_and_classes_help_on_held_out_texts(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held) + 0.1 * sum(r["n_tokens"] for r in held)
 
 
+def test_the_model_does_not_depend_on_how_the_table_is_split(spark):
+    rng = np.random.default_rng(5)
+    common = [np.array([f"{k}{i}" for i in range(40)]) for k in ("a", "b")]
+    rare = np.array([f"r{i}" for i in range(4000)])  # too rare to be clustered by exchange
+    texts = []
+    for i in range(600):
+        text = rng.choice(common[i % 2], 60)
+        text[::6] = rng.choice(rare[i % 2 :: 2], 10)
+        texts.append(" ".join(text))
+    docs = documents(spark, texts)
+    one, many = ({r["doc_id"]: r["score"] for r in class_model.score(docs.repartition(n, "doc_id"), F.col("doc_id") % 5 != 0).collect()} for n in (1, 7))
+    assert len(one) == len(texts)
+    assert all(math.isclose(one[i], many[i], rel_tol=1e-9) for i in one)
+
+
 def test_exchange_finds_classes():
     follows = np.zeros((10, 10))
     follows[2:6, 6:] = follows[6:, 2:6] = 50  # two kinds of words that take turns
