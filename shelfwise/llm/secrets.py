@@ -26,8 +26,6 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-#: Any text with a finding has one of these; most texts have none and are passed over quickly.
-HINT = r"""(?i:(pass|pwd|secret|token|key|credential|auth)[A-Za-z0-9_.-]*["']?[ \t]*[:=])|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
 HEX_HINT = r"[0-9a-f]{24}"
 
 PAIR = re.compile(
@@ -54,6 +52,8 @@ SENSITIVE = {
     "signing": 1,
     "encryption": 1,
 }
+#: Any text with a finding has one of these; most texts have none and are passed over quickly.
+HINT = rf"""(?i:({"|".join(SENSITIVE)})[A-Za-z0-9_.-]*["']?[ \t]*[:=])|AKIA[A-Z0-9]{{16}}|[0-9a-f]{{24}}"""
 PLACEHOLDER = re.compile(r"(?i)x+|\*+|<.*>|\$\{?.*|%\(?.*|none|null|true|false|changeme|example.*|your.*|placeholder.*|todo")
 
 

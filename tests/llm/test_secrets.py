@@ -37,6 +37,15 @@ def test_hints_miss_no_finding(spark):
     assert [found[i] for i in range(8)] == [1, 1, 1, 1, 1, 0, 0, 0]
 
 
+def test_hints_cover_every_sensitive_name(spark):
+    parts = [*secrets.SENSITIVE, *(f"{a}_{b}" for a in secrets.SENSITIVE for b in secrets.SENSITIVE), "ssh_private", "signingAccess"]
+    names = [name for name in parts if secrets.sensitivity(name) >= 2]
+    value = "q9ZtR2vLx8KmW4pB"
+    docs = documents(spark, [f'{name} = "{value}"' for name in names])
+    assert {names[r["doc_id"]] for r in secrets.scan(docs).collect() if r["spans"]} == set(names)
+    assert not [r["text"] for r in secrets.redact(docs).collect() if value in r["text"]]
+
+
 def test_redaction_removes_every_finding(spark):
     docs = documents(spark, [f"a {ACCESS} b {HEXED}{HEXED} c", None, "clean"])
     assert [r["text"] for r in secrets.redact(docs).orderBy("doc_id").collect()] == ["a [secret] b [secret] c", None, "clean"]
