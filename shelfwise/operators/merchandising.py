@@ -31,6 +31,19 @@ def stock_by_product(cur: DataFrame) -> DataFrame:
         F.sum("quantity_available").cast("decimal(28,4)").alias("available"))
 
 
+def with_stock(rows: DataFrame, prod: DataFrame, cur: DataFrame, product_id: str, code: str) -> DataFrame:
+    """``rows`` with on-hand and available units of all products that share the row's trimmed code,
+    active or not; a row without a code has its own product's units."""
+    stock = stock_by_product(cur)
+    codes = prod.select(F.col("id").alias("product_id"), trim_ws(F.col("code")).alias(code)).distinct()
+    shared = codes.where(F.col(code).isNotNull()).join(stock, "product_id").groupBy(code).agg(F.struct(
+        *[F.sum(c).cast("decimal(28,4)").alias(c) for c in ("on_hand", "available")]).alias("shared_stock"))
+    own = stock.select(F.col("product_id").alias(product_id), F.struct("on_hand", "available").alias("own_stock"))
+    units = F.when(F.col(code).isNull(), F.col("own_stock")).otherwise(F.col("shared_stock"))
+    return (rows.join(own, product_id, "left").join(shared, code, "left")
+            .withColumns({c: units[c] for c in ("on_hand", "available")}).drop("own_stock", "shared_stock"))
+
+
 def open_purchases(po: DataFrame) -> DataFrame:
     """Units and amount on purchase lines of confirmed or processing purchase orders, per trimmed code."""
     lines = unnest(po.where(F.col("state").isin(*OPEN_PO_STATES)), "lines",
@@ -68,11 +81,11 @@ def sales_to_date(so: DataFrame, p: Params) -> DataFrame:
 def product_key_results(prod: DataFrame, so: DataFrame, cur: DataFrame, po: DataFrame, p: Params) -> DataFrame:
     """Per code-resolved product and distinct cost: stock units and value at that cost, open
     purchase units and amount, open order units and gross, total and period-to-date sales, and
-    the product's attribute slots."""
+    the product's attribute slots. Units, purchases and sales are those of the whole code, so each
+    row of a code repeats them."""
     base = C.product_dim_dedup_ids(prod).select("id", "trimmed_code", "variant_name", "category_name",
                                                 "brand_name", "active", "cost").distinct()
-    stock = stock_by_product(cur).withColumnRenamed("product_id", "id")
-    rows = (base.join(stock, "id", "left")
+    rows = (with_stock(base, prod, cur, "id", "trimmed_code")
             .join(open_purchases(po).withColumnRenamed("product_code", "trimmed_code"), "trimmed_code", "left")
             .join(sales_to_date(so, p).withColumnRenamed("product_code", "trimmed_code"), "trimmed_code", "left")
             .join(C.product_attribute_slots(prod), "id", "left"))
@@ -101,8 +114,8 @@ def receipt_history(ss: DataFrame) -> DataFrame:
                                             F.sum("quantity").cast("decimal(28,4)").alias("units_received"))
 
 
-def item_master(master: DataFrame, sup: DataFrame, ss: DataFrame, cur: DataFrame, po: DataFrame,
-                aging: DataFrame, cost_master: DataFrame) -> DataFrame:
+def item_master(master: DataFrame, prod: DataFrame, sup: DataFrame, ss: DataFrame, cur: DataFrame,
+                po: DataFrame, aging: DataFrame, cost_master: DataFrame) -> DataFrame:
     """The buildable item master: one row per trimmed product code with its suppliers, stock
     status, channel cutbacks, aging bands, stock and open-purchase values and receipt history.
 
@@ -111,13 +124,12 @@ def item_master(master: DataFrame, sup: DataFrame, ss: DataFrame, cur: DataFrame
     joined here rather than recomputed.
     """
     suppliers = P.supplier_ranking(sup)
-    stock = stock_by_product(cur).withColumnRenamed("product_id", "master_product_id")
     bands = I.aging_bands(aging, by_warehouse=False)
     costs = cost_master.select(
         F.col("product_id").alias("master_product_id"), "last_invoice_price", "last_receipt_price")
-    rows = (master.withColumnRenamed("product_id", "master_product_id")
+    master = master.withColumnRenamed("product_id", "master_product_id")
+    rows = (with_stock(master, prod, cur, "master_product_id", "product_code")
             .join(suppliers, "product_code", "left")
-            .join(stock, "master_product_id", "left")
             .join(bands, "product_code", "left")
             .join(open_purchases(po), "product_code", "left")
             .join(receipt_history(ss), "product_code", "left")

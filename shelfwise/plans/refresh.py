@@ -137,7 +137,7 @@ def buildable_master_data_refresh(spark: SparkSession, source_dir: str, params:
     costs = r.write("product_cost_master", P.product_cost_master(t.products, t.account_invoices, t.purchase_orders,
                                                                  t.supplier_shipments, p))
     master = r.write("product_master", C.product_master(t.products))
-    main = r.write("item_master", M.item_master(master, t.product_suppliers, t.supplier_shipments,
+    main = r.write("item_master", M.item_master(master, t.products, t.product_suppliers, t.supplier_shipments,
                                                 t.inventory_current, t.purchase_orders, aging, costs))
     r.later("sales_lines", S.sales_lines(t.sales_orders, p))
     r.later("launch_window_sales", S.launch_window_sales(t.products, t.sales_orders, p))
