@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.materialize import stored
-from shelfwise.llm import bpe, chat, class_model, near_duplicates, neighbours, packing, quality, secrets, sharding, token_store
+from shelfwise.llm import bpe, chat, class_model, near_duplicates, neighbours, packing, phrases, quality, repair, repeats, secrets, sharding, token_store
 
 SHARDS = 40
 SEQUENCE_TOKENS = 2048
@@ -133,3 +133,25 @@ def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = class_model.score(table(spark, source_dir, "documents"), learn=~held_out)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair conversations and sum up what was wrong with each of ``conversations`` (column
+    ``conv_id``); those without turns have nothing wrong and need no edits."""
+    found = repair.summarise(repair.repair(turns)).withColumn("_conv", F.struct("conv_id")).drop("conv_id")
+    every = conversations.select("conv_id").distinct().withColumn("_conv", F.struct("conv_id"))
+    joined = every.join(found, "_conv", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    digest = F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")
+    return joined.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), digest)
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove passages of 200 bytes or more that stand in several places from all documents."""
+    left = repeats.remove_repeats(table(spark, source_dir, "documents"), length=200)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of each language in all documents."""
+    return phrases.collocations(table(spark, source_dir, "documents"), least=100, best=2000)
