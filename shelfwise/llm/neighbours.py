@@ -101,21 +101,24 @@ def link_layer(vectors: np.ndarray, size: int, starts: np.ndarray, count: int) -
         together = vectors[batch] @ vectors[batch].T
         np.fill_diagonal(together, -np.inf)
         peers = np.argsort(-together, axis=1)[:, : min(8, len(batch) - 1)]
-        chosen = varied(vectors, batch, np.concatenate((found, batch[peers]), axis=1), count)
+        chosen = varied(vectors, batch, np.concatenate((found, batch[peers]), axis=1), LINKS)
         links[batch, : chosen.shape[1]] = chosen
-        # links go both ways; where a vector has too many, the varied ones stay
+        # links go both ways: back links take free places, and only in full rows the varied ones stay
         to, back = chosen.ravel(), np.repeat(batch, chosen.shape[1])
-        to, back = to[to >= 0], back[to >= 0]
-        order = np.argsort(to, kind="stable")
-        to, back = to[order], back[order]
-        nodes, first = np.unique(to, return_index=True)
-        place = np.arange(len(to)) - np.repeat(first, np.diff([*first, len(to)]))
-        for turn in range(0, int(place.max()) + 1, count):
+        new = to >= 0
+        new[new] = ~(links[to[new]] == back[new, None]).any(axis=1)
+        order = np.argsort(to[new], kind="stable")
+        to, back = to[new][order], back[new][order]
+        nodes, first, each = np.unique(to, return_index=True, return_counts=True)
+        place = np.arange(len(to)) - np.repeat(first, each) + np.repeat((links[nodes] >= 0).sum(axis=1), each)
+        free = place < count
+        links[to[free], place[free]] = back[free]
+        for turn in range(count, int(place.max(initial=0)) + 1, count):
             some = (place >= turn) & (place < turn + count)
-            wider = np.full((len(nodes), count), -1)
-            wider[np.searchsorted(nodes, to[some]), place[some] - turn] = back[some]
-            wider[(wider[:, :, None] == links[nodes][:, None, :]).any(axis=2)] = -1
-            links[nodes] = varied(vectors, nodes, np.concatenate((links[nodes], wider), axis=1), count)
+            full, row = np.unique(to[some], return_inverse=True)
+            wider = np.full((len(full), count), -1)
+            wider[row, place[some] - turn] = back[some]
+            links[full] = varied(vectors, full, np.concatenate((links[full], wider), axis=1), count)
         done = int(batch[-1]) + 1
     return links
 
