@@ -9,6 +9,8 @@ re-read of the stored files, not a re-run of the scans and joins behind them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -24,3 +26,15 @@ def stored(df: DataFrame) -> DataFrame:
         spark.sparkContext.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the session's checkpoint folder and read back. Takes a fraction
+    of a checkpoint's space where rows are many and narrow; without such a folder, as :func:`stored`."""
+    spark = df.sparkSession
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        return stored(df)
+    path = f"{folder.rstrip('/')}/written-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
