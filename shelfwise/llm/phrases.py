@@ -1,10 +1,10 @@
 """Phrases whose words stand together more often than chance explains.
 
-Phrases are counted length by length. A phrase can only be frequent if both phrases that it
-consists of less its last or first word are, so each pass counts only those that the sieve of the
-previous length lets through. Within a task, counts lie in hash containers under a shallow trie of
-word ids; a container that grows too large bursts into one per next word. When the trie is full,
-whole subtrees leave it as sorted runs, and Spark merges the runs of each prefix.
+Most phrases are rare and none of their texts need be kept. So hashes are counted first: of words, then
+of pairs of words that are frequent, then of longer phrases all of whose pairs are. What passes the
+sieves of frequent hashes is counted exactly. Within a task, these counts lie in hash containers under a
+shallow trie of word ids; a container that grows too large bursts into one per next word. When the trie
+is full, whole subtrees leave it as sorted runs, and Spark merges the runs of each prefix.
 """
 
 from __future__ import annotations
@@ -26,7 +26,10 @@ from shelfwise.llm.sieve import passing, sieve
 
 LONGEST = 5
 CONTAINER = 2_000
+DEPTH = 3
 TRIE_PHRASES = 400_000
+HASHES = 4_000_000
+HASH_BITS = 40
 PIECE_SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 WORD_SEPARATORS = b" \t"
 
@@ -64,17 +67,33 @@ def piece_words(texts: pa.Array) -> PieceWords:
     return PieceWords(coded.indices.to_numpy().astype(np.int64), coded.dictionary, np.cumsum(kinds == 2)[starts], text)
 
 
-def phrase_keys(first: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit key of the ``length`` words from each position on; ``first`` tells languages apart."""
-    count = max(len(words) - length + 1, 0)
-    key = first[:count]
-    for k in range(length):
-        key = mix(key * np.uint64(31) + words[k : k + count])
-    return key
+def candidates(batch: pa.RecordBatch, known: list[np.ndarray]) -> tuple[PieceWords, np.ndarray, pa.Array, Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """Words of the texts, their languages, and for each length where phrases begin and their 64-bit keys.
+    Phrases of a length that has a sieve in ``known`` must pass it, as must all shorter ones in them."""
+    found = piece_words(texts_of(batch.column("text")))
+    langs = batch.column("lang").dictionary_encode()
+    lang = langs.indices.to_numpy().astype(np.int64)[found.text]
+    words = word_keys(found.distinct)[found.codes]
+
+    def lengths() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        at, keys = np.arange(len(words)), word_keys(langs.dictionary)[lang]
+        for length in range(1, LONGEST + 1):
+            if length > 1:
+                # both shorter phrases must have passed, and lie in one piece
+                follows = np.flatnonzero(np.diff(at) == 1)
+                follows = follows[found.piece[at[follows]] == found.piece[at[follows] + length - 1]]
+                at, keys = at[follows], keys[follows]
+            keys = mix(keys * np.uint64(31) + words[at + length - 1])
+            if length <= len(known):
+                frequent = passing(known[length - 1], keys)
+                at, keys = at[frequent], keys[frequent]
+            yield at, keys
+
+    return found, lang, langs.dictionary, lengths()
 
 
 class PhraseTrie:
-    """Counts of phrases of one length, at least two ids long."""
+    """Counts of phrases, each a tuple of ids that no other phrase begins with."""
 
     class Node(dict):
         """What follows an id: containers or further nodes."""
@@ -92,7 +111,7 @@ class PhraseTrie:
         if rest not in below:
             self.sizes[phrase[0]] = self.sizes.get(phrase[0], 0) + 1
         below[rest] = below.get(rest, 0) + count
-        if len(below) > CONTAINER and len(rest) > 1:
+        if len(below) > CONTAINER and at < DEPTH:
             burst = node[phrase[at - 1]] = self.Node()
             for ids, n in below.items():
                 burst.setdefault(ids[0], {})[ids[1:]] = n
@@ -114,13 +133,39 @@ class PhraseTrie:
             yield sorted(run)
 
 
-def count_phrases(docs: DataFrame, length: int, shorter: Broadcast | None) -> DataFrame:
-    """How often each phrase of ``length`` words occurs, per ``lang``; without those that hold a
-    phrase which ``shorter`` doesn't let through. For single words, a row with NULL ``phrase``
-    gives the number of all words."""
+def frequent_hashes(rows: DataFrame, lengths: range, known: list[Broadcast], least: int) -> Broadcast:
+    """A sieve of the phrases of some ``lengths`` whose hashes occur ``least`` times or more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+
+        def counted() -> pa.RecordBatch:
+            keys, times = np.unique(np.concatenate(waiting), return_counts=True)
+            waiting.clear()
+            return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(times.astype(np.int32))], ["key", "n"])
+
+        for batch in pieces(batches, "text"):
+            *_, found = candidates(batch, [k.value for k in known])
+            for length, (_, keys) in zip(range(1, lengths.stop), found, strict=False):
+                if length in lengths:
+                    waiting.append(keys >> np.uint64(64 - HASH_BITS))
+            if sum(map(len, waiting)) > HASHES:
+                yield counted()
+        if waiting:
+            yield counted()
+
+    counts = rows.mapInArrow(run, "key bigint, n int").groupBy("key").agg(F.sum("n").alias("n"))
+    return sieve(counts.filter(F.col("n") >= least), F.shiftleft("key", 64 - HASH_BITS))
+
+
+def count_phrases(rows: DataFrame, known: list[Broadcast]) -> DataFrame:
+    """How often each phrase that passes the sieves occurs, per ``lang``. A row with NULL ``phrase`` gives
+    the number of all words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, ids, names = PhraseTrie(), {}, []
+        sieves = [k.value for k in known]
+        end = -1
 
         def numbers(words: list[str]) -> np.ndarray:
             for w in words:
@@ -129,76 +174,49 @@ def count_phrases(docs: DataFrame, length: int, shorter: Broadcast | None) -> Da
                     names.append(w)
             return np.array([ids[w] for w in words], np.int64)
 
-        def rows(runs: Iterator[list[tuple[tuple[int, ...], int]]]) -> Iterator[pa.RecordBatch]:
+        def output(runs: Iterator[list[tuple[tuple[int, ...], int]]]) -> Iterator[pa.RecordBatch]:
             for held in runs:
                 for at in range(0, len(held), 20_000):
-                    words = [[names[i] for i in phrase] for phrase, _ in held[at : at + 20_000]]
+                    words = [[names[i] for i in phrase[:-1]] for phrase, _ in held[at : at + 20_000]]
                     columns = [[w[0] for w in words], [" ".join(w[1:3]) for w in words], [" ".join(w[1:]) for w in words]]
                     counts = pa.array([n for _, n in held[at : at + 20_000]], pa.int64())
                     yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.string()) for c in columns], counts], ["lang", "prefix", "phrase", "f"])
 
         for batch in pieces(batches, "text"):
-            found = piece_words(texts_of(batch.column("text")))
-            langs = batch.column("lang").dictionary_encode()
-            lang = langs.indices.to_numpy().astype(np.int64)[found.text]
-            if length == 1:
-                total = np.bincount(lang, minlength=len(langs.dictionary))
-                none = pa.nulls(len(total), pa.string())
-                yield pa.RecordBatch.from_arrays([langs.dictionary, none, none, pa.array(total, pa.int64())], ["lang", "prefix", "phrase", "f"])
-            count = max(len(lang) - length + 1, 0)
-            fits = found.piece[:count] == found.piece[length - 1 :]
-            if shorter is not None:
-                keys = phrase_keys(word_keys(langs.dictionary)[lang], word_keys(found.distinct)[found.codes], length - 1)
-                known = passing(shorter.value, keys)
-                fits &= known[:count] & known[1 : count + 1]
-            at = np.flatnonzero(fits)
-            phrase = lang[at]
-            for k in range(length):
-                phrase = pd.factorize(phrase * len(found.distinct) + found.codes[at + k])[0]
-            one = at[~pd.Series(phrase).duplicated().to_numpy()]
-            used = np.unique(found.codes[one[:, None] + np.arange(length)])
-            number = np.zeros(len(found.distinct), np.int64)
-            number[used] = numbers(found.distinct.take(pa.array(used)).to_pylist())
-            columns = [numbers(langs.dictionary.to_pylist())[lang[one]], *[number[found.codes[one + k]] for k in range(length)]]
-            for words, n in zip(zip(*[c.tolist() for c in columns], strict=True), np.bincount(phrase).tolist(), strict=True):
-                trie.add(words, n)
+            found, lang, langs, lengths = candidates(batch, sieves)
+            total, none = np.bincount(lang, minlength=len(langs)), pa.nulls(len(langs), pa.string())
+            yield pa.RecordBatch.from_arrays([langs, none, none, pa.array(total, pa.int64())], ["lang", "prefix", "phrase", "f"])
+            lang_number = numbers(langs.to_pylist())
+            for length, (at, _) in enumerate(lengths, 1):
+                phrase = lang[at]
+                for k in range(length):
+                    phrase = pd.factorize(phrase * len(found.distinct) + found.codes[at + k])[0]
+                one = at[~pd.Series(phrase).duplicated().to_numpy()]
+                if length == 1:
+                    used = np.unique(found.codes[one])
+                    number = np.zeros(len(found.distinct), np.int64)
+                    number[used] = numbers(found.distinct.take(pa.array(used)).to_pylist())
+                columns = [lang_number[lang[one]], *[number[found.codes[one + k]] for k in range(length)], np.full(len(one), end)]
+                for words, n in zip(zip(*[c.tolist() for c in columns], strict=True), np.bincount(phrase).tolist(), strict=True):
+                    trie.add(words, n)
             if sum(trie.sizes.values()) > TRIE_PHRASES:
-                yield from rows(trie.spill(TRIE_PHRASES // 2))
+                yield from output(trie.spill(TRIE_PHRASES // 2))
             if len(names) > TRIE_PHRASES:
-                yield from rows(trie.spill(0))
+                yield from output(trie.spill(0))
                 ids.clear()
                 names.clear()
-        yield from rows(trie.spill(0))
-
-    runs = docs.mapInArrow(run, "lang string, prefix string, phrase string, f bigint")
-    return runs.repartition("lang", "prefix", "phrase").groupBy("lang", "prefix", "phrase").agg(F.sum("f").alias("f"))
-
-
-def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """Phrases of up to five words with ``least`` occurrences or more, and the number of all words per ``lang``."""
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch.column("words")
-            width = len(words[0]) if len(words) else 1
-            of_word = word_keys(words.flatten()).reshape(-1, width)
-            key = word_keys(batch.column("lang"))
-            for k in range(width):
-                key = mix(key * np.uint64(31) + of_word[:, k])
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64))], ["key"])
-
-    shorter, lengths, totals = None, [], None
-    for length in range(1, LONGEST + 1):
-        counted = stored(count_phrases(docs, length, shorter).filter((F.col("f") >= least) | F.col("phrase").isNull()).drop("prefix"))
-        totals = totals or counted.filter("phrase IS NULL").select("lang", F.col("f").alias("n"))
-        words = F.split("phrase", " ")
-        lengths.append(counted.filter("phrase IS NOT NULL").select("lang", "phrase", words.alias("words"), "f"))
-        if length < LONGEST:
-            shorter = sieve(lengths[-1].select("lang", "words").mapInArrow(keyed, "key bigint"), F.col("key"))
-    every = lengths[0]
-    for more in lengths[1:]:
-        every = every.unionByName(more)
-    return every, totals
+        yield from output(trie.spill(0))
+
+    runs = rows.mapInArrow(run, "lang string, prefix string, phrase string, f bigint")
+    return runs.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("f").alias("f")).drop("prefix")
+
+
+def frequent_phrases(rows: DataFrame, least: int) -> DataFrame:
+    """Phrases of up to five words with ``least`` occurrences or more; NULL ``phrase``: all words of a ``lang``."""
+    known = [frequent_hashes(rows, range(1, 2), [], least)]
+    known.append(frequent_hashes(rows, range(2, 3), known, least))
+    known += [frequent_hashes(rows, range(3, LONGEST + 1), known, least)] * (LONGEST - 2)
+    return stored(count_phrases(rows, known).filter((F.col("f") >= least) | F.col("phrase").isNull()))
 
 
 def collocations(docs: DataFrame, least: int = 100, best: int = 2000, lang: str = "lang", text: str = "text") -> DataFrame:
@@ -214,9 +232,10 @@ def collocations(docs: DataFrame, least: int = 100, best: int = 2000, lang: str
     columns take no part. An empty table gives no rows.
     """
     rows = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    every, totals = frequent_phrases(rows, least)
-    parts = every.select("lang", "phrase", "f")
-    longer = every.filter(F.size("words") > 1).withColumnRenamed("f", "a")
+    every = frequent_phrases(rows, least)
+    totals = every.filter("phrase IS NULL").select("lang", F.col("f").alias("n"))
+    parts = every.filter("phrase IS NOT NULL")
+    longer = parts.select("lang", "phrase", F.split("phrase", " ").alias("words"), F.col("f").alias("a")).filter(F.size("words") > 1)
 
     def part(start: int | F.Column, length: F.Column) -> F.Column:
         return F.array_join(F.slice("words", start, length), " ")

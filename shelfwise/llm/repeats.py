@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.materialize import stored
+from shelfwise.functions.materialize import written
 from shelfwise.llm.columnar import mix, pieces, texts_of
 from shelfwise.llm.sieve import passing, sieve
 
@@ -91,7 +91,8 @@ def stretches(data: np.ndarray, edges: np.ndarray, length: int) -> Iterator[Stre
         start, count = inside[new], np.diff([*new, len(inside)])
         place = anchor[start]
         whole = mix(hashes.of(start, start + count + length - 1) + (count << 32 | place - start).astype(np.uint64))
-        yield Stretches(start + at, count, place - start, grams[place], whole)
+        # anchors have small hashes, being the least; hashed again, they spread over all numbers
+        yield Stretches(start + at, count, place - start, mix(~grams[place]), whole)
 
 
 def _flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -193,6 +194,20 @@ def _places(found: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(place.astype(np.int32)))
 
 
+def among(rows: DataFrame, others: DataFrame, inside: bool = True) -> DataFrame:
+    """Rows whose ``doc`` may be among the ``others``, or those for which it certainly isn't. Texts that
+    no join needs are left out before they are shuffled."""
+    name, columns = F.xxhash64("doc"), rows.columns
+    known = sieve(others.select(name.alias("name")), F.col("name"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = passing(known.value, batch.column("name").to_numpy().view(np.uint64))
+            yield batch.select(columns).filter(pa.array(found == inside))
+
+    return rows.withColumn("name", name).mapInArrow(run, rows.schema)
+
+
 def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document without the bytes that lie in a string of ``length`` bytes which also starts elsewhere.
 
@@ -223,17 +238,17 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
                 yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(of)), *map(pa.array, columns)], ["doc", *Stretches._fields])
 
     doc_type = rows.schema["doc"].dataType.simpleString()
-    suspected = stored(rows.mapInArrow(suspects, f"doc {doc_type}, start bigint, count int, ahead int, anchor bigint, whole bigint"))
+    suspected = written(rows.mapInArrow(suspects, f"doc {doc_type}, start bigint, count int, ahead int, anchor bigint, whole bigint"))
     one = F.min(F.struct("doc", "start", "count", "ahead")).alias("one")
-    different = stored(suspected.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), one))
+    different = written(suspected.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), one))
     shared = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("surroundings"), F.min("n").alias("least")).filter("surroundings > 1 AND least = 1")
 
     wanted = different.join(shared, "anchor").select("anchor", "whole", "one.*", (F.col("surroundings") > SURROUNDINGS).alias("many"))
-    wanted = wanted.groupBy("doc").agg(F.collect_list(F.struct("anchor", "whole", "start", "count", "ahead", "many")).alias("wanted"))
-    texts = rows.dropDuplicates(["doc"]).join(wanted, "doc").select("wanted", F.col("text").cast("binary").alias("text"))
+    wanted = written(wanted.groupBy("doc").agg(F.collect_list(F.struct("anchor", "whole", "start", "count", "ahead", "many")).alias("wanted")))
+    texts = among(rows, wanted).join(wanted, "doc").select("wanted", F.col("text").cast("binary").alias("text"))
     cut = F.explode("wanted").alias("w")
     piece = F.substring("text", F.col("w.start").cast("int") + 1, F.col("w.count") + length - 1)
-    surroundings = stored(texts.select("text", cut).select("w.*", piece.alias("bytes")))
+    surroundings = written(texts.select("text", cut).select("w.*", piece.alias("bytes")))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settled(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -276,7 +291,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     partly = few.unionByName(many).filter("size(places) > 0").join(different.filter("n = 1").select("anchor", "whole"), ["anchor", "whole"])
 
     repeated = suspected.join(everything.unionByName(partly), ["anchor", "whole"])
-    spans = repeated.groupBy("doc").agg(F.collect_list(F.struct("start", "count", "places")).alias("spans"))
+    spans = written(repeated.groupBy("doc").agg(F.collect_list(F.struct("start", "count", "places")).alias("spans")))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -299,5 +314,6 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
                 yield pa.RecordBatch.from_arrays(row, [key, "n_bytes", "n_removed", "n_spans", "kept"])
 
     key_type = docs.schema[key].dataType.simpleString()
-    told = rows.join(spans, "doc", "left").select("doc.key", F.col("text").cast("binary").alias("text"), "spans")
+    told = among(rows, spans).join(spans, "doc", "left").unionByName(among(rows, spans, False), allowMissingColumns=True)
+    told = told.select("doc.key", F.col("text").cast("binary").alias("text"), "spans")
     return told.mapInArrow(cut_out, f"`{key}` {key_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
