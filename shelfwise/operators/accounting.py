@@ -35,6 +35,10 @@ CONTRIBUTION_ACCOUNTS = (
 )
 REVENUE = ("sales", "preorder_sales", "preorder_revenue")
 DEDUCTIONS = ("sales_discounts", "refunds", "sales_allowances", "chargebacks")
+PRODUCT_COST = ("direct_product_cost", "purchase_price_variance", "production_outsourcing", "freight_inward", "demo_spoilage")
+FULFILMENT_COST = ("outbound_freight_shipping", "shipping_supplies", "postage", "cc_processing_fees", "royalty_expense")
+MARKETING_COST = ("performance_marketing", "advertising", "commissions", "external_commission_expense",
+                  "promotional_giveaways", "prepaid_advertising")
 
 # Sort order of account classes in the journal summary; other classes come last (6).
 CLASS_ORDER = (("Income", 1), ("Expense", 2), ("Asset", 3), ("Liability", 4), ("Equity", 5))
@@ -58,6 +62,30 @@ def contribution_margin(je: DataFrame, p: Params, accounts=CONTRIBUTION_ACCOUNTS
     return daily.withColumn("net_sales", (revenue - F.abs(deductions)).cast("decimal(28,2)"))
 
 
+def channel_contribution_margin(je: DataFrame, inv: DataFrame, p: Params) -> DataFrame:
+    """Contribution margin per month and sales channel. A ledger line belongs to the channel of the
+    invoice line that it posts, or to none; over all channels, each group equals the ledger."""
+    codes = {name: code for code, name in CONTRIBUTION_ACCOUNTS}
+    lines = unnest(posted_entries(je, p), "lines", ["account_code", "debit", "credit", "invoice_line_id"],
+                   keep=[F.trunc("date", "month").alias("month")], outer=False)
+    lines = lines.where(F.col("account_code").isin(*codes.values()))
+    channels = unnest(inv, "lines", {"id": "invoice_line_id", "sale_order_channel_name": "channel_name"}, outer=False)
+    channels = channels.where(F.col("invoice_line_id").isNotNull()).groupBy("invoice_line_id").agg(F.max("channel_name").alias("channel_name"))
+    amount = F.coalesce(F.col("credit"), F.lit(0)) - F.coalesce(F.col("debit"), F.lit(0))
+
+    def group(names: tuple[str, ...], label: str) -> Column:
+        return T.sum_if(F.col("account_code").isin(*[codes[n] for n in names]), amount).alias(label)
+
+    sums = lines.join(channels, "invoice_line_id", "left").groupBy("month", "channel_name").agg(
+        group(REVENUE, "revenue"), group(DEDUCTIONS, "deductions"), group(PRODUCT_COST, "product_cost"),
+        group(FULFILMENT_COST, "fulfilment_cost"), group(MARKETING_COST, "marketing_cost"))
+    net = (F.col("revenue") - F.abs("deductions")).cast("decimal(28,4)")
+    margin = F.col("net_sales") + F.col("product_cost") + F.col("fulfilment_cost") + F.col("marketing_cost")
+    return sums.withColumn("net_sales", net).select(
+        "month", "channel_name", "revenue", "deductions", "net_sales", "product_cost", "fulfilment_cost", "marketing_cost",
+        margin.cast("decimal(28,4)").alias("contribution_margin"))
+
+
 def _class_order(account_class: Column) -> Column:
     out = F.lit(6)
     for name, rank in reversed(CLASS_ORDER):

@@ -7,11 +7,14 @@ shipment header are applied before the moves are flattened.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import terms as T
 from shelfwise.functions.nested import unnest
+from shelfwise.functions.running import running_sums
 from shelfwise.params import Params
 
 ROLES = {"picker": "picked_at", "packer": "packed_at", "shipper": "shipped_at"}
@@ -197,10 +200,11 @@ def shipment_throughput(shp: DataFrame, p: Params) -> DataFrame:
         T.utc_date(F.col("shipped_at")).alias("shipped_on"), F.lit(p.instant).cast("timestamp").alias("refreshed_at"))
 
 
-def worker_targets(shp: DataFrame, so: DataFrame, p: Params, role: str = "picker") -> DataFrame:
+def worker_targets(shp: DataFrame, so: DataFrame | None, p: Params, role: str = "picker") -> DataFrame:
     """Per named worker of ``role`` over the last three months of retail, order-linked moves:
     hours worked (per local day, last minus first event, summed and rounded to 2 places), days
-    worked and units on moves of known sales orders; shippers also count distinct shipments.
+    worked and units. Pickers and packers are listed, and their units counted, for moves of known sales
+    orders; shippers for all, with the number of shipments.
 
     Pickers are timed in the picker zone on done pickings, the others in the
     worker zone; pickers and packers skip cancelled shipments, shippers need
@@ -216,28 +220,61 @@ def worker_targets(shp: DataFrame, so: DataFrame, p: Params, role: str = "picker
         cond = F.col("state") != "cancel"
     if role == "picker":
         cond = cond & (F.col("picking_status") == "done")
+    since = p.months_back(3)
+    # local days lie within a day of the same UTC days; this wider range reaches the scan
+    cond = cond & T.utc_date_between(F.col(event), since - dt.timedelta(days=1), p.as_of + dt.timedelta(days=1))
     local = T.local_clock(F.col(event), zone)
-    heads = shp.where(cond & T.human(F.col(role), p)).select(
-        "id", F.col(role).alias("worker"), local.alias("local_at"), "moves")
-    heads = heads.where(T.utc_date(F.col("local_at")).between(F.lit(p.months_back(3)), F.lit(p.as_of)))
-    moves = unnest(heads, "moves", ["order_id", "order_channel_name", "quantity"],
-                   keep=["id", "worker", "local_at"], outer=False)
-    moves = moves.where(F.col("order_id").isNotNull() & T.retail(F.col("order_channel_name"), p))
-    orders = so.select(F.col("id").alias("order_id"), F.lit(True).alias("known")).distinct()
-    moves = moves.join(orders, "order_id", "left")
+    moves = unnest(shp.where(cond & T.human(F.col(role), p)), "moves", ["order_id", "order_channel_name", "quantity"],
+                   keep=["id", F.col(role).alias("worker"), local.alias("local_at")], outer=False)
+    moves = moves.where(T.utc_date(F.col("local_at")).between(F.lit(since), F.lit(p.as_of))
+                        & F.col("order_id").isNotNull() & T.retail(F.col("order_channel_name"), p))
+    if role == "shipper":
+        moves = moves.withColumn("known", F.lit(True))
+    else:
+        orders = so.select(F.col("id").alias("order_id"), F.lit(True).alias("known")).distinct()
+        moves = moves.join(orders, "order_id", "left")
     days = moves.groupBy("worker", T.utc_date(F.col("local_at")).alias("day")).agg(
         T.hours_between(F.max("local_at"), F.min("local_at")).alias("hours"),
         F.sum(F.when(F.col("known"), F.col("quantity"))).alias("units"),
-        F.count("known").alias("known"),
-        *([F.count_distinct(F.when(F.col("known"), F.col("id"))).alias("shipments")] if role == "shipper" else []))
+        F.count("known").alias("known"), F.count_distinct("id").alias("shipments"))
+    # a shipment is shipped at one instant, so no two days share one
     return days.groupBy(F.col("worker").alias(role)).agg(
         F.round(F.sum("hours"), 2).alias("total_hours_worked"),
         F.count(F.lit(1)).alias("days_worked"),
         F.sum("units").cast("decimal(28,4)").alias("total_quantity"),
-        *([F.sum("shipments").alias("shipments")] if role == "shipper" else []),
+        *([F.sum("shipments").alias("total_shipment_count")] if role == "shipper" else []),
         F.sum("known").alias("known")).where("known > 0").drop("known")
 
 
+def packer_targets(shp: DataFrame, so: DataFrame, p: Params) -> DataFrame:
+    """Hours, days and units of each packer over the last three months."""
+    return worker_targets(shp, so, p, "packer")
+
+
+def shipper_targets(shp: DataFrame, p: Params) -> DataFrame:
+    """Hours, days, units and shipments of each shipper over the last three months."""
+    return worker_targets(shp, None, p, "shipper")
+
+
+def stock_allocation(shp: DataFrame, cur: DataFrame, p: Params) -> DataFrame:
+    """Share a code's available stock out among the shipments that wait for it: urgent ones first, then
+    by planned date and id. A shipment gets what those before it left."""
+    heads = shp.where((F.col("state") == "waiting") & T.in_period(F.col("planned_date"), p))
+    moves = unnest(heads, "moves", ["move_type", "state", "product_code", "quantity"],
+                   keep=[F.col("id").alias("shipment_id"), "priority", "planned_date"], outer=False)
+    moves = moves.where((F.col("move_type") == "picking") & (F.col("state") == "draft") & F.col("product_code").isNotNull() & (F.col("quantity") > 0))
+    turn = F.when(F.col("priority").isin("0", "1", "2"), 2 - F.col("priority").cast("int")).otherwise(3)
+    wanted = moves.groupBy("shipment_id", turn.alias("turn"), "planned_date", "product_code").agg(F.sum("quantity").cast("decimal(28,4)").alias("units"))
+    # a code that many shipments wait for is summed in chunks of one urgency and day
+    summed = running_sums(wanted, ["product_code"], [F.col(c) for c in ("turn", "planned_date", "shipment_id")],
+                          {"__turn": F.col("turn"), "__day": F.col("planned_date")}, {"so_far": F.col("units")})
+    stock = cur.groupBy("product_code").agg(F.sum("quantity_available").alias("stock"))
+    held = F.greatest(F.coalesce("stock", F.lit(0)), F.lit(0)) - (F.col("so_far") - F.col("units"))
+    rows = summed.join(stock, "product_code", "left").withColumn("allocated", F.least("units", F.greatest(held, F.lit(0))).cast("decimal(28,4)"))
+    rows = rows.select("shipment_id", "product_code", "units", "allocated", (F.col("units") - F.col("allocated")).cast("decimal(28,4)").alias("short"))
+    return rows.withColumn("ships_complete", F.max("short").over(Window.partitionBy("shipment_id")) == 0)
+
+
 def product_sales_summary(so: DataFrame) -> DataFrame:
     """Per product code over all orders: the latest order date with a line of it and units ordered.
 

@@ -8,7 +8,7 @@ WITH orders AS (
 b AS (
   SELECT *, greatest(age, 1) - 1 AS a1 FROM orders
 )
-SELECT order_id, state, order_date,
+SELECT id AS order_id, state, order_date,
   CAST(CASE WHEN state = 'processing' THEN age END AS INTEGER) AS order_age_days,
   CASE WHEN state IS NOT NULL AND state <> 'processing' THEN NULL WHEN age >= 120 THEN '120+'
        ELSE CAST(floor(a1 / 15) * 15 + 1 AS BIGINT) || '-' || CAST((floor(a1 / 15) + 1) * 15 AS BIGINT) END AS days_15,

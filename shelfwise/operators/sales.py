@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from shelfwise.functions import buckets, terms
 from shelfwise.functions.joins import keep_all_left
 from shelfwise.functions.nested import unnest
-from shelfwise.params import Params
+from shelfwise.params import Params, minus_years
 
 T = terms
 
@@ -33,9 +33,9 @@ def order_lines(
     until=None,
     dedup: bool = True,
 ) -> DataFrame:
-    """Lines of orders dated in [since, until] (default: the period), one copy per order id."""
+    """Lines of orders dated in [since, until] (default: the period; False: no bound), one copy per order id."""
     since = p.period_start if since is None else since
-    cond = F.col("order_date") >= F.lit(since)
+    cond = F.lit(True) if since is False else F.col("order_date") >= F.lit(since)
     if until is not False:
         cond = cond & (F.col("order_date") <= F.lit(p.period_end if until is None else until))
     keep = list(dict.fromkeys(["id", *header]))
@@ -116,8 +116,8 @@ def order_age_columns(order_date, state, p: Params) -> list:
 def open_order_aging(so: DataFrame, p: Params) -> DataFrame:
     """Age in days of each processing order in the period with 15/30/60/90-day buckets."""
     orders = (so.where(T.in_period(F.col("order_date"), p))
-              .select("id", "order_id", "state", "order_date").dropDuplicates(["id"]))
-    return orders.select("order_id", "state", "order_date",
+              .select("id", "state", "order_date").dropDuplicates(["id"]))
+    return orders.select(F.col("id").alias("order_id"), "state", "order_date",
                          *order_age_columns(F.col("order_date"), F.col("state"), p))
 
 
@@ -237,54 +237,45 @@ def first_shipped(shp: DataFrame) -> DataFrame:
 
 
 def sales_line_metrics(so: DataFrame, shp: DataFrame, p: Params) -> DataFrame:
-    """Per period sales line: twelve measures, profit margin, a shipped/open legend from the
-    earliest shipment, and the open-order aging columns. An order without lines keeps one row
-    with NULL measures."""
-    header = ["order_id", "order_number", "order_date", "state", "channel_name", "warehouse_name",
-              "customer_id", "customer_name", "sales_person_name", "shipment_address_city",
-              "shipment_region_name", "shipment_country_name"]
-    fields = {"id": "line_id", "line_type": "line_type", "product_id": "product_id",
-              "product_code": "product_code", "product_name": "product_name", "quantity": "qty",
-              "list_price": "list_price", "unit_price": "unit_price",
+    """Per period sales line: twelve measures, profit margin, whether it was shipped, and the open-order
+    aging columns. An order without lines keeps one row with NULL measures."""
+    header = ["order_id", "order_number", "order_date", "state", "channel_name", "customer_id", "customer_name",
+              "sales_person_name", "shipment_address_city", "shipment_region_name", "shipment_country_name",
+              "shipping_start_date", "shipping_end_date"]
+    fields = {"id": "sale_line_id", "line_type": "sale_type", "product_id": "product_id", "product_code": "product_code",
+              "quantity": "qty", "list_price": "list_price", "unit_price": "unit_price",
               "cost_price_cpny_ccy_cache": "cost", "gross_profit_cpny_ccy_cache": "profit"}
     df = order_lines(so, p, header, fields)
     q, lp, up = F.col("qty"), F.col("list_price"), F.col("unit_price")
-    state, lt, code = F.col("state"), F.col("line_type"), F.col("product_code")
-    live = T.live(state)
-    sold = T.sold(lt, state, code, p)
-    no_ship = T.not_ship(code, p)
-    sale, ret = lt == "sale", lt == "return"
-    g = T.gross(q, lp)
-    has_line = F.col("line_id").isNotNull()
+    state, code = F.col("state"), F.col("product_code")
+    live, goods = T.live(state), T.not_ship(code, p)
+    sale, returned = F.col("sale_type") == "sale", F.col("sale_type") == "return"
+    gross = T.gross(q, lp)
+    has_line = F.coalesce(*[F.col(f).cast("string") for f in fields.values()]).isNotNull()
 
-    def m(cond, value, name, dtype="decimal(28,4)"):
-        return F.when(has_line, T.when0(cond, value)).cast(dtype).alias(name)
+    def measure(name, cond, value):
+        return F.when(has_line, T.when0(cond, value)).cast("decimal(28,4)").alias(name)
 
     measures = [
-        m(sold, g, "gross_sales"),
-        m(sold, F.col("profit"), "gross_profit"),
-        m(sold, F.col("cost"), "cogs"),
-        m(sold, q, "quantity"),
-        m((lp > up) & no_ship, T.markdown(q, lp, up), "discounts"),
-        m(sale & live & T.ship(code, p), g, "shipping"),
-        m(ret & live, F.abs(g), "returned"),
-        m(ret & live, F.abs(q), "returned_units"),
-        m(sale & (state == "done"), g, "value_shipped"),
-        m(sale & (state == "processing") & no_ship, q, "quantity_open_orders"),
-        m(sale & (state == "cancel") & no_ship, q, "quantity_cancel_orders"),
-        m(sale & (state == "cancel"), g, "gross_cancel_orders"),
+        measure("gross_sales", sale & live & goods, gross),
+        measure("discounts", goods & (lp > up), T.markdown(q, lp, up)),
+        measure("gross_profit", sale & live & goods, F.col("profit")),
+        measure("cogs", sale & live & goods, F.col("cost")),
+        measure("shipping", sale & live & T.ship(code, p), gross),
+        measure("returned", returned & live, F.abs(gross)),
+        measure("quantity_units", sale & live & goods, q),
+        measure("returned_units", returned & live, F.abs(q)),
+        measure("value_shipped", sale & (state == "done"), gross),
+        measure("quantity_open_orders", sale & goods & (state == "processing"), q),
+        measure("quantity_cancel_orders", sale & goods & (state == "cancel"), q),
+        measure("gross_cancel_orders", sale & (state == "cancel"), gross),
     ]
-    lines = df.select(*header, "line_id", "line_type", "product_id", "product_code", "product_name",
-                      "list_price", "unit_price", *measures)
-    shipped = first_shipped(shp)
-    out = lines.join(shipped, lines["line_id"] == shipped["order_line_id"], "left").drop("order_line_id")
-    return out.select(
-        "*",
-        T.ratio(F.col("gross_profit"), F.col("gross_sales")).alias("profit_margin"),
-        *order_age_columns(F.col("order_date"), F.col("state"), p),
-        F.when(F.col("shipped_at").isNull(), F.lit("Sales (Open Orders)")).otherwise(
-            F.lit("Sales (Shipped)")).alias("legend"),
-    )
+    lines = df.select(*header, "sale_line_id", "sale_type", "product_id", "product_code", "list_price", "unit_price", *measures)
+    shipped = first_shipped(shp).withColumnRenamed("order_line_id", "sale_line_id")
+    legend = F.when(F.col("shipped_at").isNull(), "Sales (Open Orders)").otherwise("Sales (Shipped)")
+    return lines.join(shipped, "sale_line_id", "left").select(
+        *lines.columns, T.ratio(F.col("gross_profit"), F.col("gross_sales")).alias("profit_margin"), legend.alias("legend"),
+        *order_age_columns(F.col("order_date"), F.col("state"), p))
 
 
 def first_sold_dates(so: DataFrame, p: Params) -> DataFrame:
@@ -389,3 +380,33 @@ def launch_window_sales(prod: DataFrame, so: DataFrame, p: Params) -> DataFrame:
         (z("gross_sales") - z("cost")).cast(d).alias("gross_margin"),
         (z("gross_sales") - z("returns") - z("discount") - z("cost")).cast(d).alias("net_margin"),
     )
+
+
+def sales_summary(so: DataFrame, p: Params) -> DataFrame:
+    """Monthly sales with subtotals for every mix of channel, category and country, beside the same
+    month of the year before (for as_of's own month only up to the same day).
+
+    Lines are summed per order before the eight groupings; a line also counts once, a year later, as
+    last year's sales, so both years come from one pass."""
+    split = ["channel_name", "product_category", "country"]
+    first = minus_years(p.period_start, 1).replace(day=1)
+    lines = order_lines(so, p, ["id", "order_date", "state", "customer_id", "channel_name", "shipment_country_name"],
+                        ["line_type", "product_code", "product_category", "quantity", "list_price"], outer=False, since=first)
+    lines = lines.where(T.sold(F.col("line_type"), F.col("state"), F.col("product_code"), p))
+    lines = lines.withColumnRenamed("shipment_country_name", "country")
+    month = F.trunc("order_date", "month")
+    to_date = F.dayofmonth("order_date") <= p.as_of.day
+    orders = lines.withColumns({c: F.coalesce(c, F.lit("(Blank)")) for c in split}).groupBy("id", "customer_id", month.alias("month"), to_date.alias("to_date"), *split).agg(
+        F.sum("quantity").alias("units"), F.sum(T.gross(F.col("quantity"), F.col("list_price"))).alias("gross"))
+    own = orders.where(F.col("month") >= F.lit(p.period_start.replace(day=1))).withColumn("own", F.lit(True))
+    later = F.add_months("month", 12)
+    before = orders.where((later < F.lit(p.month_start)) | ((later == F.lit(p.month_start)) & F.col("to_date")))
+    before = before.select(later.alias("month"), *split, F.col("gross").alias("last_year"))
+    both = own.drop("to_date").unionByName(before, allowMissingColumns=True)
+    subsets = [[c for k, c in enumerate(split) if n >> k & 1] for n in range(8)]
+    sums = both.groupingSets([["month", *s] for s in subsets], "month", *split).agg(
+        F.count_distinct("id").alias("orders"), F.count_distinct("customer_id").alias("customers"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("decimal(28,4)").alias("units"),
+        F.coalesce(F.sum("gross"), F.lit(0)).cast("decimal(38,8)").alias("gross_sales"),
+        F.coalesce(F.sum("last_year"), F.lit(0)).cast("decimal(38,8)").alias("last_year_sales"))
+    return sums.where("orders > 0")

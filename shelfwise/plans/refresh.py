@@ -132,13 +132,13 @@ def buildable_master_data_refresh(spark: SparkSession, source_dir: str, params:
                                   output_dir: str | None = None) -> DataFrame:
     r = Refresh(spark, source_dir, params, output_dir)
     t, p = r.t, r.p
-    aging = r.write("warehouse_aging", I.warehouse_aging(t.supplier_shipments, t.manufacturing_orders,
-                                                         t.internal_shipments, t.inventory_current, t.products, p))
-    costs = r.write("product_cost_master", P.product_cost_master(t.products, t.account_invoices, t.purchase_orders,
-                                                                 t.supplier_shipments, p))
-    master = r.write("product_master", C.product_master(t.products))
-    main = r.write("item_master", M.item_master(master, t.products, t.product_suppliers, t.supplier_shipments,
-                                                t.inventory_current, t.purchase_orders, aging, costs))
+    aging = r.write("inventory_aging", I.inventory_aging(t.supplier_shipments, t.manufacturing_orders,
+                                                         t.inventory_current, t.products, p))
+    r.later("product_cost_master", P.product_cost_master(t.products, t.account_invoices, t.purchase_orders,
+                                                         t.supplier_shipments, p))
+    r.later("product_master", C.product_master(t.products))
+    main = r.write("item_master", M.item_master(t.products, t.product_suppliers, t.supplier_shipments,
+                                                t.manufacturing_orders, t.inventory_current, t.purchase_orders, p, aging))
     r.later("sales_lines", S.sales_lines(t.sales_orders, p))
     r.later("launch_window_sales", S.launch_window_sales(t.products, t.sales_orders, p))
     r.later("daily_product_sales", S.daily_product_sales(t.sales_orders, p))
@@ -179,7 +179,7 @@ def merchandise_analysis_refresh(spark: SparkSession, source_dir: str, params: P
     r.later("product_key_results", M.product_key_results(t.products, t.sales_orders, t.inventory_current,
                                                          t.purchase_orders, p))
     r.later("current_inventory", I.current_inventory(t.inventory_current, t.inventory_moves, p))
-    r.later("purchase_order_lines", P.purchase_order_lines(t.purchase_orders, p))
+    r.later("purchase_order_lines", P.purchase_order_lines(t.purchase_orders, p, purchase_only=False))
     r.later("product_fields", C.product_dim_dedup_ids(t.products))
     r.later("attribute_name_pivot", C.attribute_name_pivot(t.products, p, dedup=True, merch_only=True))
     return r.done(main)
@@ -240,8 +240,8 @@ def picker_packer_shipper_refresh(spark: SparkSession, source_dir: str, params:
     r = Refresh(spark, source_dir, params, output_dir)
     t, p = r.t, r.p
     main = r.write("picker_targets", FU.worker_targets(t.shipments, t.sales_orders, p, "picker"))
-    r.later("packer_targets", FU.worker_targets(t.shipments, t.sales_orders, p, "packer"))
-    r.later("shipper_targets", FU.worker_targets(t.shipments, t.sales_orders, p, "shipper"))
+    r.later("packer_targets", FU.packer_targets(t.shipments, t.sales_orders, p))
+    r.later("shipper_targets", FU.shipper_targets(t.shipments, p))
     for role in FU.ROLES:
         r.write(f"{role}_hourly_activity", FU.worker_hourly_activity(t.shipments, t.sales_orders, p, role))
     r.later("shipment_throughput", FU.shipment_throughput(t.shipments, p))

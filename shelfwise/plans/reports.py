@@ -8,10 +8,16 @@ collects it.
 from __future__ import annotations
 
 import hashlib
+import inspect
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import accounting as A
+from shelfwise.operators import balances as B
 from shelfwise.operators import catalog as C
+from shelfwise.operators import customers as CU
+from shelfwise.operators import forecast as FC
 from shelfwise.operators import fulfilment as FU
 from shelfwise.operators import inventory as I
 from shelfwise.operators import invoicing as IV
@@ -19,102 +25,88 @@ from shelfwise.operators import merchandising as M
 from shelfwise.operators import purchasing as P
 from shelfwise.operators import quality as Q
 from shelfwise.operators import sales as S
+from shelfwise.operators import tracing as TR
 from shelfwise.params import Params
 from shelfwise.sources import audit as AU
 from shelfwise.sources.sinks import default_output_dir, shared_dir, write_report
-from shelfwise.sources.tables import ErpTables
+from shelfwise.sources.tables import ErpTables, read_table
 from shelfwise.streaming import jobs as ST
 
 
-def _setup(spark: SparkSession, source_dir: str, params: Params | None):
-    return ErpTables(spark, source_dir), params or Params()
+def report(operator: Callable[..., DataFrame], *tables: str) -> Callable[..., DataFrame]:
+    """``operator`` over some extracts as a job of ``(spark, source_dir, params=None)``. Options of the
+    operator can be given by name."""
+    takes_params = "p" in inspect.signature(operator).parameters
 
+    def job(spark: SparkSession, source_dir: str, params: Params | None = None, **options) -> DataFrame:
+        extracts = ErpTables(spark, source_dir)
+        if takes_params:
+            options["p"] = params or Params()
+        return operator(*[extracts[name] for name in tables], **options)
 
-# Sales and merchandising
-
-
-def sales_lines(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return S.sales_lines(t.sales_orders, p)
+    job.__name__, job.__doc__ = operator.__name__, operator.__doc__
+    return job
 
 
-def daily_product_sales(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return S.daily_product_sales(t.sales_orders, p)
+# Sales and merchandising
 
 
-def reorder_demand(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return S.reorder_demand(t.sales_orders, p)
+sales_lines = report(S.sales_lines, "sales_orders")
+daily_product_sales = report(S.daily_product_sales, "sales_orders")
+reorder_demand = report(S.reorder_demand, "sales_orders")
+order_product_index = report(S.order_product_index, "sales_orders")
+order_dates = report(S.order_dates, "sales_orders")
+open_order_aging = report(S.open_order_aging, "sales_orders")
+margin_analysis = report(S.margin_analysis, "sales_orders")
+discount_analysis = report(S.discount_analysis, "sales_orders")
+product_order_sales = report(S.product_order_sales, "products", "sales_orders")
+sales_line_metrics = report(S.sales_line_metrics, "sales_orders", "shipments")
+sales_summary = report(S.sales_summary, "sales_orders")
+launch_window_sales = report(S.launch_window_sales, "products", "sales_orders")
 
 
-def order_product_index(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return S.order_product_index(t.sales_orders, p)
+# Customers and forecasts
 
 
-def order_dates(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return S.order_dates(t.sales_orders, p)
+customer_cohorts = report(CU.customer_cohorts, "sales_orders")
+products_bought_together = report(CU.products_bought_together, "sales_orders")
+demand_forecast = report(FC.demand_forecast, "sales_orders")
+demand_backtest = report(FC.demand_backtest, "sales_orders")
 
 
-def open_order_aging(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return S.open_order_aging(t.sales_orders, p)
+# Documents followed from line to line
 
 
-def margin_analysis(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return S.margin_analysis(t.sales_orders, p)
+order_to_cash = report(TR.order_to_cash, "sales_orders", "shipments", "account_invoices", "journal_entries")
+purchase_three_way_match = report(TR.purchase_three_way_match, "purchase_orders", "supplier_shipments", "account_invoices")
+supplier_scorecard = report(TR.supplier_scorecard, "purchase_orders", "supplier_shipments")
 
 
-def discount_analysis(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return S.discount_analysis(t.sales_orders, p)
+def document_link_audit(spark: SparkSession, source_dir: str, params: Params | None = None,
+                        output_dir: str | None = None) -> DataFrame:
+    """Write the references between documents that point at nothing, and count them per kind."""
+    tables = {name: read_table(spark, source_dir, name) for link in TR.LINKS.values() for name in (link[0], link[4])}
+    path = write_report(TR.broken_references(tables), output_dir or default_output_dir(spark), "broken_references", (params or Params()).as_of)
+    return TR.link_audit(tables, spark.read.schema("link string, source string, value bigint").parquet(path))
 
 
-def product_order_sales(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return S.product_order_sales(t.products, t.sales_orders, p)
+# Ledger
 
 
-def launch_window_sales(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return S.launch_window_sales(t.products, t.sales_orders, p)
+channel_contribution_margin = report(A.channel_contribution_margin, "journal_entries", "account_invoices")
+trial_balance = report(B.trial_balance, "journal_entries")
 
 
 # Inventory
 
 
-def demand_velocity(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return I.demand_velocity(t.sales_orders, p)
-
-
-def current_inventory(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return I.current_inventory(t.inventory_current, t.inventory_moves, p)
-
-
-def net_stock_movement(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return I.net_stock_movement(t.inventory_moves, p)
-
-
-def bin_transfers(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return I.bin_transfers(t.inventory_moves, p)
-
-
-def listing_cutbacks(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return I.listing_cutbacks(t.products, t.inventory_current, p)
-
-
-def warehouse_aging(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return I.warehouse_aging(t.supplier_shipments, t.manufacturing_orders, t.internal_shipments,
-                             t.inventory_current, t.products, p)
+stock_balance_history = report(B.stock_balance_history, "inventory_current", "inventory_moves", "products")
+demand_velocity = report(I.demand_velocity, "sales_orders")
+current_inventory = report(I.current_inventory, "inventory_current", "inventory_moves")
+net_stock_movement = report(I.net_stock_movement, "inventory_moves")
+bin_transfers = report(I.bin_transfers, "inventory_moves")
+listing_cutbacks = report(I.listing_cutbacks, "products", "inventory_current")
+warehouse_aging = report(I.warehouse_aging, "supplier_shipments", "manufacturing_orders", "internal_shipments", "inventory_current", "products")
 
 
 def aging_bands(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
@@ -122,208 +114,74 @@ def aging_bands(spark: SparkSession, source_dir: str, params: Params | None = No
     return I.aging_bands(warehouse_aging(spark, source_dir, params), by_warehouse=True)
 
 
-def inventory_aging(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return I.inventory_aging(t.supplier_shipments, t.manufacturing_orders, t.inventory_current, t.products, p)
-
-
-def inventory_overview(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return I.inventory_overview(t.inventory_current, t.inventory_moves, t.sales_orders, p)
+inventory_aging = report(I.inventory_aging, "supplier_shipments", "manufacturing_orders", "inventory_current", "products")
+inventory_overview = report(I.inventory_overview, "inventory_current", "inventory_moves", "sales_orders")
 
 
 # Purchasing
 
 
-def purchase_order_lines(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return P.purchase_order_lines(t.purchase_orders, p)
-
-
-def supplier_shipment_lines(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return P.supplier_shipment_lines(t.supplier_shipments, p)
-
-
-def receipts_to_po(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return P.receipts_to_po(t.supplier_shipments, t.purchase_orders, p)
-
-
-def supplier_lead_time(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return P.supplier_lead_time(t.purchase_orders, t.supplier_shipments, t.products, p)
-
-
-def over_under_received(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return P.over_under_received(t.purchase_orders, t.supplier_shipments, p)
-
-
-def over_under_received_by_line(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return P.over_under_received_by_line(t.purchase_orders, t.supplier_shipments, p)
-
-
-def supplier_ranking(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return P.supplier_ranking(t.product_suppliers)
-
-
-def product_cost_master(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return P.product_cost_master(t.products, t.account_invoices, t.purchase_orders, t.supplier_shipments, p)
-
-
-def initial_markup(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return P.initial_markup(t.products, t.purchase_orders, t.account_invoices, p)
+purchase_order_lines = report(P.purchase_order_lines, "purchase_orders")
+supplier_shipment_lines = report(P.supplier_shipment_lines, "supplier_shipments")
+receipts_to_po = report(P.receipts_to_po, "supplier_shipments", "purchase_orders")
+supplier_lead_time = report(P.supplier_lead_time, "purchase_orders", "supplier_shipments", "products")
+over_under_received = report(P.over_under_received, "purchase_orders", "supplier_shipments")
+over_under_received_by_line = report(P.over_under_received_by_line, "purchase_orders", "supplier_shipments")
+supplier_ranking = report(P.supplier_ranking, "product_suppliers")
+product_cost_master = report(P.product_cost_master, "products", "account_invoices", "purchase_orders", "supplier_shipments")
+replenishment_plan = report(M.replenishment_plan, "products", "sales_orders", "purchase_orders", "supplier_shipments", "inventory_current", "product_suppliers")
+item_master = report(M.item_master, "products", "product_suppliers", "supplier_shipments", "manufacturing_orders", "inventory_current", "purchase_orders")
+product_last_prices = report(M.product_last_prices, "products", "account_invoices", "purchase_orders", "supplier_shipments")
+initial_markup = report(P.initial_markup, "products", "purchase_orders", "account_invoices")
 
 
 # Fulfilment and warehouse labour
 
 
-def customer_shipment_lines(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return FU.customer_shipment_lines(t.shipments, p)
-
-
-def order_channels(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return FU.order_channels(t.shipments)
-
-
-def worker_hourly_activity(spark: SparkSession, source_dir: str, params: Params | None = None,
-                           role: str = "picker") -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return FU.worker_hourly_activity(t.shipments, t.sales_orders, p, role)
-
-
-def items_waiting(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return FU.items_waiting(t.shipments, t.sales_orders, t.products, t.inventory_current, p)
-
-
-def items_assigned(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return FU.items_assigned(t.shipments, t.products, p)
+customer_shipment_lines = report(FU.customer_shipment_lines, "shipments")
+order_channels = report(FU.order_channels, "shipments")
+worker_hourly_activity = report(FU.worker_hourly_activity, "shipments", "sales_orders")
+items_waiting = report(FU.items_waiting, "shipments", "sales_orders", "products", "inventory_current")
+packer_targets = report(FU.packer_targets, "shipments", "sales_orders")
+shipper_targets = report(FU.shipper_targets, "shipments")
+stock_allocation = report(FU.stock_allocation, "shipments", "inventory_current")
+items_assigned = report(FU.items_assigned, "shipments", "products")
 
 
 # Product catalogue
 
 
-def product_dim(spark: SparkSession, source_dir: str, params: Params | None = None,
-                merch_only: bool = False, with_prices: bool = False) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return C.product_dim(t.products, p, merch_only, with_prices)
-
-
-def product_dim_dedup_ids(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return C.product_dim_dedup_ids(t.products)
-
-
-def product_avg_prices(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return C.product_avg_prices(t.products)
-
-
-def product_stock_dim(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return C.product_stock_dim(t.products, t.inventory_current, p)
-
-
-def product_master(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return C.product_master(t.products)
-
-
-def attributes_long(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return C.attributes_long(t.products)
-
-
-def attribute_slots(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return C.attribute_slots(t.products)
-
-
-def attribute_slot_pivot(spark: SparkSession, source_dir: str, params: Params | None = None,
-                         merch_only: bool = False) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return C.attribute_slot_pivot(t.products, p, merch_only)
-
-
-def attribute_name_pivot(spark: SparkSession, source_dir: str, params: Params | None = None,
-                         dedup: bool = False, merch_only: bool = False) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return C.attribute_name_pivot(t.products, p, dedup, merch_only)
-
-
-def attributes_dense(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return C.attributes_dense(t.products)
+product_dim = report(C.product_dim, "products")
+product_dim_dedup_ids = report(C.product_dim_dedup_ids, "products")
+product_avg_prices = report(C.product_avg_prices, "products")
+product_stock_dim = report(C.product_stock_dim, "products", "inventory_current")
+product_master = report(C.product_master, "products")
+attributes_long = report(C.attributes_long, "products")
+attribute_slots = report(C.attribute_slots, "products")
+attribute_slot_pivot = report(C.attribute_slot_pivot, "products")
+attribute_name_pivot = report(C.attribute_name_pivot, "products")
+attributes_dense = report(C.attributes_dense, "products")
 
 
 # Invoices
 
 
-def invoice_line_refs(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return IV.invoice_line_refs(t.account_invoices, p)
-
-
-def vendor_invoice_lines(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return IV.vendor_invoice_lines(t.account_invoices, t.purchase_orders, p)
-
-
-def paid_invoice_tax(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return IV.paid_invoice_tax(t.account_invoices, p)
-
-
-def invoice_tax(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return IV.invoice_tax(t.account_invoices, p)
+invoice_line_refs = report(IV.invoice_line_refs, "account_invoices")
+vendor_invoice_lines = report(IV.vendor_invoice_lines, "account_invoices", "purchase_orders")
+paid_invoice_tax = report(IV.paid_invoice_tax, "account_invoices")
+invoice_tax = report(IV.invoice_tax, "account_invoices")
 
 
 # Data-quality extracts
 
 
-def dq_customer_shipments(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return Q.dq_customer_shipments(t.shipments, p)
-
-
-def dq_sales_orders(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return Q.dq_sales_orders(t.sales_orders, t.shipments, p)
-
-
-def dq_purchase_orders(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return Q.dq_purchase_orders(t.purchase_orders, t.supplier_shipments, t.manufacturing_orders, p)
-
-
-def dq_supplier_invoices(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return Q.dq_supplier_invoices(t.account_invoices, t.purchase_orders, p)
-
-
-def dq_supplier_shipments(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return Q.dq_supplier_shipments(t.supplier_shipments, p)
-
-
-def dq_products(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return Q.dq_products(t.products)
-
-
-def dq_inventory(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return Q.dq_inventory(t.inventory_current, t.inventory_moves, t.sales_orders, p)
+dq_customer_shipments = report(Q.dq_customer_shipments, "shipments")
+dq_sales_orders = report(Q.dq_sales_orders, "sales_orders", "shipments")
+dq_purchase_orders = report(Q.dq_purchase_orders, "purchase_orders", "supplier_shipments", "manufacturing_orders")
+dq_supplier_invoices = report(Q.dq_supplier_invoices, "account_invoices", "purchase_orders")
+dq_supplier_shipments = report(Q.dq_supplier_shipments, "supplier_shipments")
+dq_products = report(Q.dq_products, "products")
+dq_inventory = report(Q.dq_inventory, "inventory_current", "inventory_moves", "sales_orders")
 
 
 # Streams: each runs its streaming job over what has arrived, then returns the job's table
@@ -376,6 +234,4 @@ def extract_load_audit(spark: SparkSession, source_dir: str, params: Params | No
     return spark.read.parquet(path)
 
 
-def product_key_results(spark: SparkSession, source_dir: str, params: Params | None = None) -> DataFrame:
-    t, p = _setup(spark, source_dir, params)
-    return M.product_key_results(t.products, t.sales_orders, t.inventory_current, t.purchase_orders, p)
+product_key_results = report(M.product_key_results, "products", "sales_orders", "inventory_current", "purchase_orders")

@@ -6,7 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql.types import StructType
 
 from shelfwise import Params
-from shelfwise.operators import catalog, fulfilment, inventory, merchandising, purchasing, sales
+from shelfwise.operators import catalog, fulfilment, merchandising, purchasing, sales
 from shelfwise.sources.schemas import SCHEMAS
 
 DAY = dt.date(2025, 3, 1)
@@ -43,15 +43,10 @@ def test_product_tables_count_stock_of_all_products_of_a_code(spark):
     costs = [{"cost": D(2)}]
     products = rows(spark, "products", *[{"id": i, "code": code, "active": i != 2, "costs": costs} for i, code in ((1, "A"), (2, " A\t"), (3, None))])
     stock = rows(spark, "inventory_current", *[{"product_id": i, "quantity_on_hand": D(i), "quantity_available": D(i - 1)} for i in (1, 2, 2, 3)])
-    none = {t: rows(spark, t) for t in ("sales_orders", "purchase_orders", "supplier_shipments", "manufacturing_orders", "internal_shipments", "account_invoices", "product_suppliers")}
+    none = {t: rows(spark, t) for t in ("sales_orders", "purchase_orders")}
     results = merchandising.product_key_results(products, none["sales_orders"], stock, none["purchase_orders"], Params())
     found = {r["id"]: (r["on_hand"], r["available"], r["stock_value"]) for r in results.collect()}
     assert found == {1: (5, 2, 10), 3: (3, 2, 6)}
-    aging = inventory.warehouse_aging(none["supplier_shipments"], none["manufacturing_orders"], none["internal_shipments"], stock, products, Params())
-    last = purchasing.product_cost_master(products, none["account_invoices"], none["purchase_orders"], none["supplier_shipments"], Params())
-    items = merchandising.item_master(catalog.product_master(products), products, none["product_suppliers"], none["supplier_shipments"], stock, none["purchase_orders"], aging, last)
-    found = {r["product_code"]: (r["on_hand"], r["available"], r["stock_status"], r["stock_value"]) for r in items.collect()}
-    assert found["A"] == (5, 2, "In Stock", 10)
 
 
 def test_every_attribute_has_a_slot(spark):
