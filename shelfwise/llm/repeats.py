@@ -29,7 +29,7 @@ from shelfwise.functions.materialize import written
 from shelfwise.llm.columnar import mix, pieces, texts_of
 from shelfwise.llm.sieve import passing, sieve
 
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 20
 SORT_BYTES = 4 << 20
 SURROUNDINGS = 10_000
 BASE = 0x5851F42D4C957F2D
@@ -246,9 +246,13 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     wanted = different.join(shared, "anchor").select("anchor", "whole", "one.*", (F.col("surroundings") > SURROUNDINGS).alias("many"))
     wanted = written(wanted.groupBy("doc").agg(F.collect_list(F.struct("anchor", "whole", "start", "count", "ahead", "many")).alias("wanted")))
     texts = among(rows, wanted).join(wanted, "doc").select("wanted", F.col("text").cast("binary").alias("text"))
-    cut = F.explode("wanted").alias("w")
-    piece = F.substring("text", F.col("w.start").cast("int") + 1, F.col("w.count") + length - 1)
-    surroundings = written(texts.select("text", cut).select("w.*", piece.alias("bytes")))
+
+    def with_bytes(w: F.Column) -> F.Column:
+        piece = F.substring("text", w["start"].cast("int") + 1, w["count"] + length - 1)
+        return F.struct(*[w[c].alias(c) for c in ("anchor", "whole", "count", "ahead", "many")], piece.alias("bytes"))
+
+    # pieces are cut before they become rows, so no row carries a whole text along
+    surroundings = written(texts.select(F.explode(F.transform("wanted", with_bytes)).alias("w")).select("w.*"))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settled(table: pa.Table) -> Iterator[pa.RecordBatch]:
