@@ -30,7 +30,8 @@ from shelfwise.llm.columnar import mix, pieces, texts_of
 from shelfwise.llm.sieve import passing, sieve
 
 SLAB_BYTES = 1 << 20
-SORT_BYTES = 4 << 20
+SORT_BYTES = 1 << 20
+REPLY_BYTES = 8 << 20
 SURROUNDINGS = 10_000
 BASE = 0x5851F42D4C957F2D
 ORDER_BITS = 22
@@ -299,23 +300,28 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                text = np.frombuffer(batch.column("text")[k].as_buffer() or b"", np.uint8)
-                turns = np.zeros(len(text) + 1, np.int64)
-                spans = batch.column("spans")[k].values
-                if spans is not None:
-                    start, count, places = (spans.field(c) for c in ("start", "count", "places"))
-                    whole = pc.is_null(places).to_numpy(zero_copy_only=False)
-                    starts, counts = start.to_numpy(), count.to_numpy()
-                    np.add.at(turns, starts[whole], 1)
-                    np.add.at(turns, starts[whole] + counts[whole] + length - 1, -1)
-                    single = np.repeat(starts, pc.fill_null(pc.list_value_length(places), 0).to_numpy()) + places.flatten().to_numpy()
-                    np.add.at(turns, single, 1)
-                    np.add.at(turns, single + length, -1)
-                gone = np.cumsum(turns[:-1]) > 0
-                runs = int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
-                row = [batch.column("key").slice(k, 1), pa.array([len(text)]), pa.array([int(gone.sum())]), pa.array([runs]), pa.array([text[~gone].tobytes()])]
-                yield pa.RecordBatch.from_arrays(row, [key, "n_bytes", "n_removed", "n_spans", "kept"])
+            done, first, size = [], 0, 0
+            spans = batch.column("spans")
+            start, count, places = (spans.values.field(c) for c in ("start", "count", "places"))
+            starts, counts, bounds = start.to_numpy(), count.to_numpy(), spans.offsets.to_numpy()
+            whole, place_bounds, place = pc.is_null(places).to_numpy(zero_copy_only=False), places.offsets.to_numpy(), places.values.to_numpy()
+            for k, text in enumerate(batch.column("text")):
+                text = np.frombuffer(text.as_buffer() or b"", np.uint8)
+                kept, removed, runs = text, 0, 0
+                if bounds[k] < bounds[k + 1]:
+                    own = slice(bounds[k], bounds[k + 1])
+                    all_of, of = whole[own], starts[own]
+                    single = np.repeat(of, np.diff(place_bounds[bounds[k] : bounds[k + 1] + 1])) + place[place_bounds[own.start] : place_bounds[own.stop]]
+                    turns = np.bincount(np.concatenate((of[all_of], single)), minlength=len(text) + 1)
+                    turns -= np.bincount(np.concatenate((of[all_of] + counts[own][all_of] + length - 1, single + length)), minlength=len(text) + 1)
+                    gone = np.cumsum(turns[:-1]) > 0
+                    kept, removed, runs = text[~gone], int(gone.sum()), int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
+                done.append((len(text), removed, runs, kept.tobytes()))
+                size += len(kept)
+                if size > REPLY_BYTES or k == batch.num_rows - 1:
+                    columns = [pa.array(c, t) for c, t in zip(zip(*done, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
+                    yield pa.RecordBatch.from_arrays([batch.column("key").slice(first, len(done)), *columns], [key, "n_bytes", "n_removed", "n_spans", "kept"])
+                    done, first, size = [], k + 1, 0
 
     key_type = docs.schema[key].dataType.simpleString()
     told = among(rows, spans).join(spans, "doc", "left").unionByName(among(rows, spans, False), allowMissingColumns=True)
