@@ -55,6 +55,12 @@ def unnest(
     )
 
 
+def only(array: str, *fields: str) -> Column:
+    """``array`` with only some fields of its structs, under its own name. A lambda over a raw array
+    makes the scan read every field; over this one, just these."""
+    return F.arrays_zip(*[F.col(f"{array}.{f}").alias(f) for f in fields]).alias(array)
+
+
 def sorted_array(array: Column, key: str, descending: bool = False) -> Column:
     """Array of structs sorted by field ``key``, NULL keys last."""
 

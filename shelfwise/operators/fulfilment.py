@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import terms as T
-from shelfwise.functions.nested import unnest
+from shelfwise.functions.nested import only, unnest
 from shelfwise.functions.running import running_sums
 from shelfwise.params import Params
 
@@ -40,16 +40,16 @@ def order_channels(shp: DataFrame) -> DataFrame:
     return moves.where(F.col("order_channel_id").isNotNull()).distinct()
 
 
-def _customer_handoff(moves: Column) -> Column:
+def _customer_handoff() -> Column:
     """The shipment has an outgoing move from an output zone to the customer."""
-    return F.exists(moves, lambda m: (m["move_type"] == "outgoing")
+    return F.exists(only("moves", "move_type", "from_location_name", "to_location_name"), lambda m: (m["move_type"] == "outgoing")
                     & m["from_location_name"].contains("Output")
                     & (m["to_location_name"] == "Customer"))
 
 
 def sold_order_ids(so: DataFrame) -> DataFrame:
     """Ids of sales orders with at least one line of type 'sale'."""
-    return so.where(F.exists("lines", lambda l: l["line_type"] == "sale")).select("id")
+    return so.where(F.exists("lines.line_type", lambda kind: kind == "sale")).select("id")
 
 
 def worker_hourly_activity(shp: DataFrame, so: DataFrame, p: Params, role: str = "picker") -> DataFrame:
@@ -60,7 +60,7 @@ def worker_hourly_activity(shp: DataFrame, so: DataFrame, p: Params, role: str =
             & T.human(F.col(role), p)
             & T.utc_date_between(F.col(event), p.months_back(6), p.as_of))
     if role != "picker":
-        cond = cond & _customer_handoff(F.col("moves"))
+        cond = cond & _customer_handoff()
     moves = unnest(shp.where(cond), "moves", ["order_id", "order_channel_name"],
                    keep=["id", role, event], outer=False)
     moves = moves.where(T.retail(F.col("order_channel_name"), p))
@@ -148,7 +148,8 @@ def _outgoing_per_order(shp: DataFrame, header: list, outer: bool) -> DataFrame:
     The moves are filtered to outgoing ones on the shipment row; with ``outer``
     a shipment without any keeps one row with NULL order, channel and sums.
     """
-    staged = shp.select(*header, F.filter("moves", lambda m: m["move_type"] == "outgoing").alias("moves"))
+    staged = shp.select(*header, F.filter(only("moves", "move_type", "order_id", "order_channel_name", "quantity", "unit_price"),
+                                             lambda m: m["move_type"] == "outgoing").alias("moves"))
     moves = unnest(staged, "moves", {"order_id": "order_id", "order_channel_name": "channel_name",
                                      "quantity": "quantity", "unit_price": "unit_price"}, keep=header, outer=outer)
     return moves.groupBy(*header, "order_id", "channel_name").agg(

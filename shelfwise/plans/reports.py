@@ -212,14 +212,22 @@ def stock_position_stream(spark: SparkSession, source_dir: str, params: Params |
                           output_dir: str | None = None) -> DataFrame:
     target = stream_target(spark, source_dir, "stock_positions", output_dir)
     _run(ST.stock_positions(spark, source_dir, target))
-    return ST.read_table(spark, target)
+    return ST.read_table(spark, target, ST.POSITIONS)
 
 
 def daily_channel_sales_stream(spark: SparkSession, source_dir: str, params: Params | None = None,
                                output_dir: str | None = None) -> DataFrame:
     target = stream_target(spark, source_dir, "daily_channel_sales", output_dir)
     _run(ST.daily_channel_sales(spark, source_dir, target, params))
-    return ST.read_table(spark, target)
+    return ST.read_table(spark, target, ST.DAILY_SALES)
+
+
+def order_fulfilment_stream(spark: SparkSession, source_dir: str, params: Params | None = None,
+                            output_dir: str | None = None) -> DataFrame:
+    """Bring the fulfilment table up to date with the orders and shipments that have arrived, and return it."""
+    target = stream_target(spark, source_dir, "order_fulfilment", output_dir)
+    _run(ST.order_fulfilment(spark, source_dir, target, params))
+    return ST.fulfilment_status(ST.read_table(spark, target, ST.FULFILMENT))
 
 
 # Extract load check

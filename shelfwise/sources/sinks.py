@@ -55,20 +55,21 @@ def write_version(df: DataFrame, folder: str) -> str:
     return path
 
 
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest committed version under ``folder``, or None when there is none."""
+def committed_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders under ``folder`` whose write committed."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return None
-    names = sorted((s.getPath().getName() for s in fs.listStatus(root)
-                    if s.isDirectory() and s.getPath().getName().startswith(VERSION_PREFIX)), reverse=True)
-    for name in names:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}/_SUCCESS")):
-            return f"{folder.rstrip('/')}/{name}"
-    return None
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+    return [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{n}/_SUCCESS"))]
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest committed version under ``folder``, or None when there is none."""
+    names = [n for n in committed_folders(spark, folder) if n.startswith(VERSION_PREFIX)]
+    return f"{folder.rstrip('/')}/{max(names)}" if names else None
 
 
 def write_report(df: DataFrame, output_dir: str, report: str, as_of: dt.date) -> str:
