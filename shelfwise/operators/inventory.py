@@ -89,11 +89,11 @@ def move_legs(mov: DataFrame) -> DataFrame:
 def net_stock_movement(mov: DataFrame, p: Params, days: int = 30) -> DataFrame:
     """Per product: done units moved into minus out of warehouses over the ``days`` days ending
     at the latest such movement on or before as_of. A net movement, not a balance."""
-    done = unique_moves(mov.where((F.col("state") == "done") & (F.col("effective_date") <= F.lit(p.as_of))))
-    legs = move_legs(done)
-    latest = legs.select(F.max("effective_date")).scalar()
-    window = legs.where(F.col("effective_date").between(F.date_sub(latest, days), latest))
-    return window.groupBy("product_id").agg(F.sum("units").cast("decimal(28,4)").alias("quantity_on_hand"))
+    done = mov.where((F.col("state") == "done") & (F.col("effective_date") <= F.lit(p.as_of)))
+    latest = move_legs(done).select(F.max("effective_date")).scalar()
+    # repeated deliveries are removed from the window only, not from all history
+    window = unique_moves(done.where(F.col("effective_date").between(F.date_sub(latest, days), latest)))
+    return move_legs(window).groupBy("product_id").agg(F.sum("units").cast("decimal(28,4)").alias("quantity_on_hand"))
 
 
 def bin_transfers(mov: DataFrame, p: Params) -> DataFrame:
@@ -150,7 +150,7 @@ def receipts(ss: DataFrame, mo: DataFrame, xfer: DataFrame | None, p: Params) ->
     are merged."""
     cols = ["source_document", "doc_id", "number", "receipt_date", "product_code", "warehouse_code",
             "warehouse_id", "cost_price", "quantity"]
-    created = T.in_period(T.utc_date(F.col("create_date")), p)
+    created = T.utc_date_between(F.col("create_date"), p.period_start, p.period_end)
     sup = unnest(ss.where((F.col("state") == "done") & created), "moves",
                  ["product_code", "cost_price", "quantity", "from_location_type", "to_location_type", "order_id"],
                  keep=["id", "number", "effective_date", "warehouse_code", "warehouse_id"], outer=False)

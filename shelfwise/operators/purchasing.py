@@ -34,8 +34,7 @@ def purchase_order_lines(po: DataFrame, p: Params, purchase_only: bool = True) -
 
 def supplier_shipment_lines(ss: DataFrame, p: Params) -> DataFrame:
     """Inbound moves coming from suppliers, for shipments created in the period or undated."""
-    created = T.utc_date(F.col("create_date"))
-    heads = ss.where(T.in_period(created, p) | F.col("create_date").isNull())
+    heads = ss.where(T.utc_date_between(F.col("create_date"), p.period_start, p.period_end) | F.col("create_date").isNull())
     moves = unnest(
         heads, "moves",
         {"state": "move_state", "order_number": "order_number", "order_line_id": "order_line_id",
@@ -70,7 +69,7 @@ def receipts_to_po(ss: DataFrame, po: DataFrame, p: Params) -> DataFrame:
     """Received units per inbound shipment, purchase line, product and move state since the
     first of this month two years ago, with the non-cancelled purchase order's date."""
     since = p.month_start.replace(year=p.month_start.year - 2)
-    heads = ss.where(T.utc_date(F.col("create_date")) >= F.lit(since))
+    heads = ss.where(F.col("create_date") >= F.lit(T.utc_day_instants(since)))
     moves = unnest(heads, "moves", {"order_line_id": "order_line_id", "product_code": "product_code",
                                     "state": "move_state", "quantity": "quantity"},
                    keep=[F.col("id").alias("shipment_id"), "number"], outer=False)
@@ -86,7 +85,8 @@ def receipts_to_po(ss: DataFrame, po: DataFrame, p: Params) -> DataFrame:
 def _round2_half_away(total: F.Column, n: F.Column) -> F.Column:
     """total / n rounded to 2 places, halves away from zero, in exact integer arithmetic."""
     s = total.cast("decimal(38,0)")
-    mag = F.floor((F.abs(s) * 200 + n) / (n * 2))
+    whole = F.abs(s) * 200 + n
+    mag = F.call_function("div", whole - F.pmod(whole, n * 2), n * 2)
     return (F.signum(s) * mag / 100).cast("double")
 
 
@@ -100,12 +100,12 @@ def supplier_lead_time(po: DataFrame, ss: DataFrame, prod: DataFrame, p: Params)
                                      F.col("po_product_code").alias("product_code"))
     samples = moves.join(lines, "order_line_id", "inner")
     active = prod.where(F.col("active")).select(F.col("id").alias("prod_id"), F.col("code").alias("product_code"))
-    joined = samples.join(active, "product_code", "inner")
     d_po = F.datediff(F.col("effective_date"), F.col("purchase_date"))
     d_ss = F.datediff(F.col("effective_date"), F.col("ss_created"))
-    g = joined.groupBy("prod_id", "product_code").agg(
+    # samples are summed per code first, so a code that many products share isn't joined move by move
+    g = samples.groupBy("product_code").agg(
         F.sum(d_po).alias("s_po"), F.count(d_po).alias("n_po"),
-        F.sum(d_ss).alias("s_ss"), F.count(d_ss).alias("n_ss"))
+        F.sum(d_ss).alias("s_ss"), F.count(d_ss).alias("n_ss")).join(active, "product_code")
     po_mean = F.when(F.col("n_po") > 0, _round2_half_away(F.col("s_po"), F.col("n_po")))
     ss_mean = F.when(F.col("n_ss") > 0, _round2_half_away(F.col("s_ss"), F.col("n_ss")))
     return g.select("prod_id", "product_code", po_mean.alias("avg_lead_time"),
@@ -137,8 +137,7 @@ def over_under_received(po: DataFrame, ss: DataFrame, p: Params) -> DataFrame:
         "ss_id", "supplier_name", "product_code", "ss_effective_date", "state_mov", "ss_quantity").distinct()
     pairs = lines.join(rec, "product_code", "inner")
     return pairs.select("po_number", "ss_id", "supplier_name", "product_code", "purchase_date",
-                        "requested_shipping_date", "po_quantity", "ss_effective_date", "state_mov",
-                        "ss_quantity").distinct()
+                        "requested_shipping_date", "po_quantity", "ss_effective_date", "state_mov", "ss_quantity")
 
 
 def over_under_received_by_line(po: DataFrame, ss: DataFrame, p: Params) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from shelfwise.functions import terms as T
 from shelfwise.functions.documents import first_row_marker
-from shelfwise.functions.nested import fan_out, sorted_array, unnest
+from shelfwise.functions.nested import fan_out, only, sorted_array, unnest
 from shelfwise.operators.inventory import inventory_overview
 from shelfwise.operators.purchasing import po_line_supplier
 from shelfwise.operators.sales import order_lines
@@ -115,7 +115,7 @@ def dq_supplier_invoices(inv: DataFrame, po: DataFrame, p: Params) -> DataFrame:
     counts as missing."""
     heads = inv.where((F.col("invoice_type") == "in") & T.in_period(F.col("invoice_date"), p)).select(
         F.col("id").alias("invoice_id"), "invoice_number", "invoice_date", "state", "contact_name",
-        sorted_array(F.col("lines"), "id").alias("lines"))
+        sorted_array(only("lines", "id", "product_code", "amount", "purchase_line_id"), "id").alias("lines"))
     lines = unnest(heads, "lines", {"id": "line_id", "product_code": "product_code", "amount": "amount",
                                     "purchase_line_id": "purchase_line_id"},
                    keep=["invoice_id", "invoice_number", "invoice_date", "state", "contact_name"],
@@ -166,7 +166,7 @@ def dq_customer_invoices(inv: DataFrame, so: DataFrame, p: Params) -> DataFrame:
     the empty string count as missing."""
     heads = inv.where((F.col("invoice_type") == "out") & T.in_period(F.col("invoice_date"), p)).select(
         F.col("id").alias("invoice_id"), "invoice_number", "invoice_date", "state",
-        sorted_array(F.col("lines"), "id").alias("lines"))
+        sorted_array(only("lines", "id", "product_code", "amount", "sale_order_id"), "id").alias("lines"))
     lines = unnest(heads, "lines", {"id": "line_id", "product_code": "product_code", "amount": "amount",
                                     "sale_order_id": "sale_order_id"},
                    keep=["invoice_id", "invoice_number", "invoice_date", "state"], outer=True, position="pos")

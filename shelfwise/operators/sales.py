@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from shelfwise.functions import buckets, terms
 from shelfwise.functions.joins import keep_all_left
+from shelfwise.functions.materialize import stored
 from shelfwise.functions.nested import unnest
 from shelfwise.params import Params, minus_years
 
@@ -321,7 +322,7 @@ def product_order_sales(prod: DataFrame, so: DataFrame, p: Params) -> DataFrame:
     cutoff = p.as_of + dt.timedelta(days=7)
     products = prod.where(T.utc_date(F.col("create_date")) <= F.lit(cutoff)).select(
         F.col("id").alias("product_id"), F.col("code").alias("product_code"))
-    groups = _order_product_measures(so, p)
+    groups = stored(_order_product_measures(so, p))  # the join reads it twice
     joined = keep_all_left(products, groups, ["product_code"])
     d = "decimal(28,4)"
     return joined.select(
@@ -349,16 +350,20 @@ def launch_window_sales(prod: DataFrame, so: DataFrame, p: Params) -> DataFrame:
     q, lp, up = F.col("quantity"), F.col("list_price"), F.col("unit_price")
     sale = F.col("line_type") == "sale"
     returned = (F.col("line_type") == "return") & (q < 0)
-    joined = products.join(lines, "product_code", "inner").where(
-        F.col("order_date").between(F.col("launch_date"), F.date_add(F.col("launch_date"), p.launch_window_days)))
-    g = joined.groupBy("product_id", "product_code", "launch_date").agg(
-        T.sum_if(sale & (q >= 0), q).alias("gross_units"),
-        T.sum_if(sale & (q >= 0) & (lp != 0), T.gross(q, lp)).alias("gross_sales"),
-        T.sum_if(sale & (q >= 0), F.col("cost_price_cpny_ccy_cache")).alias("cost"),
-        T.sum_if(returned, F.abs(q)).alias("returned_units"),
-        F.abs(T.sum_if(returned, F.col("untaxed_amount_cpny_ccy_cache"))).cast("decimal(28,4)").alias("returns"),
-        T.sum_if(sale & (q >= 0) & (lp != 0) & (lp > up), T.markdown(q, lp, up)).alias("discount"),
+    # lines are summed per code and day first, so a code that many products share is joined day by day
+    exact = "decimal(38,8)"
+    days = lines.groupBy("product_code", "order_date").agg(
+        T.sum_if(sale & (q >= 0), q, exact).alias("gross_units"),
+        T.sum_if(sale & (q >= 0) & (lp != 0), T.gross(q, lp), exact).alias("gross_sales"),
+        T.sum_if(sale & (q >= 0), F.col("cost_price_cpny_ccy_cache"), exact).alias("cost"),
+        T.sum_if(returned, F.abs(q), exact).alias("returned_units"),
+        T.sum_if(returned, F.col("untaxed_amount_cpny_ccy_cache"), exact).alias("returns"),
+        T.sum_if(sale & (q >= 0) & (lp != 0) & (lp > up), T.markdown(q, lp, up), exact).alias("discount"),
     )
+    joined = products.join(days, "product_code", "inner").where(
+        F.col("order_date").between(F.col("launch_date"), F.date_add(F.col("launch_date"), p.launch_window_days)))
+    sums = {c: F.sum(c).cast("decimal(28,4)") for c in ("gross_units", "gross_sales", "cost", "returned_units", "returns", "discount")}
+    g = joined.groupBy("product_id", "product_code", "launch_date").agg(*[v.alias(c) for c, v in sums.items()]).withColumn("returns", F.abs("returns"))
     sold_products = g.drop("product_code", "launch_date")
     # One aggregate row per product at most, so a plain left join cannot meet a hot key.
     all_products = products.join(sold_products, "product_id", "left")
