@@ -3,7 +3,8 @@
 Seven rules look at a text and each votes good, bad or not at all. No rule decides alone:
 expectation-maximisation over all documents' votes estimates how often each rule is right, and
 a document stays if the votes, weighed by these accuracies, make good quality more probable
-than bad. A document without a bad vote therefore always stays.
+than bad. A document without a bad vote therefore always stays, and several good votes outweigh a
+bad one. No rule depends on the language.
 
 Only the number of documents per vote pattern reaches Spark's driver, 3 ** 7 rows at most.
 """
@@ -23,14 +24,11 @@ from pyspark.sql import functions as F
 from shelfwise.llm.columnar import pieces, sums, texts_of, word_keys, words
 
 WINDOW = 8
+#: No rule is trusted to call fewer good documents bad than this, so good votes can outweigh one bad one.
+FALSE_ALARMS = 0.02
 SYMBOLS = b"#*$%&|<>"
-#: Frequent function words of English, French, German and Spanish.
-FUNCTION_WORDS = (
-    "the of and to in is that it for on was be with as by this are or at from "
-    "le la les de des du et un une en que qui dans pour pas sur au par "
-    "der die das und zu den von mit ist ein eine nicht auf im dem sich "
-    "el los las y del por con para su se no una es lo"
-).split()
+#: Punctuation around words, also that of Chinese and Japanese.
+PUNCTUATION = ".,;:!?\"'()«»„“”…。、，！？；：「」（）"
 MEASURES = (
     "n_words",
     "word_chars",
@@ -40,9 +38,9 @@ MEASURES = (
     "n_lines",
     "n_alpha_words",
     "n_upper_words",
-    "n_function_words",
+    "n_seen_words",
 )
-RULES = ("symbols", "repeats", "lines", "letters", "capitals", "function_words", "word_length")
+RULES = ("symbols", "repeats", "lines", "letters", "capitals", "common_words", "word_length")
 
 
 class VoteModel(NamedTuple):
@@ -65,8 +63,9 @@ def measures(texts: pa.Array) -> dict[str, np.ndarray]:
     """
     codes, distinct, bounds = words(texts)
     n = np.diff(bounds)
-    bare = pc.utf8_trim(distinct, characters=".,;:!?\"'()")
-    known = pc.is_in(pc.utf8_lower(bare), value_set=pa.array(FUNCTION_WORDS))
+    bare = pc.utf8_trim(distinct, characters=PUNCTUATION)
+    of_word = np.repeat(np.arange(len(n)), n)
+    seen = pd.Series(codes.astype(np.int64) * len(texts) + of_word).duplicated().to_numpy()
 
     def count(of_word: pa.Array) -> np.ndarray:
         return sums(of_word.to_numpy(zero_copy_only=False)[codes], bounds)
@@ -94,7 +93,7 @@ def measures(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_lines": sums(filled[line], line_bounds),
         "n_alpha_words": count(pc.utf8_is_alpha(bare)),
         "n_upper_words": count(pc.and_(pc.utf8_is_upper(bare), pc.greater(pc.utf8_length(bare), 1))),
-        "n_function_words": count(known),
+        "n_seen_words": sums(seen, bounds),
     }
 
 
@@ -125,7 +124,7 @@ def votes(m: dict[str, np.ndarray]) -> np.ndarray:
 
     symbols, repeats = m["n_symbols"] / n, m["n_repeat_words"] / n
     same_lines = m["n_dup_lines"] / np.maximum(m["n_lines"], 1)
-    letters, capitals, function = m["n_alpha_words"] / n, m["n_upper_words"] / n, m["n_function_words"] / n
+    letters, capitals, seen = m["n_alpha_words"] / n, m["n_upper_words"] / n, m["n_seen_words"] / n
     length = m["word_chars"] / n
     return np.stack(
         [
@@ -134,7 +133,8 @@ def votes(m: dict[str, np.ndarray]) -> np.ndarray:
             vote((same_lines == 0) & (m["n_lines"] > 1), (same_lines > 0.3) & (m["n_lines"] >= 5)),
             vote(letters > 0.9, letters < 0.6),
             vote(capitals < 0.1, capitals > 0.5),
-            vote(function > 0.08, (function < 0.01) & (m["n_words"] >= 100)),
+            # prose in any language comes back to its common words; lists of codes or names don't
+            vote(seen > 0.2, (seen < 0.05) & (m["n_words"] >= 100)),
             vote((length > 3.5) & (length < 8), (length < 2.5) | (length > 14)),
         ],
         axis=1,
@@ -175,8 +175,8 @@ def fit(measured: DataFrame, steps: int = 50) -> VoteModel:
             return model
         good = weight / (1 + np.exp(-np.clip(model.log_odds(pattern), -50, 50)))
         bad = weight - good
-        false = np.clip((good @ (pattern < 0) + 1) / (good @ (pattern != 0) + 50), 1e-4, 0.25)
-        true = np.clip((bad @ (pattern < 0) + 4) / (bad @ (pattern != 0) + 10), 0.3, 0.99)
+        false = np.clip((good @ (pattern < 0) + 1) / (good @ (pattern != 0) + 50), FALSE_ALARMS, 0.25)
+        true = np.clip((bad @ (pattern < 0) + 4) / (bad @ (pattern != 0) + 10), 0.3, 0.9)
         share = np.clip((good.sum() + 8) / (weight.sum() + 10), 0.5, 0.99)
     raise ValueError("steps must not be negative")
 
