@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import terms as T
@@ -77,3 +77,39 @@ def demand_backtest(so: DataFrame, p: Params, weeks: int = 8) -> DataFrame:
         F.sum("forecast").alias("forecast"), F.sum("sold").alias("sold"),
         F.sum(F.pow(F.col("forecast") - F.col("sold"), 2)).alias("squared_error"),
         F.sum(F.pow(F.col("plain") - F.col("sold"), 2)).alias("plain_squared_error"))
+
+
+HORIZON_DAYS = 90
+#: Days before as_of at which the past is looked at as if it were today; 0 is today.
+ORIGINS = (0, 90, 180, 270)
+#: A group of past customers counts beside this many average ones, so small groups say little.
+PRIOR_CUSTOMERS = 50
+
+
+def repurchase_forecast(so: DataFrame, p: Params) -> DataFrame:
+    """How probably each customer of the last 364 days buys again within 90 days.
+
+    Customers are grouped by how often and how lately they bought. The share of each group that did buy
+    again is counted at three earlier dates, all of whose 90 days lie before as_of, and small groups
+    are drawn towards the average."""
+    since = p.as_of - dt.timedelta(days=364 + max(ORIGINS))
+    lines = order_lines(so, p, ["id", "customer_id", "order_date", "state"], ["line_type", "product_code"], outer=False, since=since)
+    sold = T.sold(F.col("line_type"), F.col("state"), F.col("product_code"), p)
+    orders = lines.where(sold & F.col("customer_id").isNotNull()).select("id", "customer_id", "order_date").distinct()
+
+    origin = F.explode(F.array(*[F.lit(o) for o in ORIGINS])).alias("origin")
+    seen = orders.select("customer_id", origin, F.datediff(F.lit(p.as_of), "order_date").alias("age"))
+    seen = seen.withColumn("age", F.col("age") - F.col("origin")).where(F.col("age").between(-HORIZON_DAYS, 363))
+    customers = seen.groupBy("customer_id", "origin").agg(
+        F.count_if(F.col("age") >= 0).alias("orders"), F.min(F.when(F.col("age") >= 0, F.col("age"))).alias("last"),
+        F.max((F.col("age") < 0).cast("int")).alias("again")).where("orders > 0")
+
+    def step(value: Column, *limits: int) -> Column:
+        return sum(((value > limit).cast("int") for limit in limits), F.lit(0))
+
+    customers = customers.withColumn("often", step(F.col("orders"), 1, 2, 3, 5, 10)).withColumn("lately", step(F.col("last"), 30, 90, 180))
+    past = customers.where("origin > 0")
+    average = F.coalesce(past.select(F.avg("again")).scalar(), F.lit(0.5))
+    groups = past.groupBy("often", "lately").agg(F.sum("again").alias("bought"), F.count(F.lit(1)).alias("n"))
+    now = customers.where("origin = 0").join(groups, ["often", "lately"], "left").fillna(0, ["bought", "n"])
+    return now.select("customer_id", "orders", ((F.col("bought") + average * PRIOR_CUSTOMERS) / (F.col("n") + PRIOR_CUSTOMERS)).alias("probability"))

@@ -326,6 +326,57 @@ def aging_bands(layers: DataFrame, by_warehouse: bool = True) -> DataFrame:
     )
 
 
+# --- cost of goods ---------------------------------------------------------------------
+
+UNIT_BLOCK = 1000  # units of a product that one group of the cost join covers
+
+
+def unit_blocks(rows: DataFrame) -> DataFrame:
+    """Rows over units ``first`` to ``last`` of a product, cut where a block of units ends."""
+    block = F.explode(F.sequence(F.floor(F.col("first") / UNIT_BLOCK).cast("long"), F.ceil(F.col("last") / UNIT_BLOCK).cast("long") - 1)).alias("block")
+    cut = rows.select("*", block)
+    return cut.withColumns({"first": F.greatest("first", F.col("block") * UNIT_BLOCK), "last": F.least("last", (F.col("block") + 1) * UNIT_BLOCK)})
+
+
+def fifo_cost_of_goods(shp: DataFrame, ss: DataFrame, mo: DataFrame, p: Params) -> DataFrame:
+    """What the goods of each shipment cost when they were received, first in first out.
+
+    Units of a product are numbered in the order of receipt, and again in the order of shipping; unit n
+    shipped is unit n received. Receipts and shipments are matched within blocks of numbers, so a
+    hot product spreads over many groups."""
+    def usable(moves: DataFrame) -> DataFrame:
+        return moves.where(F.col("product_code").isNotNull() & (F.col("quantity") > 0))
+
+    fields = ["product_code", "quantity", "cost_price", "from_location_type", "to_location_type"]
+    until = (F.col("state") == "done") & (F.col("effective_date") <= F.lit(p.as_of))
+    bought = unnest(ss.where(until), "moves", [*fields, "order_id"], keep=["effective_date"], outer=False)
+    bought = bought.where((F.col("from_location_type") == "supplier") & F.col("order_id").isNotNull()).drop("order_id")
+    made = unnest(mo.where(until), "moves", fields, keep=["effective_date"], outer=False).where(F.col("from_location_type") == "production")
+    received = usable(bought.unionByName(made).where(F.col("to_location_type") == "storage"))
+    priced = F.when(F.col("cost_price").isNotNull(), F.col("quantity"))
+    layers = received.groupBy("product_code", "effective_date").agg(
+        F.sum("quantity").alias("units"), (F.sum(priced * F.col("cost_price")).cast("double") / F.sum(priced).cast("double")).alias("unit_cost"))
+    layers = running_sums(layers, ["product_code"], [F.col("effective_date")], {"__month": F.trunc("effective_date", "month")}, {"last": F.col("units")})
+    layers = unit_blocks(layers.withColumn("first", F.col("last") - F.col("units")))
+
+    shipped = shp.where((F.col("state") == "done") & (F.col("shipped_at") < F.lit(T.utc_day_instants(p.as_of + dt.timedelta(days=1)))))
+    moves = usable(unnest(shipped, "moves", ["move_type", "product_code", "quantity", "unit_price"],
+                          keep=[F.col("id").alias("shipment_id"), "shipped_at"], outer=False).where(F.col("move_type") == "outgoing"))
+    issues = moves.groupBy("shipment_id", "product_code", "shipped_at").agg(
+        F.sum("quantity").cast("decimal(28,4)").alias("units"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0)).cast("decimal(38,8)").alias("revenue"))
+    issues = stored(running_sums(issues, ["product_code"], [F.col("shipped_at"), F.col("shipment_id")], {"__day": T.utc_date(F.col("shipped_at"))}, {"last": F.col("units")}))
+    wanted = unit_blocks(issues.select("shipment_id", "product_code", "last", (F.col("last") - F.col("units")).alias("first")))
+
+    held = layers.where(F.col("unit_cost").isNotNull()).select("product_code", "block", "unit_cost", F.col("first").alias("from"), F.col("last").alias("to"))
+    both = F.least("last", "to") - F.greatest("first", "from")
+    costs = wanted.join(held, ["product_code", "block"]).withColumn("both", both).where("both > 0").groupBy("shipment_id", "product_code").agg(
+        F.sum(F.col("both").cast("double") * F.col("unit_cost")).alias("cost"), F.sum("both").alias("costed"))
+    return issues.join(costs, ["shipment_id", "product_code"], "left").select(
+        "shipment_id", "product_code", "shipped_at", "units", "revenue", F.coalesce("cost", F.lit(0.0)).alias("cost"),
+        (F.col("units") - F.coalesce("costed", F.lit(0))).cast("decimal(28,4)").alias("uncosted_units"))
+
+
 # --- stock overview -----------------------------------------------------------------
 
 

@@ -71,6 +71,7 @@ launch_window_sales = report(S.launch_window_sales, "products", "sales_orders")
 customer_cohorts = report(CU.customer_cohorts, "sales_orders")
 products_bought_together = report(CU.products_bought_together, "sales_orders")
 demand_forecast = report(FC.demand_forecast, "sales_orders")
+repurchase_forecast = report(FC.repurchase_forecast, "sales_orders")
 demand_backtest = report(FC.demand_backtest, "sales_orders")
 
 
@@ -115,6 +116,7 @@ def aging_bands(spark: SparkSession, source_dir: str, params: Params | None = No
 
 
 inventory_aging = report(I.inventory_aging, "supplier_shipments", "manufacturing_orders", "inventory_current", "products")
+fifo_cost_of_goods = report(I.fifo_cost_of_goods, "shipments", "supplier_shipments", "manufacturing_orders")
 inventory_overview = report(I.inventory_overview, "inventory_current", "inventory_moves", "sales_orders")
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from shelfwise import Params
-from shelfwise.operators import accounting, balances, customers, forecast, fulfilment, merchandising, sales, tracing
+from shelfwise.operators import accounting, balances, customers, forecast, fulfilment, inventory, merchandising, sales, tracing
 from tests.test_report_rules import rows
 
 P = Params(as_of=dt.date(2025, 3, 31), years=1)
@@ -168,3 +168,24 @@ def test_broken_references_are_set_aside(spark):
     found = {r[0]: tuple(r)[1:] for r in tracing.link_audit(tables, broken).collect()}
     assert found["shipments.moves.order_id"] == (3, 1, 1, 0.5) and found["shipments.moves.order_line_id"] == (3, 2, 0, 0.0)
     assert found["sales_orders.lines.product_id"] == (1, 0, 1, 1.0) and found["inventory_current.product_id"] == (0, 0, 0, None)
+
+
+def test_goods_cost_what_they_did_on_receipt(spark):
+    move = {"product_code": "A", "from_location_type": "supplier", "to_location_type": "storage", "order_id": 1}
+    bought = [(1, [(2, 10), (2, 20), (1, None)]), (5, [(4, 7)])]
+    receipts = rows(spark, "supplier_shipments", *[{"id": d, "state": "done", "effective_date": dt.date(2025, 3, d), "moves": [move | {"quantity": D(q), "cost_price": c and D(c)} for q, c in own]} for d, own in bought])
+    out = {"move_type": "outgoing", "product_code": "A", "unit_price": D(30)}
+    shipments = rows(spark, "shipments", *[{"id": i, "state": "done", "shipped_at": dt.datetime(2025, 3, i), "moves": [out | {"quantity": D(q)}]} for i, q in ((2, 3), (3, 4), (4, 5))])
+    found = tuples(inventory.fifo_cost_of_goods(shipments, receipts, rows(spark, "manufacturing_orders"), P), "shipment_id", "units", "revenue", "cost", "uncosted_units")
+    # 5 units at 15, then 4 at 7; the last 3 of 12 were never received
+    assert found == [(2, 3, 90, 45.0, 0), (3, 4, 120, 44.0, 0), (4, 5, 150, 14.0, 3)]
+
+
+def test_frequent_customers_are_likelier_to_return(spark):
+    often = [sale(k, P.as_of - dt.timedelta(30 * k), [{"quantity": D(1)}], customer_id=c) for c in range(60) for k in range(20)]
+    once = [sale(1000 + c, P.as_of - dt.timedelta(100 + c % 400), [{"quantity": D(1)}], customer_id=c) for c in range(100, 400)]
+    history = [o | {"id": i} for i, o in enumerate(often + once)]
+    found = {r["customer_id"]: r["probability"] for r in forecast.repurchase_forecast(rows(spark, "sales_orders", *history), P).collect()}
+    assert min(found[c] for c in range(60)) > 0.7 > 0.3 > max(v for c, v in found.items() if c >= 100)
+    later = rows(spark, "sales_orders", *history, sale(9999, P.as_of + dt.timedelta(1), [{"quantity": D(1)}], customer_id=399))
+    assert {r["customer_id"]: r["probability"] for r in forecast.repurchase_forecast(later, P).collect()} == found
