@@ -21,7 +21,7 @@ issued AS (
 ),
 taken AS (SELECT *, sum(units) OVER (PARTITION BY product_code ORDER BY shipped_at, shipment_id) AS upto FROM issued)
 SELECT t.shipment_id, t.product_code, t.shipped_at, t.units, t.revenue,
-       coalesce(sum(CAST(least(t.upto, p.upto) - greatest(t.upto - t.units, p.upto - p.units) AS DOUBLE) * p.unit_cost), 0) AS cost,
-       CAST(t.units - coalesce(sum(least(t.upto, p.upto) - greatest(t.upto - t.units, p.upto - p.units)), 0) AS DECIMAL(28,4)) AS uncosted_units
+       coalesce(sum(CAST(least(t.upto, p.upto) - greatest(t.upto - t.units, p.upto - p.units) AS DOUBLE) * p.unit_cost) FILTER (p.units > 0), 0) AS cost,
+       CAST(t.units - coalesce(sum(least(t.upto, p.upto) - greatest(t.upto - t.units, p.upto - p.units)) FILTER (p.units > 0), 0) AS DECIMAL(28,4)) AS uncosted_units
 FROM taken t LEFT JOIN placed p ON p.product_code = t.product_code AND p.unit_cost IS NOT NULL AND p.upto - p.units < t.upto AND p.upto > t.upto - t.units
 GROUP BY 1, 2, 3, 4, 5
