@@ -29,7 +29,7 @@ from shelfwise.functions.materialize import written
 from shelfwise.llm.columnar import mix, pieces, texts_of
 from shelfwise.llm.sieve import passing, sieve
 
-SLAB_BYTES = 1 << 20
+SLAB_BYTES = 1 << 19
 SORT_BYTES = 1 << 20
 REPLY_BYTES = 8 << 20
 SURROUNDINGS = 10_000
@@ -324,6 +324,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
                     done, first, size = [], k + 1, 0
 
     key_type = docs.schema[key].dataType.simpleString()
-    told = among(rows, spans).join(spans, "doc", "left").unionByName(among(rows, spans, False), allowMissingColumns=True)
-    told = told.select("doc.key", F.col("text").cast("binary").alias("text"), "spans")
-    return told.mapInArrow(cut_out, f"`{key}` {key_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    binary = F.col("text").cast("binary")
+    touched = among(rows, spans).join(spans, "doc", "left").select("doc.key", binary.alias("text"), "spans")
+    touched = touched.mapInArrow(cut_out, f"`{key}` {key_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    none = F.lit(0).cast("long")
+    whole = among(rows, spans, inside=False).select(
+        F.col("doc.key").alias(key), F.octet_length("text").cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), binary.alias("kept")
+    )
+    return touched.unionByName(whole)
