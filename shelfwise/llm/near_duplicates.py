@@ -11,8 +11,8 @@ and a group is whatever links connect. Finding the links takes five steps:
   sets. The hub is the member that shares the most buckets, as an original does with its copies.
 * Members of one hub that are still in different groups are compared if they differ from the hub
   in the same way; see :func:`_alike_around_hubs`.
-* Buckets that hold several groups of different hubs get more members compared with all others,
-  until each such pair that shares a bucket was compared or joined.
+* Buckets that hold several groups of different hubs get a star of their own: their first member is
+  compared with all others, which are then told apart around it in the same way.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ from shelfwise.llm.columnar import mix, pieces, sums, texts_of, word_keys, words
 BANDS = 36
 ROWS = 6
 BINS = BANDS * ROWS
-FIRST_HUBS = 2
-MORE_HUBS = 64
 ROWS_PER_TASK = 20_000
 
 
@@ -174,46 +172,44 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id"
     links = narrow(confirmed(tested, sets, percent))
     labels = components(links)
     around = _mixed(entries, labels, "component").select("node", "hub", "component").distinct()
-    found = narrow(confirmed(_alike_around_hubs(around, links, sets, percent), sets, percent))
-    if not found.isEmpty():
-        links = links.unionByName(found)
-        labels = components(links)
-    hubs_per_bucket = FIRST_HUBS
-    while True:
-        mixed = _mixed(entries, labels, "component", "hub")
-        largest = mixed.groupBy("bucket").count().agg(F.max("count")).first()[0]
-        if largest is None:
-            break
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("order"))
-        chosen = mixed.withColumn("rank", rank).filter(F.col("rank") <= hubs_per_bucket)
-        chosen = chosen.select("bucket", F.col("node").alias("a"), F.col("order").alias("first"), F.col("component").alias("own"), F.col("hub").alias("own_hub"))
-        different = "first < order AND own != component AND own_hub != hub"
-        pairs = chosen.join(mixed, "bucket").filter(different).select("a", F.col("node").alias("b")).distinct()
-        pairs = narrow(pairs.join(tested, ["a", "b"], "left_anti"))
-        found = narrow(confirmed(pairs, sets, percent))
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = components(links)
-        if largest <= hubs_per_bucket:
-            break
-        tested, hubs_per_bucket = tested.unionByName(pairs), MORE_HUBS * hubs_per_bucket
+    links, labels = _joined(links, labels, confirmed(_alike_around_hubs(around, sets, percent), sets, percent))
+
+    mixed = _mixed(entries, labels, "component", "hub")
+    first = mixed.groupBy("bucket").agg(F.min_by(F.struct("node", "component"), "order").alias("first"))
+    others = narrow(mixed.join(first, "bucket").filter("node != first.node"))
+    untested = others.filter("component != first.component").select(F.col("first.node").alias("a"), F.col("node").alias("b"))
+    untested = untested.distinct().join(tested, ["a", "b"], "left_anti")
+    links, labels = _joined(links, labels, confirmed(untested, sets, percent))
+    left = others.select("bucket", "node", "order", "hub").join(first.select("bucket", F.col("first.node").alias("own_hub")), "bucket")
+    around = _mixed(left, labels, "component", "hub").select("node", F.col("own_hub").alias("hub"), "component").distinct()
+    links, labels = _joined(links, labels, confirmed(_alike_around_hubs(around, sets, percent), sets, percent))
     return (
         placed.join(labels, "node", "left")
         .select(F.col("key").alias(key), "n_shingles", F.coalesce("component", "node", "key").alias("component_id"))
     )
 
 
+def _joined(links: DataFrame, labels: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All links with those ``found``, and the components that they make."""
+    found = narrow(found)
+    if found.isEmpty():
+        return links, labels
+    links = links.unionByName(found)
+    return links, components(links)
+
+
 def _mixed(entries: DataFrame, labels: DataFrame, *differ: str) -> DataFrame:
     """Members, with their group, of the buckets whose members differ in each column of ``differ``."""
     component = F.coalesce("component", "node").alias("component")
-    labelled = entries.join(labels, "node", "left").select("bucket", "node", "order", "hub", component)
+    labelled = entries.join(labels, "node", "left").select(*entries.columns, component)
     ends = [end(name).alias(f"{side}_{name}") for name in differ for side, end in (("least", F.min), ("most", F.max))]
     several = labelled.groupBy("bucket").agg(*ends).filter(" AND ".join(f"least_{name} < most_{name}" for name in differ))
     return narrow(labelled.join(several.select("bucket"), "bucket", "left_semi").distinct())
 
 
-def _alike_around_hubs(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of members of one hub but different groups that may be linked; no link is missed.
+def _alike_around_hubs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of members of one hub but different groups that may be linked; no link is
+    missed, if members linked to the hub are in its group.
 
     A member is described by its difference from the hub: shingles that only one of the two has.
     Let two members differ from the hub by d and e shingles, o of them the same: they differ from
@@ -221,26 +217,55 @@ def _alike_around_hubs(members: DataFrame, links: DataFrame, sets: DataFrame, pe
     of the two is not linked to the hub. Each difference is sorted by how rare its shingles are
     around the hub. Members meet in a shingle only if enough shingles follow it in both; most of
     a copy's changes are its own, so few do, however many copies the hub has.
+
+    Texts made from one template all lack what the hub filled in, and would all meet there. But two
+    members that have nothing in common beyond the hub's shingles are linked only if one of them has
+    little beyond these; so members with more meet only in shingles that the hub lacks.
     """
+    more, less = 100 + percent, 100 - percent
     core = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("core"))
     both = members.join(core, "hub").join(sets, "node")
-    near = links.select(F.col("a").alias("hub"), F.col("b").alias("node"), F.lit(True).alias("near"))
-    apart = F.concat(F.array_except("shingles", "core"), F.array_except("core", "shingles"))
-    apart = both.join(near, ["hub", "node"], "left").select(
-        "hub", "node", "component", F.coalesce("near", F.lit(False)).alias("near"),
-        F.size("shingles").alias("n"), F.size("core").alias("n_hub"), apart.alias("apart"),
+    both = both.withColumn("new", F.array_except("shingles", "core")).withColumn("gone", F.array_except("core", "shingles"))
+    apart = both.select(
+        *["hub", "node", "component"],
+        F.size("shingles").alias("n"),
+        F.size("core").alias("n_hub"),
+        F.size("new").alias("adds"),
+        F.size("gone").alias("lacks"),
+        F.posexplode(F.concat("new", "gone")).alias("at", "shingle"),
     )
-    rows = stored(apart.withColumn("d", F.size("apart")).withColumn("shingle", F.explode("apart")).drop("apart"))
+    rows = apart.withColumns(
+        {
+            "new": F.expr("at < adds"),
+            "d": F.expr("adds + lacks"),
+            "little": F.expr(f"{more} * adds <= {less} * n"),
+            "near": F.expr(f"{more} * (adds + lacks) <= {less} * (n + n_hub)"),
+        }
+    )
+    rows = stored(rows.drop("at"))
     common = rows.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("members"))
-    place = F.row_number().over(Window.partitionBy("hub", "node").orderBy("members", "shingle"))
-    rows = narrow(rows.join(common, ["hub", "shingle"]).withColumn("left", F.col("d") - place + 1).filter("members > 1").drop("members"))
-    more, less = 100 + percent, 100 - percent
-    far = rows.filter("NOT near").select("hub", "shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "n", "d", "left")])
-    any_member = rows.filter(f"{2 * more} * left >= {more} * d - {less} * (n - n_hub)")
-    enough = f"{more} * (d + d_a - 2 * least(left, left_a)) <= {less} * (n + n_a)"
+    rarest = Window.partitionBy("hub", "node").orderBy("members", "shingle")
+    rows = rows.join(common, ["hub", "shingle"]).withColumn("left", F.col("d") - F.row_number().over(rarest) + 1)
+    # of the shingles that the hub lacks, those from here on, and all that only the hub has
+    new_before = F.sum(F.col("new").cast("int")).over(rarest)
+    rows = rows.withColumn("left_new", F.col("adds") - new_before + 1)
+    rows = narrow(rows.filter("members > 1").drop("members"))
+
+    names = ["node", "component", "n", "d", "lacks", "left", "left_new"]
     once = "component != component_a AND (near OR node_a < node)"
-    met = far.join(any_member, ["hub", "shingle"]).filter(f"{once} AND {enough}")
-    return narrow(met.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct())
+
+    def met(some: str, others: str, left: str, lacked: str) -> DataFrame:
+        """Pairs of a member far from the hub and another, which may share ``left`` + ``lacked`` differences."""
+        possible = f"{percent} * (d - {left} - {lacked}) <= {less} * n"
+        far = rows.filter(f"NOT near AND {some} AND {possible}").select("hub", "shingle", *[F.col(c).alias(f"{c}_a") for c in names])
+        others = rows.filter(f"{others} AND {possible} AND {2 * more} * ({left} + {lacked}) >= {more} * d - {less} * (n - n_hub)")
+        least = f"least({left}, {left}_a)" + ("" if lacked == "0" else f" + least({lacked}, {lacked}_a)")
+        enough = f"{more} * (d + d_a - 2 * ({least})) <= {less} * (n + n_a)"
+        return far.join(others, ["hub", "shingle"]).filter(f"{once} AND {enough}").select(F.col("node_a").alias("a"), F.col("node").alias("b"))
+
+    pairs = met("little", "true", "left", "0").unionByName(met("NOT little", "little", "left", "0"))
+    pairs = pairs.unionByName(met("new AND NOT little", "new AND NOT little", "left_new", "lacks"))
+    return narrow(pairs.distinct())
 
 
 def kept(key: str = "doc_id") -> Column:

@@ -37,6 +37,11 @@ def test_groups_equal_those_of_all_pairs(spark):
         copy[place] = f"new{place}"
         texts.append(" ".join(copy))
     texts += [" ".join([*passage, *rng.choice(words, 25)]) for _ in range(40)]  # a shared passage is no copy
+    template, answers = rng.choice(words, 90), [rng.choice(words, 30) for _ in range(8)]
+    for k in range(40):  # one template filled in differently: copies only if the answers are nearly the same
+        answer = answers[k % 8].copy()
+        answer[rng.integers(0, 30)] = f"own{k}"
+        texts.append(" ".join([*template[: 90 - k // 8], *answer]))
     found = near_duplicates.group(documents(spark, texts), size=2).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == groups_by_hand(texts, 2)
 
