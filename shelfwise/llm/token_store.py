@@ -27,6 +27,8 @@ from shelfwise.llm.columnar import mix, pieces, texts_of
 from shelfwise.llm.vocabulary import ENCODED_BYTES, encoder
 
 SHARD_DOCUMENTS = 10_000
+RANGE_SHARDS = 100
+MOST_TASKS = 20_000
 REPLY_BYTES = 4 << 20
 
 
@@ -100,6 +102,29 @@ class ShardIndex(NamedTuple):
         return self.documents[slot], np.where(match, self.copies[slot], 0)
 
 
+def shard_borders(keys: DataFrame) -> np.ndarray:
+    """The last key of each full shard: every ``SHARD_DOCUMENTS``-th one of the one column ``keys``, counted
+    anew in each range of keys that a task sorts."""
+    share = SHARD_DOCUMENTS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = share - 1
+        for batch in batches:
+            yield batch.take(pa.array(np.arange(waiting, batch.num_rows, share)))
+            waiting = (waiting - batch.num_rows) % share
+
+    ranges = 1 + keys.count() // (share * RANGE_SHARDS)
+    ordered = keys.repartitionByRange(ranges, *keys.columns).sortWithinPartitions(*keys.columns)
+    ends = [row[0] for row in ordered.mapInArrow(run, keys.schema).toLocalIterator()]
+    return np.unique(np.array(ends, np.int64))
+
+
+def by_shard(rows: DataFrame, shards: int) -> DataFrame:
+    """``rows`` in the order of shard and key, the shards dealt out evenly among tasks."""
+    tasks = max(1, min(shards, MOST_TASKS))
+    return rows.repartitionById(tasks, "_shard").sortWithinPartitions("_shard", "_key")
+
+
 def write_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
     """Write every text's ids, each followed by ``end_id``, under ``folder`` (a new one, which all
     executors reach: a shared path or a URI that Arrow opens) in ascending order of the integer ``key``.
@@ -110,10 +135,7 @@ def write_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int, key:
 
     wide = 2 if max(end_id, encoder(vocabulary).size - 1) < 2**16 else 4
     rows = docs.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text")).filter("_key IS NOT NULL")
-    # borders come from the keys alone; a range partitioning would encode all texts to sample them
-    count = rows.count()
-    shares = [(k + 1) * SHARD_DOCUMENTS / count for k in range(-(-count // SHARD_DOCUMENTS) - 1)]
-    borders = rows.agg(F.percentile_approx("_key", shares, 100 * (len(shares) + 1))).first()[0] if shares else []
+    borders = shard_borders(rows.select("_key"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "_text", ENCODED_BYTES):
@@ -158,8 +180,7 @@ def write_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int, key:
             yield finished()
 
     encoded = rows.mapInArrow(encode, "_shard int, _key bigint, _ids binary")
-    ordered = encoded.repartition("_shard").sortWithinPartitions("_shard", "_key")
-    ordered.mapInArrow(write, "shard string, first bigint, n_ids bigint, id_bytes bigint").write.parquet(f"{folder}/manifest")
+    by_shard(encoded, len(borders) + 1).mapInArrow(write, "shard string, first bigint, n_ids bigint, id_bytes bigint").write.parquet(f"{folder}/manifest")
 
 
 def read_documents(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
@@ -207,8 +228,8 @@ def read_documents(spark: SparkSession, folder: str, keys: DataFrame) -> DataFra
                     yield _batch(found, key)
 
     wanted = keys.select(F.col(key).cast("long").alias("_key")).filter("_key IS NOT NULL").distinct()
-    placed = wanted.mapInArrow(place, "_shard int, _key bigint").repartition("_shard").sortWithinPartitions("_shard", "_key")
-    return placed.mapInArrow(run, f"`{key}` bigint, start bigint, ids binary")
+    placed = wanted.mapInArrow(place, "_shard int, _key bigint")
+    return by_shard(placed, len(shards)).mapInArrow(run, f"`{key}` bigint, start bigint, ids binary")
 
 
 def _batch(found: list[tuple[int, int, bytes]], key: str) -> pa.RecordBatch:
