@@ -31,7 +31,8 @@ def texts_of(column: pa.Array) -> pa.Array:
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``column`` holds about ``limit`` bytes at most."""
+    """The same rows in batches whose ``column`` holds about ``limit`` bytes at most. After the last one,
+    memory that Arrow keeps for later is given back, as Spark lets idle Python processes live on."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -40,6 +41,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = PIECE_BY
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             if end > start:
                 yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def words(texts: pa.Array) -> Words:

@@ -105,18 +105,12 @@ class ShardIndex(NamedTuple):
 def shard_borders(keys: DataFrame) -> np.ndarray:
     """The last key of each full shard: every ``SHARD_DOCUMENTS``-th one of the one column ``keys``, counted
     anew in each range of keys that a task sorts."""
-    share = SHARD_DOCUMENTS
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = share - 1
-        for batch in batches:
-            yield batch.take(pa.array(np.arange(waiting, batch.num_rows, share)))
-            waiting = (waiting - batch.num_rows) % share
-
-    ranges = 1 + keys.count() // (share * RANGE_SHARDS)
+    ranges = 1 + keys.count() // (SHARD_DOCUMENTS * RANGE_SHARDS)
     ordered = keys.repartitionByRange(ranges, *keys.columns).sortWithinPartitions(*keys.columns)
-    ends = [row[0] for row in ordered.mapInArrow(run, keys.schema).toLocalIterator()]
-    return np.unique(np.array(ends, np.int64))
+    # the lower 33 bits of these ids number the rows of a partition from 0
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1)) + 1
+    ends = ordered.withColumn("_place", place).filter(F.col("_place") % SHARD_DOCUMENTS == 0)
+    return np.unique(np.array([row[0] for row in ends.toLocalIterator()], np.int64))
 
 
 def by_shard(rows: DataFrame, shards: int) -> DataFrame:
