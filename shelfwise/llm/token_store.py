@@ -20,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.materialize import stored
 from shelfwise.llm.columnar import mix, pieces, texts_of
 from shelfwise.llm.vocabulary import ENCODED_BYTES, encoder
 
@@ -103,14 +104,16 @@ class ShardIndex(NamedTuple):
 
 
 def shard_borders(keys: DataFrame) -> np.ndarray:
-    """The last key of each full shard: every ``SHARD_DOCUMENTS``-th one of the one column ``keys``, counted
-    anew in each range of keys that a task sorts."""
+    """The last key of each full shard: every ``SHARD_DOCUMENTS``-th one of the one column ``keys``."""
     ranges = 1 + keys.count() // (SHARD_DOCUMENTS * RANGE_SHARDS)
     ordered = keys.repartitionByRange(ranges, *keys.columns).sortWithinPartitions(*keys.columns)
-    # the lower 33 bits of these ids number the rows of a partition from 0
-    place = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1)) + 1
-    ends = ordered.withColumn("_place", place).filter(F.col("_place") % SHARD_DOCUMENTS == 0)
-    return np.unique(np.array([row[0] for row in ends.toLocalIterator()], np.int64))
+    # these ids hold the number of the partition, and in the lower 33 bits that of the row within it
+    held = stored(ordered.withColumn("_id", F.monotonically_increasing_id()))
+    held = held.withColumn("_range", F.shiftright("_id", 33)).withColumn("_place", F.col("_id").bitwiseAND(F.lit(2**33 - 1)) + 1)
+    sizes = held.groupBy("_range").count()
+    before = sizes.select("_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_before"))
+    ends = held.join(before, "_range").filter((F.col("_before") + F.col("_place")) % SHARD_DOCUMENTS == 0)
+    return np.unique(np.array([row[0] for row in ends.select(*keys.columns).toLocalIterator()], np.int64))
 
 
 def by_shard(rows: DataFrame, shards: int) -> DataFrame:

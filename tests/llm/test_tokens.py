@@ -3,6 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm import bpe, packing, token_store
@@ -81,6 +82,15 @@ def test_store_finds_every_document(spark, folder, tmp_path, monkeypatch, shard)
     assert found == expected
 
 
+@pytest.mark.parametrize("per_range", [1, 100])
+def test_shards_hold_equal_numbers_of_documents(spark, monkeypatch, per_range):
+    monkeypatch.setattr(token_store, "SHARD_DOCUMENTS", 10)
+    monkeypatch.setattr(token_store, "RANGE_SHARDS", per_range)
+    keys = spark.range(0, 300, 3).orderBy(F.rand(1)).withColumnRenamed("id", "_key")
+    assert token_store.shard_borders(keys).tolist() == list(range(27, 300, 30))
+    assert len(token_store.shard_borders(keys.limit(0))) == 0
+
+
 def test_pieces_and_packing(spark, folder):
     file = os.path.join(folder, "byte_bpe_50k.json")
     docs = documents(spark, TEXTS)
