@@ -74,7 +74,7 @@ class WordBpe:
             self._longest.add_word(token, i)
         self._longest.make_automaton()
         self._study_tokens(own)
-        self._known = KnownWords(self._encode_words, self._encode_words([".", ","]))
+        self.known = KnownWords(self._encode_words, self._encode_words([".", ","]))
 
     # what is known of each token ------------------------------------------------------------
 
@@ -196,7 +196,7 @@ class WordBpe:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text."""
         codes, distinct, bounds = words(texts)
-        ids, at = id_runs(self._known.ids(distinct), codes)
+        ids, at = id_runs(self.known.ids(distinct), codes)
         return pa.ListArray.from_arrays(pa.array(at[bounds], pa.int32()), pa.array(ids))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -221,9 +221,12 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
     rows give repeated results; other columns take no part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "_text"):
-            ids = codec(vocabulary).encode(texts_of(batch.column("_text")))
-            yield pa.RecordBatch.from_arrays([batch.column("_key"), ids], [key, "ids"])
+        try:
+            for batch in pieces(batches, "_text"):
+                ids = codec(vocabulary).encode(texts_of(batch.column("_text")))
+                yield pa.RecordBatch.from_arrays([batch.column("_key"), ids], [key, "ids"])
+        finally:  # the process may decode next, beside another one that encodes
+            codec(vocabulary).known.forget()
 
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     kind = rows.schema["_key"].dataType.simpleString()

@@ -37,6 +37,10 @@ class KnownWords:
         self._older: dict[str, bytes] = {}
         self._stops = pa.array(stops, pa.binary())  # of "." and ","
 
+    def forget(self) -> None:
+        """Give up the memory of all words, as Spark lets idle Python processes live on."""
+        self._recent, self._older = {}, {}
+
     def _look_up(self, words: list[str]) -> pa.Array:
         found = list(map(self._recent.get, words))
         unmet = [i for i, ids in enumerate(found) if ids is None]

@@ -59,6 +59,18 @@ def test_guessed_tokens_equal_merged_ones(spark, folder):
     assert bpe.decode(bpe.encode(odd.limit(0), file), file).count() == 0
 
 
+def test_idle_processes_hold_no_words(spark, folder):
+    file = os.path.join(folder, "word_bpe_49k.json")
+    assert bpe.encode(documents(spark, TEXTS), file).count() == len(TEXTS)
+
+    def held(batches):
+        for batch in batches:
+            words = sum(len(c.known._recent) + len(c.known._older) for c in bpe._CODECS.values())
+            yield batch.from_arrays([[words] * batch.num_rows], ["words"])
+
+    assert {r["words"] for r in spark.range(8).mapInArrow(held, "words long").collect()} == {0}
+
+
 def test_perfect_hash_gives_each_key_a_slot():
     keys = np.random.default_rng(3).integers(-(2**62), 2**62, 5000)
     hashed = token_store.PerfectHash.build(np.unique(keys))
