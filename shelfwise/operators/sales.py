@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfwise.functions import buckets, terms
 from shelfwise.functions.joins import keep_all_left
 from shelfwise.functions.materialize import stored
-from shelfwise.functions.nested import unnest
+from shelfwise.functions.nested import only, unnest
 from shelfwise.params import Params, minus_years
 
 T = terms
@@ -391,27 +391,60 @@ def sales_summary(so: DataFrame, p: Params) -> DataFrame:
     """Monthly sales with subtotals for every mix of channel, category and country, beside the same
     month of the year before (for as_of's own month only up to the same day).
 
-    Lines are summed per order before the eight groupings; a line also counts once, a year later, as
-    last year's sales, so both years come from one pass."""
+    An order has one month, channel and country, so orders are counted by marking its first line and
+    its first line of each category. Only sums are repeated for the eight groupings, never lines.
+    Customers are counted from the list of what each one bought in a month."""
     split = ["channel_name", "product_category", "country"]
-    first = minus_years(p.period_start, 1).replace(day=1)
-    lines = order_lines(so, p, ["id", "order_date", "state", "customer_id", "channel_name", "shipment_country_name"],
-                        ["line_type", "product_code", "product_category", "quantity", "list_price"], outer=False, since=first)
-    lines = lines.where(T.sold(F.col("line_type"), F.col("state"), F.col("product_code"), p))
-    lines = lines.withColumnRenamed("shipment_country_name", "country")
-    month = F.trunc("order_date", "month")
-    to_date = F.dayofmonth("order_date") <= p.as_of.day
-    orders = lines.withColumns({c: F.coalesce(c, F.lit("(Blank)")) for c in split}).groupBy("id", "customer_id", month.alias("month"), to_date.alias("to_date"), *split).agg(
-        F.sum("quantity").alias("units"), F.sum(T.gross(F.col("quantity"), F.col("list_price"))).alias("gross"))
-    own = orders.where(F.col("month") >= F.lit(p.period_start.replace(day=1))).withColumn("own", F.lit(True))
-    later = F.add_months("month", 12)
-    before = orders.where((later < F.lit(p.month_start)) | ((later == F.lit(p.month_start)) & F.col("to_date")))
-    before = before.select(later.alias("month"), *split, F.col("gross").alias("last_year"))
-    both = own.drop("to_date").unionByName(before, allowMissingColumns=True)
     subsets = [[c for k, c in enumerate(split) if n >> k & 1] for n in range(8)]
+    first = p.period_start.replace(day=1)
+    lines = _marked_lines(so, p, minus_years(first, 1))
+
+    later = F.add_months("month", 12)
+    compared = (later < F.lit(p.month_start)) | ((later == F.lit(p.month_start)) & F.col("to_date"))
+    sums = lines.groupBy("month", "to_date", *split).agg(
+        F.count(F.when(F.col("first_line"), F.col("id"))).alias("whole"), F.count(F.when(F.col("first_of_category"), F.col("id"))).alias("parts"),
+        F.sum("quantity").alias("units"), F.sum(T.gross(F.col("quantity"), F.col("list_price"))).alias("gross"))
+    own = F.when(F.col("month") >= F.lit(first), F.struct("month", "whole", "parts", "units", "gross", F.lit(None).cast("decimal(38,8)").alias("last_year")))
+    none = [F.lit(None).cast(t).alias(c) for c, t in (("whole", "long"), ("parts", "long"), ("units", "decimal(28,4)"), ("gross", "decimal(38,8)"))]
+    before = F.when(compared, F.struct(later.alias("month"), *none, F.col("gross").alias("last_year")))
+    both = sums.select(*split, F.inline(F.array_compact(F.array(own, before))))
     sums = both.groupingSets([["month", *s] for s in subsets], "month", *split).agg(
-        F.count_distinct("id").alias("orders"), F.count_distinct("customer_id").alias("customers"),
-        F.coalesce(F.sum("units"), F.lit(0)).cast("decimal(28,4)").alias("units"),
-        F.coalesce(F.sum("gross"), F.lit(0)).cast("decimal(38,8)").alias("gross_sales"),
-        F.coalesce(F.sum("last_year"), F.lit(0)).cast("decimal(38,8)").alias("last_year_sales"))
-    return sums.where("orders > 0")
+        F.when(F.grouping("product_category") == 1, F.sum("whole")).otherwise(F.sum("parts")).alias("orders"),
+        *[F.sum(c).alias(c) for c in ("units", "gross", "last_year")])
+
+    def groups(subset: list[str]) -> Column:
+        kept = F.transform("bought", lambda x: F.struct(*[(x[c] if c in subset else F.lit(None).cast("string")).alias(c) for c in split]))
+        return F.array_distinct(kept)
+
+    bought = lines.where(F.col("first_of_category") & F.col("customer_id").isNotNull() & (F.col("month") >= F.lit(first)))
+    bought = bought.groupBy("month", "customer_id").agg(F.collect_set(F.struct(*split)).alias("bought"))
+    customers = bought.select("month", F.inline(F.flatten(F.array(*map(groups, subsets))))).groupBy("month", *split).agg(F.count(F.lit(1)).alias("customers"))
+
+    def total(column: str, name: str, kind: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast(kind).alias(name)
+
+    return sums.unionByName(customers, allowMissingColumns=True).groupBy("month", *split).agg(
+        total("orders", "orders", "long"), total("customers", "customers", "long"), total("units", "units", "decimal(28,4)"),
+        total("gross", "gross_sales", "decimal(38,8)"), total("last_year", "last_year_sales", "decimal(38,8)")).where("orders > 0")
+
+
+def _marked_lines(so: DataFrame, p: Params, since: dt.date) -> DataFrame:
+    """Sold lines since a date, one copy per order id, with marks on each order's first line and its
+    first line of each category. NULL channel, category and country read '(Blank)'."""
+    blank = F.lit("(Blank)")
+    fields = only("lines", "line_type", "product_code", "product_category", "quantity", "list_price")
+    sold = F.filter("lines", lambda x: T.sold(x["line_type"], F.col("state"), x["product_code"], p))
+    goods = F.transform(sold, lambda x: F.struct(F.coalesce(x["product_category"], blank).alias("product_category"), x["quantity"].alias("quantity"), x["list_price"].alias("list_price")))
+    orders = so.where(F.col("order_date").between(F.lit(since), F.lit(p.period_end)))
+    orders = orders.select("id", "customer_id", "order_date", "state", "channel_name", "shipment_country_name", fields).select(
+        "id", "customer_id", F.trunc("order_date", "month").alias("month"), (F.dayofmonth("order_date") <= p.as_of.day).alias("to_date"),
+        F.coalesce("channel_name", blank).alias("channel_name"), F.coalesce("shipment_country_name", blank).alias("country"),
+        F.array_sort(goods).alias("goods"))
+    # copies are few, so looking for them before the shuffle would only sort each part of the scan in memory
+    orders = orders.repartition("id").dropDuplicates(["id"])
+
+    def marked(x: Column, i: Column) -> Column:
+        new = F.coalesce(F.get("goods", i - 1)["product_category"] != x["product_category"], F.lit(True))
+        return F.struct((i == 0).alias("first_line"), new.alias("first_of_category"), *[x[c].alias(c) for c in ("product_category", "quantity", "list_price")])
+
+    return orders.select("id", "customer_id", "month", "to_date", "channel_name", "country", F.inline(F.transform("goods", marked)))

@@ -144,6 +144,19 @@ def test_subtotals_and_last_year(spark):
     assert found[None, None, None] == (1, 1, 3, 30, 40) and found["Web", "X", "(Blank)"] == (1, 1, 1, 10, 0) and len(found) == 12
 
 
+def test_orders_and_customers_count_once_in_each_subtotal(spark):
+    x, y = {"quantity": D(1), "product_category": "X"}, {"quantity": D(1), "product_category": "Y"}
+    placed = [sale(1, MAR, [x, y, x]) | {"customer_id": 7}, sale(2, MAR, [y]) | {"customer_id": 7, "channel_name": "Shop"}, sale(3, MAR, [x]) | {"customer_id": None}]
+    orders = rows(spark, "sales_orders", *placed, placed[0])
+    summary = sales.sales_summary(orders, P)
+    found = {tuple(r)[1:4]: tuple(r)[4:7] for r in summary.collect()}
+    assert found[None, None, None] == (3, 1, 5) and found[None, "X", None] == (2, 1, 3) and found[None, "Y", None] == (2, 1, 2)
+    assert found["Web", None, None] == (2, 1, 4) and found["Web", "Y", "(Blank)"] == (1, 1, 1) and found["Shop", None, None] == (1, 1, 1)
+    # only sums are repeated for the subtotals, not orders or customers
+    repeated = [line for line in summary._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert repeated and not any(f"{key}#" in line for line in repeated for key in (" id", ",id", "customer_id"))
+
+
 def test_steady_demand_is_forecast_and_later_orders_have_no_influence(spark):
     days = [P.as_of - dt.timedelta(7 * k) for k in range(52)]
     steady = [sale(k, d, [{"product_code": c, "quantity": D(q)} for c, q in (("A", 6), (" B", 2), ("C", 1), ("Ship", 9))]) for k, d in enumerate(days)]
