@@ -47,3 +47,23 @@ def test_odd_rows_and_no_rows(spark):
     rows = [(r["lang"], r["text"]) for r in docs.collect()]
     assert {tuple(r) for r in phrases.collocations(docs, 2, 20).collect()} == plain(rows, 2, 20)
     assert phrases.collocations(docs.limit(0)).count() == 0
+
+
+def test_a_task_hands_over_each_phrase_once(spark, monkeypatch):
+    handed = spark.sparkContext.accumulator(0)
+    frame = type(spark.range(1))
+    plain_map = frame.mapInArrow
+
+    def counting_map(rows, function, schema):
+        def run(batches):
+            for batch in function(batches):
+                handed.add(batch.num_rows)
+                yield batch
+
+        return plain_map(rows, run, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", counting_map)
+    text = " ".join(f"w{i}" for i in range(40))
+    found = phrases.frequent_phrases(spark.createDataFrame([("en", text)] * 6, "lang string, text string").coalesce(1), 5)
+    assert found.count() == 1 + 40 + 39 + 38 + 37 + 36
+    assert handed.value == found.count()
