Count orders of the margin and discount reports without a shuffle of its own

Symptom: merchandise_analysis_refresh wrote 395 MB of shuffle for 0.05 GB of input, most of it for margin_analysis and discount_analysis.
Evidence: Each of the two shuffled whole orders to drop repeated ones, then all lines by order and group to count distinct orders, then the groups: 144 and 184 MB. Orders also carried line fields that no column of the report uses.
Fix: What an order id has in a group is brought together once, as nested orders. There, repeated orders are left out and each order's first sold line is marked, so counting marks gives the distinct orders. Only the line fields in use are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 813 -> 747 s, shuffle 4.03 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.01 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 436 -> 323 MB; at 6 GB of input CPU 3077 -> 2594 s, shuffle 24.49 -> 16.50 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 6.07 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 579 MB; with hot keys, at 1 GB of input CPU 948 -> 877 s, shuffle 4.00 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.01 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 323 MB.

@@ -22,6 +22,7 @@ from shelfwise.params import Params, minus_years
 T = terms
 
 LINE_MONEY = ("quantity", "list_price", "unit_price")
+MEASURED = ("line_type", "product_code", *LINE_MONEY, "cost_price_cpny_ccy_cache", "gross_profit_cpny_ccy_cache")
 
 
 def order_lines(
@@ -33,6 +34,7 @@ def order_lines(
     since=None,
     until=None,
     dedup: bool = True,
+    position: str | None = None,
 ) -> DataFrame:
     """Lines of orders dated in [since, until] (default: the period; False: no bound), one copy per order id."""
     since = p.period_start if since is None else since
@@ -40,7 +42,7 @@ def order_lines(
     if until is not False:
         cond = cond & (F.col("order_date") <= F.lit(p.period_end if until is None else until))
     keep = list(dict.fromkeys(["id", *header]))
-    lines = unnest(so.where(cond), "lines", fields, keep=keep, outer=outer, dedup="id" if dedup else None)
+    lines = unnest(so.where(cond), "lines", fields, keep=keep, outer=outer, position=position, dedup="id" if dedup else None)
     return lines if "id" in header else lines.drop("id")
 
 
@@ -130,24 +132,42 @@ def _sold(p: Params):
     return T.sold(F.col("line_type"), F.col("state"), F.col("product_code"), p)
 
 
-def _measure_lines(so: DataFrame, p: Params, header: list[str]) -> DataFrame:
-    fields = ["id", "line_type", "product_code", "quantity", "list_price", "unit_price",
-              "cost_price_cpny_ccy_cache", "gross_profit_cpny_ccy_cache", "untaxed_amount_cpny_ccy_cache"]
+def _measure_lines(so: DataFrame, p: Params, header: list[str], *more: str, **options) -> DataFrame:
+    """Period order lines with the fields that most measures need, and ``more``. Whole orders are shuffled,
+    so a field that a report doesn't use is best left out."""
     return order_lines(so, p, ["order_id", "order_date", "state", *header],
-                       {f: ("line_id" if f == "id" else f) for f in fields}, outer=False)
+                       {f: ("line_id" if f == "id" else f) for f in (*MEASURED, *more)}, outer=False, **options)
+
+
+def _lines_by_order(so: DataFrame, p: Params, dims: list[str]) -> DataFrame:
+    """Period lines of each order once, with ``prod_code`` (the lower-cased code) and ``new_order``: true on
+    the first sold line that an order id has under a code, day and ``dims``.
+
+    Counting these marks gives the distinct orders of such a group. What an order id has in a group lies in
+    one partition, so one shuffle serves both for the marks and for leaving out repeated orders. Orders
+    without an order id are spread by their own id."""
+    orders = so.withColumns({"order_key": F.coalesce("order_id", "id"), "lines": only("lines", *MEASURED)})
+    orders = orders.repartition("order_key", "order_date", *dims)
+    lines = _measure_lines(orders, p, ["id", "order_key", *dims], dedup=False, position="position")
+    lines = lines.withColumns({"prod_code": F.lower("product_code"), "counts": F.coalesce(_sold(p) & F.col("order_id").isNotNull(), F.lit(False))})
+    in_order = Window.partitionBy("order_key", "prod_code", "order_date", *dims).orderBy("id", "position")
+    before = F.max("counts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    line = F.struct("id", "position")
+    marked = lines.withColumns({"new_order": F.col("counts") & ~F.coalesce(before, F.lit(False)), "copy": F.lag(line).over(in_order) == line})
+    return marked.where(~F.coalesce("copy", F.lit(False)))
 
 
 def margin_analysis(so: DataFrame, p: Params) -> DataFrame:
     """Margin per lower-cased code, day, country, channel, warehouse, customer and salesperson,
     with a margin decile label (exact at decile boundaries)."""
     dims = ["shipment_country_name", "channel_name", "warehouse_name", "customer_name", "sales_person_name"]
-    df = _measure_lines(so, p, dims)
+    df = _lines_by_order(so, p, dims)
     q, lp, up = F.col("quantity"), F.col("list_price"), F.col("unit_price")
     sold = _sold(p)
     no_ship = T.not_ship(F.col("product_code"), p)
-    g = df.groupBy(F.lower(F.col("product_code")).alias("prod_code"), "order_date", *dims).agg(
+    g = df.groupBy("prod_code", "order_date", *dims).agg(
         F.max(T.when0(sold, F.lit(1))).cast("long").alias("products"),
-        F.count_distinct(F.when(sold, F.col("order_id"))).alias("orders"),
+        F.count_if("new_order").alias("orders"),
         T.sum_if(sold, q).alias("quantity"),
         T.sum_if((lp > up) & no_ship, T.markdown(q, lp, up)).alias("discount"),
         T.sum_if(sold, T.gross(q, lp)).alias("product_sales"),
@@ -173,15 +193,15 @@ def discount_analysis(so: DataFrame, p: Params) -> DataFrame:
     discounted sales as 0."""
     dims = ["shipment_country_name", "shipment_region_name", "shipment_address_city", "channel_name",
             "warehouse_name", "customer_name", "sales_person_name"]
-    df = _measure_lines(so, p, dims)
+    df = _lines_by_order(so, p, dims)
     q, lp, up = F.col("quantity"), F.col("list_price"), F.col("unit_price")
     sold = _sold(p)
     live = T.live(F.col("state"))
     code_ship = T.ship(F.col("product_code"), p)
     rate = F.when(sold & (lp > 0), (lp - up).cast("double") / lp.cast("double")).otherwise(F.lit(0.0))
-    g = df.groupBy(F.lower(F.col("product_code")).alias("prod_code"), "order_date", *dims).agg(
+    g = df.groupBy("prod_code", "order_date", *dims).agg(
         F.max(T.when0(sold, F.lit(1))).cast("long").alias("products"),
-        F.count_distinct(F.when(sold, F.col("order_id"))).alias("orders"),
+        F.count_if("new_order").alias("orders"),
         T.sum_if(sold, q).alias("quantity"),
         T.sum_if(sold, T.markdown(q, lp, up)).alias("discount"),
         F.avg(rate).alias("discount_percent"),
@@ -203,7 +223,7 @@ def discount_analysis(so: DataFrame, p: Params) -> DataFrame:
 def merch_sales_lines(so: DataFrame, p: Params) -> DataFrame:
     """Per live period sales line: gross, goods sales, units, COGS, markdown, discount rate and
     decile, profit and a zero-cost flag."""
-    df = _measure_lines(so, p, [])
+    df = _measure_lines(so, p, [], "id")
     q, lp, up = F.col("quantity"), F.col("list_price"), F.col("unit_price")
     live = T.live(F.col("state"))
     sale = F.col("line_type") == "sale"
@@ -346,7 +366,7 @@ def launch_window_sales(prod: DataFrame, so: DataFrame, p: Params) -> DataFrame:
         .select(F.col("id").alias("product_id"), F.col("code").alias("product_code"),
                 T.utc_date(F.col("create_date")).alias("launch_date"))
     )
-    lines = _measure_lines(so, p, []).where(T.live(F.col("state")))
+    lines = _measure_lines(so, p, [], "untaxed_amount_cpny_ccy_cache").where(T.live(F.col("state")))
     q, lp, up = F.col("quantity"), F.col("list_price"), F.col("unit_price")
     sale = F.col("line_type") == "sale"
     returned = (F.col("line_type") == "return") & (q < 0)

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql.types import StructType
 
 from shelfwise import Params
@@ -78,3 +79,23 @@ def test_receipt_price_needs_a_live_order_and_a_supplier(spark):
     moves.append(move | {"order_line_id": 3, "unit_price": D(3), "from_location_type": "customer"})
     found = purchasing.last_receipt_price(orders, rows(spark, "supplier_shipments", {"id": 1, "state": "done", "moves": moves}))
     assert [(r["product_code"], r["last_receipt_price"]) for r in found.collect()] == [("A", D(1))]
+
+
+def test_orders_are_counted_once_per_order_id(spark):
+    line = {"line_type": "sale", "product_code": "A", "quantity": D(1), "list_price": D(10), "unit_price": D(8)}
+    order = {"order_date": DAY, "state": "done", "customer_name": "Ann", "lines": [line, line | {"product_code": "a"}]}
+    orders = rows(
+        spark, "sales_orders", order | {"id": 1, "order_id": 7}, order | {"id": 1, "order_id": 7}, order | {"id": 2, "order_id": 7},
+        order | {"id": 3, "order_id": 8, "lines": [line | {"line_type": "return"}, line]}, order | {"id": 4}, order | {"id": 7},
+        order | {"id": 5, "order_id": 9, "state": "cancel"}, order | {"id": 6, "order_id": 10, "customer_name": None},
+        order | {"id": 8, "order_id": 11, "lines": [line | {"product_code": None}]}, order | {"id": 9, "order_id": 12, "lines": []})
+    p = Params(as_of=DAY)
+    for report in (sales.margin_analysis, sales.discount_analysis):
+        found = {(r["prod_code"], r["customer_name"]): (r["products"], r["orders"], r["quantity"], r["product_sales"]) for r in report(orders, p).collect()}
+        assert found == {("a", "Ann"): (1, 2, 9, 90), ("a", None): (1, 1, 2, 20), (None, "Ann"): (0, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("report", [sales.margin_analysis, sales.discount_analysis])
+def test_counting_orders_takes_no_shuffle_of_its_own(spark, report):
+    plan = report(rows(spark, "sales_orders"), Params())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
