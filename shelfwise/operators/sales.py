Mark orders before their lines are spread, so tasks need less memory

Symptom: Since merchandise_analysis_refresh counts orders without a shuffle of its own, a task of discount_analysis needed up to 738 MB at ten times the orders (554 MB before that change), and one of margin_analysis 604 MB (487 MB before).
Evidence: Lines were sorted one by one, each with all fields of its order, to find an order's first sold line.
Fix: Whole orders are sorted instead. The first sold line is marked within the order, and against other rows with the same order id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 813 -> 747 s, shuffle 4.03 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.01 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 436 -> 323 MB; at 6 GB of input CPU 3077 -> 2594 s, shuffle 24.49 -> 16.50 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 6.07 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 579 MB; with hot keys, at 1 GB of input CPU 948 -> 877 s, shuffle 4.00 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.01 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 323 MB.

@@ -34,7 +34,6 @@ def order_lines(
     since=None,
     until=None,
     dedup: bool = True,
-    position: str | None = None,
 ) -> DataFrame:
     """Lines of orders dated in [since, until] (default: the period; False: no bound), one copy per order id."""
     since = p.period_start if since is None else since
@@ -42,7 +41,7 @@ def order_lines(
     if until is not False:
         cond = cond & (F.col("order_date") <= F.lit(p.period_end if until is None else until))
     keep = list(dict.fromkeys(["id", *header]))
-    lines = unnest(so.where(cond), "lines", fields, keep=keep, outer=outer, position=position, dedup="id" if dedup else None)
+    lines = unnest(so.where(cond), "lines", fields, keep=keep, outer=outer, dedup="id" if dedup else None)
     return lines if "id" in header else lines.drop("id")
 
 
@@ -140,21 +139,28 @@ def _measure_lines(so: DataFrame, p: Params, header: list[str], *more: str, **op
 
 
 def _lines_by_order(so: DataFrame, p: Params, dims: list[str]) -> DataFrame:
-    """Period lines of each order once, with ``prod_code`` (the lower-cased code) and ``new_order``: true on
-    the first sold line that an order id has under a code, day and ``dims``.
+    """Period lines of each order once, with ``new_order``: true on the first sold line that an order id
+    has under a lower-cased code, day and ``dims``.
 
-    Counting these marks gives the distinct orders of such a group. What an order id has in a group lies in
-    one partition, so one shuffle serves both for the marks and for leaving out repeated orders. Orders
-    without an order id are spread by their own id."""
-    orders = so.withColumns({"order_key": F.coalesce("order_id", "id"), "lines": only("lines", *MEASURED)})
+    Counting these marks gives the distinct orders of such a group. What an order id has for a day and
+    ``dims`` lies in one partition, so one shuffle serves both for the marks and for leaving out repeated
+    orders. Orders without an order id are spread by their own id."""
+    orders = so.where(T.in_period(F.col("order_date"), p)).withColumns({"order_key": F.coalesce("order_id", "id"), "lines": only("lines", *MEASURED)})
     orders = orders.repartition("order_key", "order_date", *dims)
-    lines = _measure_lines(orders, p, ["id", "order_key", *dims], dedup=False, position="position")
-    lines = lines.withColumns({"prod_code": F.lower("product_code"), "counts": F.coalesce(_sold(p) & F.col("order_id").isNotNull(), F.lit(False))})
-    in_order = Window.partitionBy("order_key", "prod_code", "order_date", *dims).orderBy("id", "position")
-    before = F.max("counts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    line = F.struct("id", "position")
-    marked = lines.withColumns({"new_order": F.col("counts") & ~F.coalesce(before, F.lit(False)), "copy": F.lag(line).over(in_order) == line})
-    return marked.where(~F.coalesce("copy", F.lit(False)))
+
+    def counts(line: Column) -> Column:
+        return F.coalesce(T.sold(line["line_type"], F.col("state"), line["product_code"], p) & F.col("order_id").isNotNull(), F.lit(False))
+
+    def marked(line: Column, i: Column) -> Column:
+        before = F.concat(F.flatten("earlier"), F.slice("lines", 1, i))  # lines of the same order id
+        known = F.exists(before, lambda x: x["counts"] & (F.lower(x["product_code"]) == F.lower(line["product_code"])))
+        return line.withField("new_order", line["counts"] & ~known)
+
+    same = Window.partitionBy("order_key", "order_date", *dims).orderBy("id")
+    orders = orders.withColumn("lines", F.transform("lines", lambda x: x.withField("counts", counts(x)))).withColumns({
+        "copy": F.lag("id").over(same) == F.col("id"), "earlier": F.collect_list("lines").over(same.rowsBetween(Window.unboundedPreceding, -1))})
+    orders = orders.where("copy IS NOT TRUE").withColumn("lines", F.transform("lines", marked))
+    return _measure_lines(orders, p, dims, "new_order", dedup=False)
 
 
 def margin_analysis(so: DataFrame, p: Params) -> DataFrame:
@@ -165,7 +171,7 @@ def margin_analysis(so: DataFrame, p: Params) -> DataFrame:
     q, lp, up = F.col("quantity"), F.col("list_price"), F.col("unit_price")
     sold = _sold(p)
     no_ship = T.not_ship(F.col("product_code"), p)
-    g = df.groupBy("prod_code", "order_date", *dims).agg(
+    g = df.groupBy(F.lower(F.col("product_code")).alias("prod_code"), "order_date", *dims).agg(
         F.max(T.when0(sold, F.lit(1))).cast("long").alias("products"),
         F.count_if("new_order").alias("orders"),
         T.sum_if(sold, q).alias("quantity"),
@@ -199,7 +205,7 @@ def discount_analysis(so: DataFrame, p: Params) -> DataFrame:
     live = T.live(F.col("state"))
     code_ship = T.ship(F.col("product_code"), p)
     rate = F.when(sold & (lp > 0), (lp - up).cast("double") / lp.cast("double")).otherwise(F.lit(0.0))
-    g = df.groupBy("prod_code", "order_date", *dims).agg(
+    g = df.groupBy(F.lower(F.col("product_code")).alias("prod_code"), "order_date", *dims).agg(
         F.max(T.when0(sold, F.lit(1))).cast("long").alias("products"),
         F.count_if("new_order").alias("orders"),
         T.sum_if(sold, q).alias("quantity"),
